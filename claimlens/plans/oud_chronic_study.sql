@@ -1,0 +1,16 @@
+-- The opioid study saves the state cohort: one row per last-month enrollment row,
+-- current claim line and qualifying 2021 diagnosis row.
+WITH latest AS (
+  SELECT mbr_id, MAX(calendar_date) AS calendar_date
+  FROM enrollment
+  WHERE calendar_date BETWEEN DATE '2021-01-01' AND DATE '2021-12-31'
+  GROUP BY mbr_id
+)
+SELECT e.mbr_id, e.dual_ind, e.enrollment
+FROM latest
+JOIN enrollment e ON e.mbr_id = latest.mbr_id AND e.calendar_date = latest.calendar_date
+JOIN claim_line ct ON e.mbr_id = ct.mbr_id
+JOIN claim_dx dx ON ct.claim_trans_id = dx.claim_trans_id
+WHERE ct.latest_trans_ind = 'Y'
+  AND dx.srv_dt BETWEEN TIMESTAMP '2021-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00'
+  AND (LEFT(dx.dx_cd, 4) = 'F111' OR LEFT(dx.dx_cd, 4) = 'F112')

@@ -1,0 +1,6 @@
+-- Distinct members resident in ERIE with the opioid use disorder flag in a 2021 month.
+SELECT DISTINCT mbr_id
+FROM county_month
+WHERE mbr_res_county = 'ERIE'
+  AND month BETWEEN DATE '2021-01-01' AND DATE '2021-12-31'
+  AND oud_ind = 1
