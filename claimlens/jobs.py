@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.config import OpioidStudy
-from claimlens.plans import claims, opioid
+from claimlens.config import MaternityStudy, OpioidStudy
+from claimlens.plans import claims, maternity, opioid
 from claimlens.session import shared_dir
-from claimlens.sources.sinks import table_path
+from claimlens.sources.sinks import replace_table, table_path
 from claimlens.sources.tables import ClaimTables
 
 OPIOID = OpioidStudy()
@@ -84,3 +84,116 @@ def oud_chronic_study(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole opioid study, saving its tables; returns the saved state cohort."""
     t = ClaimTables(spark, folder)
     return opioid.run_study(t, output_root(spark, "oud_chronic_study"), OPIOID).state_cohort
+
+
+# Maternity study ---------------------------------------------------------------------
+
+MATERNITY = MaternityStudy()
+
+
+def mat_excluded_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.excluded_claims(ClaimTables(spark, folder), MATERNITY)
+
+
+def mat_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.delivery_lines(ClaimTables(spark, folder), MATERNITY)
+
+
+def mat_ambiguous_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    lines = maternity.delivery_lines(ClaimTables(spark, folder), MATERNITY)
+    return maternity.ambiguous_deliveries(lines, MATERNITY)
+
+
+def mat_delivery_events(spark: SparkSession, folder: str) -> DataFrame:
+    lines = maternity.delivery_lines(ClaimTables(spark, folder), MATERNITY)
+    return maternity.delivery_events(lines, MATERNITY)
+
+
+def mat_csection_measure(spark: SparkSession, folder: str) -> DataFrame:
+    t = ClaimTables(spark, folder)
+    events = maternity.delivery_events(maternity.delivery_lines(t, MATERNITY), MATERNITY)
+    return maternity.csection_measure(events, t.provider_npi, MATERNITY)
+
+
+def mat_provider_class(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.primary_class(ClaimTables(spark, folder).provider_class)
+
+
+def mat_professional_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.professional_summary(ClaimTables(spark, folder), MATERNITY)
+
+
+def mat_provider_class_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.class_conflicts(ClaimTables(spark, folder).provider_class)
+
+
+def mat_plan_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.plan_volume(ClaimTables(spark, folder), MATERNITY)
+
+
+def mat_attribution_claims(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.attribution_claims(ClaimTables(spark, folder), MATERNITY)
+
+
+def _lanes(spark: SparkSession, folder: str) -> DataFrame:
+    claims_df = maternity.attribution_claims(ClaimTables(spark, folder), MATERNITY)
+    return maternity.with_lanes(claims_df, MATERNITY)
+
+
+def mat_lane_single_claim(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.lane_rows(_lanes(spark, folder), 1)
+
+
+def mat_lane_single_provider(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.lane_rows(_lanes(spark, folder), 2)
+
+
+def mat_lane_separate_events(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.lane_rows(_lanes(spark, folder), 3)
+
+
+def mat_claim_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.claim_pairs(_lanes(spark, folder))
+
+
+def mat_unresolved_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.unresolved_pairs(_lanes(spark, folder), MATERNITY)
+
+
+def mat_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribution rows, saved (replacing an earlier run) and read back."""
+    path = table_path(output_root(spark, "mat_attribution"), "mat_attribution")
+    return replace_table(maternity.attribution(_lanes(spark, folder)), path)
+
+
+def mat_unattributed_claims(spark: SparkSession, folder: str) -> DataFrame:
+    claims_df = maternity.attribution_claims(ClaimTables(spark, folder), MATERNITY)
+    attributed = maternity.attribution(maternity.with_lanes(claims_df, MATERNITY))
+    return maternity.unattributed_claims(claims_df, attributed)
+
+
+def mat_attribution_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    claims_df = maternity.attribution_claims(ClaimTables(spark, folder), MATERNITY)
+    attributed = maternity.attribution(maternity.with_lanes(claims_df, MATERNITY))
+    return maternity.attribution_coverage(claims_df, attributed, MATERNITY)
+
+
+def mat_lane_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.lane_counts(maternity.attribution(_lanes(spark, folder)), MATERNITY)
+
+
+def mat_provider_panel(spark: SparkSession, folder: str) -> DataFrame:
+    return maternity.provider_panel(maternity.attribution(_lanes(spark, folder)), MATERNITY)
+
+
+def mat_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    t = ClaimTables(spark, folder)
+    lines = maternity.delivery_lines(t, MATERNITY)
+    attributed = maternity.attribution(_lanes(spark, folder))
+    return maternity.reconciliation(lines, attributed, MATERNITY)
+
+
+def maternity_study(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole maternity study; returns the saved attribution table."""
+    t = ClaimTables(spark, folder)
+    return maternity.run_study(t, output_root(spark, "maternity_study"), MATERNITY).attribution

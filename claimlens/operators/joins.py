@@ -79,28 +79,40 @@ def keep(df: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFram
     return df.join(other.select(*keys), keys, "left_semi")
 
 
+def not_in_flag(
+    df: DataFrame, other: DataFrame, keys: str | Sequence[str], name: str
+) -> DataFrame:
+    """Add ``name`` = 1 where SQL ``key NOT IN (SELECT key FROM other)`` holds, else 0.
+
+    ``NOT IN`` keeps every row when ``other`` is empty, no row when ``other``
+    holds a NULL key, and otherwise rows whose key is non-NULL and absent. The
+    two global facts about ``other`` are scalar subqueries and the membership
+    test is a hash or sort-merge left join, never the nested-loop join Spark
+    plans for a literal ``NOT IN`` it cannot broadcast.
+    """
+    keys = _keys(keys)
+    found = other.select(*keys).where(_all_not_null(keys)).distinct().withColumn("__found", F.lit(1))
+    total = other.select(F.count(F.lit(1))).scalar()
+    complete = other.where(_all_not_null(keys)).select(F.count(F.lit(1))).scalar()
+    joined = df.join(found, keys, "left")
+    absent = (total == 0) | ((total == complete) & _all_not_null(keys) & F.col("__found").isNull())
+    return joined.select(
+        *[joined[c] for c in df.columns], F.when(absent, 1).otherwise(0).alias(name)
+    )
+
+
 def exclude(
     df: DataFrame, other: DataFrame, keys: str | Sequence[str], null_aware: bool = False
 ) -> DataFrame:
     """Rows whose key is not in ``other``.
 
     Plain form: an anti join, where a NULL key is simply never found. With
-    ``null_aware`` it follows SQL ``NOT IN``: everything stays when ``other`` is
-    empty; nothing stays when ``other`` holds a NULL key; otherwise rows with a
-    NULL key drop out too. The two global facts about ``other`` are scalar
-    subqueries, so the plan stays a hash or sort-merge anti join instead of the
-    nested-loop join Spark would plan for a literal ``NOT IN``.
+    ``null_aware`` it follows SQL ``NOT IN`` (see ``not_in_flag``).
     """
     keys = _keys(keys)
-    rest = df.join(other.select(*keys), keys, "left_anti")
     if not null_aware:
-        return rest
-    total = other.select(F.count(F.lit(1))).scalar()
-    complete = other.where(
-        _all_not_null(keys)
-    ).select(F.count(F.lit(1))).scalar()
-    keep_rows = (total == 0) | ((total == complete) & _all_not_null(keys))
-    return rest.where(keep_rows)
+        return df.join(other.select(*keys), keys, "left_anti")
+    return not_in_flag(df, other, keys, "__not_in").where(F.col("__not_in") == 1).drop("__not_in")
 
 
 def _all_not_null(keys: Sequence[str]) -> Column:

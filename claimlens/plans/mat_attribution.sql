@@ -1,0 +1,41 @@
+-- Attribution rows of the three lanes, stacked.
+WITH npi_class AS (
+  SELECT npi, MAX(npi_prof_class_cd) AS npi_prof_class_cd
+  FROM provider_class WHERE npi_prim_prof_ind = 'Y' AND npi IS NOT NULL GROUP BY 1
+),
+prof_claim AS (
+  SELECT claim_trans_id, claim_trans_src_cd, mbr_id, srv_dt, proc_cd_1,
+         COALESCE(bill_npi, 'NA') AS bill_npi,
+         COALESCE(npi_prof_class_cd, 'NA') AS npi_prof_class_cd
+  FROM claim_line ct LEFT JOIN npi_class ON ct.bill_npi = npi_class.npi
+  WHERE srv_dt BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00'
+    AND claim_class_cd = '60'
+    AND proc_cd_1 IN ('59400', '59610')
+    AND COALESCE(enct_pmt_type_cd, 'XXX') <> 'A'
+    AND claim_trans_src_cd = 'E'
+),
+member_stats AS (
+  SELECT mbr_id, COUNT(*) AS n, COUNT(DISTINCT bill_npi) AS n_npi FROM prof_claim GROUP BY 1
+),
+lane_1 AS (
+  SELECT a.mbr_id, a.srv_dt, a.bill_npi FROM prof_claim a JOIN member_stats b ON a.mbr_id = b.mbr_id
+  WHERE b.n = 1
+),
+lane_2 AS (
+  SELECT DISTINCT a.mbr_id, a.srv_dt, a.bill_npi FROM prof_claim a JOIN member_stats b ON a.mbr_id = b.mbr_id
+  WHERE b.n > 1 AND b.n_npi = 1
+),
+lane_3 AS (
+  SELECT DISTINCT a.mbr_id, a.srv_dt, a.bill_npi
+  FROM prof_claim a
+  JOIN prof_claim c ON a.mbr_id = c.mbr_id AND a.claim_trans_id <> c.claim_trans_id
+  JOIN member_stats b ON a.mbr_id = b.mbr_id
+  WHERE b.n > 1 AND b.n_npi > 1
+    AND ABS(DATE_DIFF('day', CAST(a.srv_dt AS DATE), CAST(c.srv_dt AS DATE))) >= 180
+),
+attribution AS (
+  SELECT *, 1 AS lane FROM lane_1
+  UNION ALL SELECT *, 2 AS lane FROM lane_2
+  UNION ALL SELECT *, 3 AS lane FROM lane_3
+)
+SELECT * FROM attribution

@@ -1,0 +1,6 @@
+-- Each NPI's greatest primary professional class.
+WITH npi_class AS (
+  SELECT npi, MAX(npi_prof_class_cd) AS npi_prof_class_cd
+  FROM provider_class WHERE npi_prim_prof_ind = 'Y' AND npi IS NOT NULL GROUP BY 1
+)
+SELECT * FROM npi_class

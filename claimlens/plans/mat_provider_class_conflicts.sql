@@ -1,0 +1,5 @@
+-- NPIs with more than one distinct primary class.
+SELECT * FROM (
+  SELECT npi, COUNT(*) AS n, COUNT(DISTINCT npi_prof_class_cd) AS u
+  FROM provider_class WHERE npi_prim_prof_ind = 'Y' GROUP BY 1
+) x WHERE u > 1
