@@ -79,13 +79,14 @@ DISABILITY_MDC_CODES = ("011", "152")
 class DisabilityStudy:
     """Adults with a developmental-disability diagnosis outside the waiver vs waiver members.
 
-    ``idd_dx_codes`` and ``waiver_rate_codes`` are required: they come from the
-    programme's code list (see ``sources.codes.read_code_set``).
+    The diagnosis and waiver rate codes are not part of the parameters: they are
+    the rows of the programme's code set (``sources.codes``) with code types
+    ``dx_code_type`` and ``rate_code_type``, passed to the study as a DataFrame.
     """
 
-    idd_dx_codes: tuple[str, ...]
-    waiver_rate_codes: tuple[str, ...]
     period: Period = Period.year(2021)
+    dx_code_type: str = "IDD-DX"
+    rate_code_type: str = "OPWDD-RATE"
     min_age: int = 21
     waiver_span_codes: tuple[str, ...] = WAIVER_SPAN_CODES
     care_span_codes: tuple[str, ...] = CARE_SPAN_CODES
@@ -95,12 +96,6 @@ class DisabilityStudy:
     programme_type: str = "STATEWIDE"
     provider_name_type: str = "P"
 
-    def __post_init__(self) -> None:
-        if not self.idd_dx_codes:
-            raise ValueError("the IDD-DX diagnosis code list is required")
-        if not self.waiver_rate_codes:
-            raise ValueError("the OPWDD-RATE rate code list is required")
-
 
 # Delivery DRGs (APR-DRG): cesarean with and without sterilisation, vaginal deliveries.
 DELIVERY_DRGS = ("0539", "0540", "0541", "0542", "0560")

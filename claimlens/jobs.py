@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.config import MaternityStudy, OpioidStudy
-from claimlens.plans import claims, maternity, opioid
+from claimlens.config import DisabilityStudy, MaternityStudy, OpioidStudy
+from claimlens.plans import claims, disability, maternity, opioid, parameters
 from claimlens.session import shared_dir
 from claimlens.sources.sinks import replace_table, table_path
 from claimlens.sources.tables import ClaimTables
@@ -197,3 +197,53 @@ def maternity_study(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole maternity study; returns the saved attribution table."""
     t = ClaimTables(spark, folder)
     return maternity.run_study(t, output_root(spark, "maternity_study"), MATERNITY).attribution
+
+
+# Disability study (steps that need no code set) --------------------------------------
+
+DISABILITY = DisabilityStudy()
+
+
+def idd_waiver_spans(spark: SparkSession, folder: str) -> DataFrame:
+    return disability.waiver_spans(ClaimTables(spark, folder), DISABILITY)
+
+
+def idd_waiver_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return disability.waiver_cohort(ClaimTables(spark, folder), DISABILITY)
+
+
+def idd_cost_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    return disability.cost_snapshot(ClaimTables(spark, folder), DISABILITY)
+
+
+def idd_care_spans(spark: SparkSession, folder: str) -> DataFrame:
+    return disability.care_spans(ClaimTables(spark, folder), DISABILITY)
+
+
+def active_programme_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Active spans of the waiver and care-coordination codes overlapping 2021."""
+    t = ClaimTables(spark, folder)
+    codes = DISABILITY.waiver_span_codes + DISABILITY.care_span_codes
+    return claims.active_programme_spans(t.member_span, codes, DISABILITY.period)
+
+
+def chronic_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Chronic condition counts at 2021-12-31 for the members enrolled in 2021."""
+    t = ClaimTables(spark, folder)
+    cohort = claims.enrollment_in_period(t.enrollment, DISABILITY.period).select("mbr_id")
+    return claims.chronic_condition_counts(
+        cohort, t.member_condition, t.condition_ref, DISABILITY.period.end
+    )
+
+
+def cost_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2021 cost extract, written as a table (replacing an earlier one) and read back."""
+    t = ClaimTables(spark, folder)
+    path = table_path(output_root(spark, "cost_extract"), "cost_extract")
+    extract, _ = disability.cost_extract(t, DISABILITY, path)
+    return extract
+
+
+def study_parameter_record(spark: SparkSession, folder: str) -> DataFrame:
+    """Parameter records of the three studies with their in-period input sizes."""
+    return parameters.study_runs(ClaimTables(spark, folder))

@@ -1,0 +1,5 @@
+-- Current active care-coordination spans overlapping 2021.
+SELECT mbr_id, mbr_exc_cd, prov_id, exc_beg_dt, exc_end_dt FROM member_span
+WHERE latest_trans_ind = 'Y' AND exc_status_cd = 1
+  AND exc_beg_dt <= DATE '2021-12-31' AND exc_end_dt >= DATE '2021-01-01'
+  AND mbr_exc_cd IN ('I5', 'I6', 'I7', 'I8', 'I9')

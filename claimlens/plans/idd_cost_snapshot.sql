@@ -1,0 +1,7 @@
+-- Member cost rows of the latest Q/REAL/STATEWIDE run ending 2021-12-31.
+WITH snapshot AS (
+  SELECT m.* FROM member_cost m JOIN cost_run r ON m.prog_aud_id = r.prog_aud_id
+  WHERE r.latest_msr_per_aud_ind = 'Y' AND m.crg_model = 'Q' AND m.price_type_cd = 'REAL'
+    AND m.mcaid_prog_type_cd = 'STATEWIDE' AND r.srv_end_dt = DATE '2021-12-31'
+)
+SELECT * FROM snapshot

@@ -1,0 +1,10 @@
+-- Distinct waiver members with no 2021 month under age 21.
+WITH waiver_spans AS (
+  SELECT mbr_id, mbr_exc_cd, exc_beg_dt, exc_end_dt FROM member_span
+  WHERE mbr_exc_cd IN ('95', '46') AND exc_beg_dt <= DATE '2021-12-31' AND exc_end_dt >= DATE '2021-01-01'
+    AND exc_status_cd = 1 AND latest_trans_ind = 'Y'
+),
+waiver_cohort AS (
+  SELECT DISTINCT mbr_id FROM waiver_spans WHERE mbr_id NOT IN (SELECT mbr_id FROM enrollment WHERE calendar_date BETWEEN DATE '2021-01-01' AND DATE '2021-12-31' AND mbr_age < 21)
+)
+SELECT * FROM waiver_cohort

@@ -1,0 +1,7 @@
+-- Current active waiver spans (95, 46) overlapping 2021.
+WITH waiver_spans AS (
+  SELECT mbr_id, mbr_exc_cd, exc_beg_dt, exc_end_dt FROM member_span
+  WHERE mbr_exc_cd IN ('95', '46') AND exc_beg_dt <= DATE '2021-12-31' AND exc_end_dt >= DATE '2021-01-01'
+    AND exc_status_cd = 1 AND latest_trans_ind = 'Y'
+)
+SELECT * FROM waiver_spans
