@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.config import DisabilityStudy, MaternityStudy, OpioidStudy
-from claimlens.plans import claims, disability, maternity, opioid, parameters
+from claimlens.plans import claims, disability, maternity, opioid, parameters, quality
 from claimlens.session import shared_dir
 from claimlens.sources.sinks import replace_table, table_path
 from claimlens.sources.tables import ClaimTables
@@ -247,3 +247,29 @@ def cost_extract(spark: SparkSession, folder: str) -> DataFrame:
 def study_parameter_record(spark: SparkSession, folder: str) -> DataFrame:
     """Parameter records of the three studies with their in-period input sizes."""
     return parameters.study_runs(ClaimTables(spark, folder))
+
+
+# Data checks -------------------------------------------------------------------------
+
+
+def enrollment_duplicate_months(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.enrollment_duplicate_months(ClaimTables(spark, folder).enrollment)
+
+
+def lookup_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    t = ClaimTables(spark, folder)
+    return quality.lookup_key_conflicts(
+        {
+            "provider_npi": (t.provider_npi, ["npi"]),
+            "condition_ref": (t.condition_ref, ["edc_cd", "crg_grpr_version"]),
+            "cost_run": (t.cost_run, ["prog_aud_id"]),
+        }
+    )
+
+
+def claim_input_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate the claim line files; returns the good rows (bad rows are quarantined)."""
+    result = quality.validate_claim_lines(
+        spark, f"{folder.rstrip('/')}/claim_line.parquet", output_root(spark, "claim_input_validation")
+    )
+    return result.validated
