@@ -11,7 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from claimlens.config import DisabilityStudy, MaternityStudy, OpioidStudy
-from claimlens.plans import claims, disability, maternity, opioid, parameters, quality
+from claimlens.plans import (
+    claims,
+    disability,
+    maternity,
+    opioid,
+    parameters,
+    quality,
+    vocabulary,
+)
 from claimlens.session import shared_dir
 from claimlens.sources.sinks import replace_table, table_path
 from claimlens.sources.tables import ClaimTables
@@ -273,3 +281,8 @@ def claim_input_validation(spark: SparkSession, folder: str) -> DataFrame:
         spark, f"{folder.rstrip('/')}/claim_line.parquet", output_root(spark, "claim_input_validation")
     )
     return result.validated
+
+
+def saved_current_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Current 2021 claim lines saved as a table under the shared folder and read back."""
+    return vocabulary.replace_table_query(spark, folder, output_root(spark, "replace_table"))

@@ -1,0 +1,20 @@
+-- Attribution lines with member line and NPI counts.
+WITH npi_class AS (
+  SELECT npi, MAX(npi_prof_class_cd) AS npi_prof_class_cd
+  FROM provider_class WHERE npi_prim_prof_ind = 'Y' AND npi IS NOT NULL GROUP BY 1
+),
+prof_claim AS (
+  SELECT claim_trans_id, claim_trans_src_cd, mbr_id, srv_dt, proc_cd_1,
+         COALESCE(bill_npi, 'NA') AS bill_npi,
+         COALESCE(npi_prof_class_cd, 'NA') AS npi_prof_class_cd
+  FROM claim_line ct LEFT JOIN npi_class ON ct.bill_npi = npi_class.npi
+  WHERE srv_dt BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00'
+    AND claim_class_cd = '60'
+    AND proc_cd_1 IN ('59400', '59610')
+    AND COALESCE(enct_pmt_type_cd, 'XXX') <> 'A'
+    AND claim_trans_src_cd = 'E'
+)
+SELECT a.mbr_id, a.claim_trans_id, a.bill_npi, b.n, b.n_npi
+FROM prof_claim a
+JOIN (SELECT mbr_id, COUNT(*) AS n, COUNT(DISTINCT bill_npi) AS n_npi FROM prof_claim GROUP BY 1) b
+  ON a.mbr_id = b.mbr_id

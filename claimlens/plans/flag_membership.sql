@@ -1,0 +1,17 @@
+-- Current inpatient lines flagged by measure-excluding diagnoses on the claim.
+WITH excl AS (
+  SELECT DISTINCT tcn FROM claim_line
+  WHERE latest_trans_ind = 'Y' AND tcn IS NOT NULL AND claim_trans_id IN (
+    SELECT claim_trans_id FROM claim_dx WHERE srv_dt BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00' AND (SUBSTR(dx_cd, 1, 3) IN ('O30')
+   OR SUBSTR(dx_cd, 1, 4) IN ('O311', 'O312', 'O318', 'O321', 'O322', 'O323', 'O328', 'O329',
+        'O364', 'O601', 'O632', 'O641', 'O642', 'O643', 'O644', 'O648', 'O649', 'O661', 'O666',
+        'Z371', 'Z372', 'Z373', 'Z374', 'Z377')
+   OR SUBSTR(dx_cd, 1, 5) IN ('O4403', 'O4413', 'O4423', 'O4433', 'Z3750', 'Z3751', 'Z3752',
+        'Z3753', 'Z3754', 'Z3759', 'Z3760', 'Z3761', 'Z3762', 'Z3763', 'Z3764', 'Z3769', 'O3421',
+        'O6641', 'O3422')
+   OR SUBSTR(dx_cd, 1, 4) IN ('Z3A0', 'Z3A1', 'Z3A2')
+   OR dx_cd IN ('Z3A30', 'Z3A31', 'Z3A32', 'Z3A33', 'Z3A34', 'Z3A35', 'Z3A36')))
+)
+SELECT claim_trans_id, ct.tcn, CASE WHEN excl.tcn IS NOT NULL THEN 1 ELSE 0 END AS excl_qm_denom
+FROM claim_line ct LEFT JOIN excl ON ct.tcn = excl.tcn
+WHERE latest_trans_ind = 'Y' AND claim_class_cd = '61'

@@ -1,0 +1,22 @@
+-- Ordered pairs of a member's attribution lines under 180 days apart.
+WITH npi_class AS (
+  SELECT npi, MAX(npi_prof_class_cd) AS npi_prof_class_cd
+  FROM provider_class WHERE npi_prim_prof_ind = 'Y' AND npi IS NOT NULL GROUP BY 1
+),
+prof_claim AS (
+  SELECT claim_trans_id, claim_trans_src_cd, mbr_id, srv_dt, proc_cd_1,
+         COALESCE(bill_npi, 'NA') AS bill_npi,
+         COALESCE(npi_prof_class_cd, 'NA') AS npi_prof_class_cd
+  FROM claim_line ct LEFT JOIN npi_class ON ct.bill_npi = npi_class.npi
+  WHERE srv_dt BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00'
+    AND claim_class_cd = '60'
+    AND proc_cd_1 IN ('59400', '59610')
+    AND COALESCE(enct_pmt_type_cd, 'XXX') <> 'A'
+    AND claim_trans_src_cd = 'E'
+),
+lines AS (SELECT claim_trans_id, mbr_id, srv_dt, bill_npi FROM prof_claim WHERE mbr_id IS NOT NULL)
+SELECT a.claim_trans_id AS a_claim_trans_id, a.mbr_id AS a_mbr_id, a.srv_dt AS a_srv_dt, a.bill_npi AS a_bill_npi,
+       c.claim_trans_id AS c_claim_trans_id, c.mbr_id AS c_mbr_id, c.srv_dt AS c_srv_dt, c.bill_npi AS c_bill_npi,
+       CAST(DATE_DIFF('day', CAST(a.srv_dt AS DATE), CAST(c.srv_dt AS DATE)) AS INTEGER) AS days
+FROM lines a JOIN lines c ON a.mbr_id = c.mbr_id AND a.claim_trans_id <> c.claim_trans_id
+WHERE ABS(DATE_DIFF('day', CAST(a.srv_dt AS DATE), CAST(c.srv_dt AS DATE))) < 180
