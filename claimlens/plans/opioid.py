@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from claimlens.config import OpioidStudy
 from claimlens.functions.dates import in_period_dates
-from claimlens.operators.joins import keep
 from claimlens.plans.claims import (
     chronic_condition_counts,
     current_lines,
@@ -45,14 +44,15 @@ def state_cohort(t: ClaimTables, cfg: OpioidStudy = OpioidStudy()) -> DataFrame:
 
     One row per (last-month enrollment row, qualifying diagnosis row): repeated
     diagnoses and repeated last months repeat the member, as the study's saved
-    cohort always has. Enrollment is narrowed to diagnosed members before the
-    last month is found, so the snapshot never aggregates the whole panel.
+    cohort always has. The diagnosis side is computed once and joined to the
+    members' last months; narrowing enrollment to diagnosed members first would
+    recompute the claim-line join for each of its uses, which costs more than
+    the enrollment aggregate it saves.
     """
     hits = diagnosis_hits(t, cfg)
-    enrolled = keep(enrollment_in_period(t.enrollment, cfg.period), hits.distinct(), "mbr_id")
-    last = latest_snapshot(enrolled, "mbr_id", "calendar_date").select(
-        "mbr_id", "dual_ind", "enrollment"
-    )
+    last = latest_snapshot(
+        enrollment_in_period(t.enrollment, cfg.period), "mbr_id", "calendar_date"
+    ).select("mbr_id", "dual_ind", "enrollment")
     return last.join(hits, "mbr_id", "inner").select("mbr_id", "dual_ind", "enrollment")
 
 
