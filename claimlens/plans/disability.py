@@ -30,7 +30,7 @@ from claimlens.plans.claims import (
 )
 from claimlens.schemas import COST_MEASURES, ENROLLMENT_ATTRIBUTES, MEMBER_COST
 from claimlens.sources.codes import codes_of
-from claimlens.sources.sinks import extract_period, replace_table, table_path
+from claimlens.sources.sinks import extract_period, replace_table, replace_tables, table_path
 from claimlens.sources.tables import ClaimTables
 
 LOOKALIKE = "IDD LOOKALIKE"
@@ -323,13 +323,6 @@ class DisabilityResult:
     extract_rows: int
 
 
-def record_parameters(t: ClaimTables, cfg: DisabilityStudy, path: str, run_date=None) -> DataFrame:
-    """Save the run's period and run date as a one-row parameter table."""
-    from claimlens.plans.parameters import parameter_record
-
-    return replace_table(parameter_record(t.spark, "idd_lookalike_study", cfg.period, run_date), path)
-
-
 def run_study(
     t: ClaimTables,
     codes: DataFrame,
@@ -345,31 +338,41 @@ def run_study(
     saved tables of the steps before it, so a rerun after a stop rewrites the
     same contents and no step recomputes another's lineage.
     """
-    def path(name: str) -> str:
-        return table_path(out_root, name)
-
-    saved: dict[str, DataFrame] = {}
-    saved["idd_run"] = record_parameters(t, cfg, path("idd_run"), run_date)
-    code_table = replace_table(codes, path("idd_codes"))
-    saved["idd_codes"] = code_table
-    spans = replace_table(waiver_spans(t, cfg), path("idd_waiver_spans"))
-    diagnosed = replace_table(diagnosed_members(t, code_table, cfg), path("idd_diagnosed_members"))
+    from claimlens.plans.parameters import parameter_record
+
+    # Steps whose inputs are all source tables run side by side, then each
+    # dependent step starts from the tables saved before it.
+    first = replace_tables(
+        {
+            "idd_run": parameter_record(t.spark, "idd_lookalike_study", cfg.period, run_date),
+            "idd_codes": codes,
+            "idd_waiver_spans": waiver_spans(t, cfg),
+            "cost_extract": cost_extract_rows(t, cfg),
+        },
+        out_root,
+    )
+    code_table, spans, extract = first["idd_codes"], first["idd_waiver_spans"], first["cost_extract"]
+    extract_rows = extract.count()
+    second = replace_tables(
+        {
+            "idd_diagnosed_members": diagnosed_members(t, code_table, cfg),
+            "idd_waiver_cohort": waiver_cohort(t, cfg, spans),
+            "idd_waiver_claims": waiver_claims(t, code_table, cfg),
+        },
+        out_root,
+    )
+    diagnosed, waiver_members, claims = (
+        second["idd_diagnosed_members"],
+        second["idd_waiver_cohort"],
+        second["idd_waiver_claims"],
+    )
     lookalikes = replace_table(
-        lookalike_cohort(t, code_table, cfg, diagnosed, spans), path("idd_lookalike_cohort")
+        lookalike_cohort(t, code_table, cfg, diagnosed, spans), table_path(out_root, "idd_lookalike_cohort")
     )
-    waiver_members = replace_table(waiver_cohort(t, cfg, spans), path("idd_waiver_cohort"))
-    base = replace_table(member_base(t, cfg, lookalikes, waiver_members), path("idd_member_base"))
-    extract, extract_rows = cost_extract(t, cfg, path("cost_extract"))
-    claims = replace_table(waiver_claims(t, code_table, cfg), path("idd_waiver_claims"))
-    saved.update(
-        idd_waiver_spans=spans,
-        idd_diagnosed_members=diagnosed,
-        idd_lookalike_cohort=lookalikes,
-        idd_waiver_cohort=waiver_members,
-        idd_member_base=base,
-        cost_extract=extract,
-        idd_waiver_claims=claims,
+    base = replace_table(
+        member_base(t, cfg, lookalikes, waiver_members), table_path(out_root, "idd_member_base")
     )
+    saved = {**first, **second, "idd_lookalike_cohort": lookalikes, "idd_member_base": base}
     reports = {
         "idd_cohort_crosstab": cohort_crosstab(base),
         "idd_enrollment": enrollment_report(base),
@@ -378,7 +381,5 @@ def run_study(
         "idd_conditions": conditions(t, base, cfg),
         "idd_care_enrollment": care_enrollment(care_spans(t, cfg), base, provider_name, cfg),
     }
-    delivered = {
-        name: replace_table(df, table_path(out_root, "reports", name)) for name, df in reports.items()
-    }
+    delivered = replace_tables(reports, table_path(out_root, "reports"))
     return DisabilityResult(member_base=base, saved=saved, reports=delivered, extract_rows=extract_rows)

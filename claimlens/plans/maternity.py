@@ -32,7 +32,7 @@ from claimlens.operators.joins import (
 from claimlens.operators.pairs import event_pairs
 from claimlens.operators.snapshots import flag_first
 from claimlens.plans.claims import current_lines, matching_diagnoses
-from claimlens.sources.sinks import replace_table, table_path
+from claimlens.sources.sinks import replace_table, replace_tables, table_path
 from claimlens.sources.tables import ClaimTables
 
 ATTRIBUTION_COLUMNS = (
@@ -486,9 +486,7 @@ def run_study(t: ClaimTables, out_root: str, cfg: MaternityStudy = MaternityStud
         "mat_provider_panel": provider_panel(saved, cfg),
         "mat_reconciliation": reconciliation(lines, saved, cfg),
     }
-    delivered = {
-        name: replace_table(df, table_path(out_root, "reports", name)) for name, df in reports.items()
-    }
+    delivered = replace_tables(reports, table_path(out_root, "reports"))
     lines.unpersist()
     claims.unpersist()
     return MaternityResult(attribution=saved, reports=delivered)

@@ -24,7 +24,7 @@ from claimlens.plans.claims import (
     matching_diagnoses,
 )
 from claimlens.operators.snapshots import latest_snapshot
-from claimlens.sources.sinks import replace_table, table_path
+from claimlens.sources.sinks import replace_table, replace_tables, table_path
 from claimlens.sources.tables import ClaimTables
 
 
@@ -118,9 +118,7 @@ def run_study(t: ClaimTables, out_root: str, cfg: OpioidStudy = OpioidStudy()) -
         "oud_conditions_statewide": statewide_conditions(t, state, cfg),
         "oud_conditions_county": county_conditions(t, county, cfg),
     }
-    saved = {
-        name: replace_table(df, table_path(out_root, "reports", name)) for name, df in reports.items()
-    }
+    saved = replace_tables(reports, table_path(out_root, "reports"))
     return OpioidResult(
         state_cohort=state,
         county_cohort=county,

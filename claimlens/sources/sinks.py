@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,25 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
+def replace_tables(
+    frames: dict[str, DataFrame], root: str, max_parallel: int = 4
+) -> dict[str, DataFrame]:
+    """Replace several independent tables under ``root`` (one folder per name).
+
+    The writes are submitted from a few threads at once: each report is a small
+    job that leaves most of the cluster idle, and Spark runs concurrent jobs of
+    one session side by side. Results are read back, as ``replace_table`` does.
+    """
+    if not frames:
+        return {}
+    workers = max(1, min(max_parallel, len(frames)))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        futures = {
+            name: pool.submit(replace_table, df, table_path(root, name)) for name, df in frames.items()
+        }
+        return {name: future.result() for name, future in futures.items()}
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Share a result with later steps of the same session under a view name.
 
