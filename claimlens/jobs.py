@@ -41,10 +41,17 @@ def current_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def claims_with_diagnosis_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """Current lines with an in-period opioid use disorder diagnosis (prefixes F111, F112)."""
+    """Current lines with a 2021 diagnosis from the cesarean-measure exclusion list.
+
+    That list mixes three-, four- and five-character prefixes with exact codes.
+    """
     t = ClaimTables(spark, folder)
     return claims.claims_with_diagnosis_codes(
-        t.claim_line, t.claim_dx, OPIOID.period, prefixes=OPIOID.dx_prefixes
+        t.claim_line,
+        t.claim_dx,
+        OPIOID.period,
+        prefixes=MATERNITY.exclusion_prefixes,
+        exact=MATERNITY.exclusion_exact,
     )
 
 
