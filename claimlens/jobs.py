@@ -293,3 +293,15 @@ def claim_input_validation(spark: SparkSession, folder: str) -> DataFrame:
 def saved_current_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Current 2021 claim lines saved as a table under the shared folder and read back."""
     return vocabulary.replace_table_query(spark, folder, output_root(spark, "replace_table"))
+
+
+def oud_condition_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """County against statewide chronic condition shares among members with OUD, 2021."""
+    return opioid.condition_comparison(ClaimTables(spark, folder), OPIOID)
+
+
+def mat_csection_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Preventable and overall cesarean rates per encounter flag, year and hospital."""
+    t = ClaimTables(spark, folder)
+    events = maternity.delivery_events(maternity.delivery_lines(t, MATERNITY), MATERNITY)
+    return maternity.csection_rates(maternity.csection_measure(events, t.provider_npi, MATERNITY))

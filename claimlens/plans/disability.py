@@ -204,6 +204,26 @@ def enrollment_report(base: DataFrame) -> DataFrame:
     )
 
 
+def cost_comparison(base: DataFrame) -> DataFrame:
+    """Cost per member month of each cohort group, from the member base's cost measures.
+
+    Sums run over member base rows, as the enrollment report's member months
+    do; per-member-month figures divide by those member months.
+    """
+    members = study_members(base)
+    months = F.sum("member_months")
+    total = F.sum("act_tot_amt")
+    medical = F.sum("act_tot_medc_amt")
+    return members.groupBy("cohort_group").agg(
+        F.count_distinct("mbr_id").alias("members"),
+        months.alias("member_months"),
+        total.alias("act_tot_amt"),
+        medical.alias("act_tot_medc_amt"),
+        (total.cast("double") / F.nullif(months, F.lit(0))).alias("tot_amt_pmpm"),
+        (medical.cast("double") / F.nullif(months, F.lit(0))).alias("tot_medc_amt_pmpm"),
+    )
+
+
 def waiver_claims(t: ClaimTables, codes: DataFrame, cfg: DisabilityStudy) -> DataFrame:
     """Distinct claims with a current in-period line billed at a waiver rate; any source."""
     rates = codes_of(codes, cfg.rate_code_type)

@@ -196,6 +196,30 @@ def csection_measure(
     )
 
 
+def csection_rates(measure: DataFrame) -> DataFrame:
+    """Cesarean rates from the measure parts, per encounter flag, year and provider.
+
+    ``preventable_csection_rate`` is the first-birth numerator over its
+    denominator and ``csection_rate`` all cesareans over all discharges; each is
+    NULL when its denominator is 0.
+    """
+    def ratio(num: str, den: str):
+        return (F.col(num) / F.nullif(F.col(den), F.lit(0))).cast("double")
+
+    return measure.select(
+        "encounter",
+        "year",
+        "bill_npi",
+        "prov_name",
+        "discharges",
+        "csection_discharges",
+        "prev_csect_den",
+        "prev_csect_num",
+        ratio("prev_csect_num", "prev_csect_den").alias("preventable_csection_rate"),
+        ratio("csection_discharges", "discharges").alias("csection_rate"),
+    )
+
+
 # Professional reports -----------------------------------------------------------------
 
 

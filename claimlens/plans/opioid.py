@@ -95,6 +95,49 @@ def county_conditions(t: ClaimTables, cohort: DataFrame, cfg: OpioidStudy = Opio
     return counts.orderBy(F.col("n").desc())
 
 
+def condition_comparison(
+    t: ClaimTables,
+    cfg: OpioidStudy = OpioidStudy(),
+    state: DataFrame | None = None,
+    county: DataFrame | None = None,
+) -> DataFrame:
+    """County vs statewide prevalence of each chronic condition among members with OUD.
+
+    Both cohorts are stacked with a side tag and counted in one pass over the
+    condition table; each side's count is turned into a share of that side's
+    distinct members, so the county can be read against the state. The share
+    ratio is NULL when the condition does not occur statewide.
+    """
+    state = state if state is not None else state_cohort(t, cfg)
+    county = county if county is not None else county_cohort(t, cfg)
+    members = (
+        state.select("mbr_id").distinct().withColumn("side", F.lit("state"))
+        .unionByName(county.select("mbr_id").distinct().withColumn("side", F.lit("county")))
+    )
+    counts = chronic_condition_counts(
+        members, t.member_condition, t.condition_ref, cfg.period.end, strata=("side",)
+    )
+    keys = ["edc_cd", "edc_desc", "mdc_cd", "mdc_desc", "edc_type"]
+    wide = counts.groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(F.col("side") == "county", F.col("n"))), F.lit(0)).alias("county_n"),
+        F.coalesce(F.sum(F.when(F.col("side") == "state", F.col("n"))), F.lit(0)).alias("state_n"),
+    )
+    county_size = members.where(F.col("side") == "county").select(F.count(F.lit(1))).scalar()
+    state_size = members.where(F.col("side") == "state").select(F.count(F.lit(1))).scalar()
+    county_share = F.col("county_n") / F.nullif(county_size, F.lit(0))
+    state_share = F.col("state_n") / F.nullif(state_size, F.lit(0))
+    return wide.select(
+        *keys,
+        "county_n",
+        county_size.alias("county_members"),
+        county_share.alias("county_share"),
+        "state_n",
+        state_size.alias("state_members"),
+        state_share.alias("state_share"),
+        (county_share / F.nullif(state_share, F.lit(0.0))).alias("share_ratio"),
+    ).orderBy(F.col("county_n").desc(), F.col("state_n").desc())
+
+
 @dataclass
 class OpioidResult:
     state_cohort: DataFrame
