@@ -19,6 +19,11 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
+    # Coalesce shuffle partitions to the advisory size instead of keeping one per
+    # core: on a large cluster this turns thousands of tiny reducers into fewer
+    # well-sized ones, while a large shuffle keeps its partition count.
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
@@ -36,9 +41,10 @@ def build_session(
     """Create or reuse a session with the defaults above.
 
     On a cluster leave ``master`` unset (spark-submit supplies it) and size
-    ``shuffle_partitions`` so one partition of the largest shuffle stays well
-    inside executor memory, e.g. a few hundred MB each; adaptive execution then
-    merges the partitions that come out small.
+    ``shuffle_partitions`` from the largest shuffle: its bytes divided by about
+    128 MB (tens of thousands of partitions for claim-line shuffles at 100 TB),
+    so one partition stays well inside executor memory. Adaptive execution then
+    merges the partitions that come out small and splits skewed ones.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -20,6 +20,7 @@ ORDERED = {
     "sort_report": ("n", "desc"),
     "mat_claim_pairs": ("a_mbr_id", "asc"),
     "mat_unresolved_pairs": ("a_mbr_id", "asc"),
+    "oud_condition_comparison": ("county_n", "desc"),
 }
 
 
