@@ -253,3 +253,47 @@ def test_attribution_lanes(spark, events, lanes, close_pairs, unattributed):
     assert sorted(r["lane"] for r in attributed.collect()) == lanes
     assert maternity.unresolved_pairs(with_lanes, MAT).count() == close_pairs
     assert maternity.unattributed_claims(claims_df, attributed).count() == unattributed
+
+
+def test_repeated_rate_code_doubles_lines_and_spend(spark):
+    enrollment = [_month("M1", 5)]
+    t = _disability_tables(spark, enrollment, extra={
+        "claim_line": [line(claim_trans_src_cd="C", rate_cd="R001", net_pd_amt_without_pgp=Decimal("10"))],
+    })
+    codes = code_set(spark, [("OPWDD-RATE", "R001"), ("OPWDD-RATE", "R001")])
+    cfg = DisabilityStudy()
+    base = disability.member_base(
+        t, cfg, spark.createDataFrame([("M1",)], "mbr_id string"), spark.createDataFrame([], "mbr_id string")
+    )
+    rate_ref = spark.createDataFrame([("R001", "Rate one")], "rate_cd string, rate_desc string")
+    rows = disability.spend_by_rate(t, base, codes, rate_ref, cfg).collect()
+    assert [(r["rate_desc"], r["lines"], r["tot_pd"]) for r in rows] == [("Rate one", 2, Decimal("20"))]
+
+
+def test_repeated_provider_name_doubles_money_not_counts(spark):
+    stay = line(claim_class_cd="61", apr_drg="0540", pl_of_srv_bill_type_cd="11", dsch_dt=day(3),
+                bill_npi="A", mc_tot_rpt_plan_pd_amt=Decimal("900"))
+    t = build(spark, {"claim_line": [stay], "provider_npi": [{"npi": "A", "prov_name": "Hospital"}] * 2})
+    events = maternity.delivery_events(maternity.delivery_lines(t, MAT), MAT)
+    rows = maternity.csection_measure(events, t.provider_npi, MAT).collect()
+    assert [(r["discharges"], r["csection_discharges"], r["mc_tot_rpt_plan_pd_amt"]) for r in rows] == [
+        (1, 1, Decimal("1800"))
+    ]
+
+
+def test_plan_with_two_names_and_no_december_members(spark):
+    lines = [line(plan_id="P1"), line(plan_id="P2")]
+    enrollment = [
+        {"mbr_id": "M1", "calendar_date": dt.date(2021, 12, 1), "mc_plan_id": "P1", "plan_name_std": "One",
+         "mc_ffs": "MC", "dual_ind": "Non-Dual", "mbr_age": 30},
+        {"mbr_id": "M2", "calendar_date": dt.date(2021, 6, 1), "mc_plan_id": "P1", "plan_name_std": "One again",
+         "mc_ffs": "MLTC", "dual_ind": "Non-Dual", "mbr_age": 30},
+        {"mbr_id": "M3", "calendar_date": dt.date(2021, 6, 1), "mc_plan_id": "P2", "plan_name_std": "Two",
+         "mc_ffs": "MC", "dual_ind": "Non-Dual", "mbr_age": 30},
+    ]
+    t = build(spark, {"claim_line": lines, "enrollment": enrollment})
+    rows = sorted(
+        (r["plan_id"], r["plan_name_std"], r["n"], r["n_mbr_enr"])
+        for r in maternity.plan_volume(t, MAT).collect()
+    )
+    assert rows == [("P1", "One", 1, 1), ("P1", "One again", 1, 1), ("P2", "Two", 1, None)]
