@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimlens.operators.joins import join_back
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -45,14 +47,16 @@ def with_group_stats(
 ) -> DataFrame:
     """Add the group's row count and distinct count of ``column`` to each row.
 
-    An aggregate joined back on the key: partial aggregation keeps a hot key
-    cheap, and adaptive execution splits its partition in the join.
+    An aggregate joined back on the key (``joins.join_back``): partial
+    aggregation keeps a hot key cheap, and adaptive execution can split its
+    partition in the join. Rows with a NULL key are dropped, as an equality
+    join drops them.
     """
     keys = _keys(keys)
     stats = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias(count_name), F.count_distinct(column).alias(distinct_name)
     )
-    return df.join(stats, keys, "inner")
+    return join_back(df, stats, keys, "inner")
 
 
 def conflicts(

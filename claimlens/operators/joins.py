@@ -42,6 +42,41 @@ def lookup(
     return df.join(dim, _keys(keys), how)
 
 
+def join_back(
+    df: DataFrame,
+    stats: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "inner",
+    null_groups: bool = False,
+) -> DataFrame:
+    """Join per-key statistics back onto the rows they were computed from.
+
+    ``stats`` comes out of an aggregate on ``keys`` and is already partitioned
+    by them, so a plain equi-join would shuffle only the rows and leave
+    adaptive execution no pair of shuffles it can rebalance: a key holding a
+    third of all rows would land whole in one task. Matching the keys NULL-safely
+    makes Spark shuffle both sides on the same fresh key expressions, and the
+    skew-join rule can then split the hot partition of the rows and repeat the
+    one matching statistics row. The extra shuffle moves one row per key.
+
+    With ``null_groups`` a NULL key matches the NULL group's statistics (as
+    ``PARTITION BY`` groups NULLs); otherwise rows with a NULL key find no match.
+    """
+    keys = _keys(keys)
+    renamed = stats.select(
+        *[F.col(k).alias(f"__s{i}") for i, k in enumerate(keys)],
+        *[c for c in stats.columns if c not in keys],
+    )
+    cond = None
+    for i, k in enumerate(keys):
+        test = df[k].eqNullSafe(renamed[f"__s{i}"])
+        if not null_groups:
+            test = test & df[k].isNotNull()
+        cond = test if cond is None else cond & test
+    joined = df.join(renamed, cond, how)
+    return joined.drop(*[f"__s{i}" for i in range(len(keys))])
+
+
 def flag_membership(
     df: DataFrame, members: DataFrame, keys: str | Sequence[str], name: str
 ) -> DataFrame:
@@ -66,10 +101,10 @@ def flag_memberships(
         )
         stacked = part if stacked is None else stacked.unionByName(part)
     flags = stacked.groupBy(*keys).agg(*[F.max(n).alias(n) for n in names])
-    joined = df.join(flags, keys, "left")
+    joined = join_back(df, flags, keys, "left")
     return joined.select(
         *[joined[c] for c in df.columns],
-        *[F.coalesce(flags[n], F.lit(0)).alias(n) for n in names],
+        *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in names],
     )
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions.dates import day_gap
+from claimlens.operators.joins import join_back
 
 
 def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
@@ -85,6 +86,6 @@ def far_from_others(df: DataFrame, key: str, time_col: str, min_days: int, name:
         raise ValueError("min_days must be positive")
     day = F.col(time_col).cast("date")
     bounds = df.groupBy(key).agg(F.min(day).alias("__first"), F.max(day).alias("__last"))
-    joined = df.join(bounds, key, "inner")
+    joined = join_back(df, bounds, key, "inner")
     far = F.greatest(F.datediff(day, F.col("__first")), F.datediff(F.col("__last"), day))
     return joined.withColumn(name, (far >= min_days)).drop("__first", "__last")

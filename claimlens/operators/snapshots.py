@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from claimlens.operators.joins import join_back
+
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
@@ -55,11 +57,9 @@ def with_group_extreme(
 ) -> DataFrame:
     """Add the group's min or max of ``value`` to every row of the group."""
     keys = _keys(keys)
-    renamed = [f"__key{i}" for i in range(len(keys))]
     agg = F.min(value) if fn == "min" else F.max(value)
-    ext = df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(agg.alias(name))
-    cond = _key_match(df, ext, zip(keys, renamed), null_safe)
-    return df.join(ext, cond, "left").drop(*renamed)
+    ext = df.groupBy(*keys).agg(agg.alias(name))
+    return join_back(df, ext, keys, "left", null_groups=null_safe)
 
 
 def flag_first(

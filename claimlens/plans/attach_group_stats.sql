@@ -14,7 +14,7 @@ prof_claim AS (
     AND COALESCE(enct_pmt_type_cd, 'XXX') <> 'A'
     AND claim_trans_src_cd = 'E'
 )
-SELECT a.mbr_id, a.claim_trans_id, a.bill_npi, b.n, b.n_npi
+SELECT a.claim_trans_id, a.mbr_id, a.bill_npi, b.n, b.n_npi
 FROM prof_claim a
 JOIN (SELECT mbr_id, COUNT(*) AS n, COUNT(DISTINCT bill_npi) AS n_npi FROM prof_claim GROUP BY 1) b
   ON a.mbr_id = b.mbr_id

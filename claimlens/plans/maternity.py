@@ -24,6 +24,7 @@ from claimlens.operators.aggregates import conflicts, count_events, ever, sum_if
 from claimlens.operators.joins import (
     exclude_null_safe,
     flag_membership,
+    join_back,
     keep,
     lookup,
     not_in_flag,
@@ -359,7 +360,7 @@ def with_lanes(claims: DataFrame, cfg: MaternityStudy = MaternityStudy()) -> Dat
         F.min(day).alias("first_day"),
         F.max(day).alias("last_day"),
     )
-    joined = members.join(stats, "mbr_id", "inner")
+    joined = join_back(members, stats, "mbr_id", "inner")
     far = F.greatest(
         F.datediff(day, F.col("first_day")), F.datediff(F.col("last_day"), day)
     ) >= F.lit(cfg.separate_event_days)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimlens.operators.aggregates import repeated_keys
+from claimlens.operators.joins import join_back
 from claimlens.schemas import CLAIM_LINE
 from claimlens.sources.sinks import table_path
 
@@ -66,7 +67,7 @@ def claim_line_checks(lines: DataFrame) -> DataFrame:
     id_counts = lines.where(F.col("claim_trans_id").isNotNull()).groupBy("claim_trans_id").agg(
         F.count(F.lit(1)).alias("__rows")
     )
-    joined = lines.join(id_counts, "claim_trans_id", "left")
+    joined = join_back(lines, id_counts, "claim_trans_id", "left")
     bad = (
         F.col("mbr_id").isNull()
         | F.col("claim_trans_id").isNull()
