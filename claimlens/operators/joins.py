@@ -29,17 +29,19 @@ def lookup(
 
     ``keys`` maps fact columns to dimension columns when their names differ.
     Duplicate dimension keys repeat fact rows, as the warehouse lookups do;
-    ``key_conflicts`` finds such keys.
+    ``key_conflicts`` finds such keys. A NULL fact key finds nothing. The join
+    goes through ``join_back`` so that, when the dimension is too large to
+    broadcast, a hot fact key (one provider billing a large share of lines)
+    can still be split by adaptive execution.
     """
     if where is not None:
         dim = dim.where(where)
     if isinstance(keys, Mapping):
-        renamed = dim
         for fact_col, dim_col in keys.items():
             if fact_col != dim_col:
-                renamed = renamed.withColumnRenamed(dim_col, fact_col)
-        return df.join(renamed, list(keys.keys()), how)
-    return df.join(dim, _keys(keys), how)
+                dim = dim.withColumnRenamed(dim_col, fact_col)
+        keys = list(keys.keys())
+    return join_back(df, dim, _keys(keys), how)
 
 
 def join_back(

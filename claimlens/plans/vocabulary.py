@@ -245,7 +245,8 @@ def join_left_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     """Claim lines with the billing NPI's primary class from a grouped lookup."""
     t = _t(spark, folder)
     lines = t.claim_line.select("claim_trans_id", "bill_npi")
-    return oj.lookup(lines, maternity.primary_class(t.provider_class), {"bill_npi": "npi"})
+    classed = oj.lookup(lines, maternity.primary_class(t.provider_class), {"bill_npi": "npi"})
+    return classed.select("bill_npi", "claim_trans_id", "npi_prof_class_cd")
 
 
 def flag_membership(spark: SparkSession, folder: str) -> DataFrame:
