@@ -131,7 +131,7 @@ def not_in_flag(
     found = other.select(*keys).where(_all_not_null(keys)).distinct().withColumn("__found", F.lit(1))
     total = other.select(F.count(F.lit(1))).scalar()
     complete = other.where(_all_not_null(keys)).select(F.count(F.lit(1))).scalar()
-    joined = df.join(found, keys, "left")
+    joined = join_back(df, found, keys, "left")
     absent = (total == 0) | ((total == complete) & _all_not_null(keys) & F.col("__found").isNull())
     return joined.select(
         *[joined[c] for c in df.columns], F.when(absent, 1).otherwise(0).alias(name)
