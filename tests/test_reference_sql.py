@@ -1,7 +1,13 @@
-"""Every job with reference SQL beside its code returns the same rows as that SQL in DuckDB."""
+"""Every job with reference SQL beside its code returns the same rows as that SQL in DuckDB.
+
+Each comparison runs on the regular tables and on the small copy with NULLs,
+repeated rows and repeated keys (``odd``), where the SQL's NULL semantics bite.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from support import PLANS, assert_same_rows, data_dir, duck_rows
@@ -36,9 +42,12 @@ def test_every_reference_has_a_job():
     assert len(NAMES) == len(list(PLANS.glob("*.sql")))
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, name):
-    folder = data_dir("sf0.01")
+def test_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     columns, rows = duck_rows(folder, (PLANS / f"{name}.sql").read_text())
     df = _job(name)(spark, folder)
     assert_same_rows(df, columns, rows, ORDERED.get(name))
