@@ -74,18 +74,26 @@ def event_pairs(
     )
 
 
-def far_from_others(df: DataFrame, key: str, time_col: str, min_days: int, name: str) -> DataFrame:
+def far_from_others(
+    df: DataFrame, key: str, time_col: str, min_days: int, name: str, id_col: str | None = None
+) -> DataFrame:
     """Flag rows that lie at least ``min_days`` calendar days from another row of the key.
 
     The farthest partner of any row is the key's first or last day, so the test
     is ``max(day - first_day, last_day - day) >= min_days``. That equals "some
     other row at least ``min_days`` away" when row ids are unique and
-    ``min_days > 0`` (a row is 0 days from itself).
+    ``min_days > 0`` (a row is 0 days from itself). With ``id_col`` a row whose
+    id is NULL is neither flagged nor anyone's partner, as in ``a.id <> c.id``.
     """
     if min_days <= 0:
         raise ValueError("min_days must be positive")
     day = F.col(time_col).cast("date")
-    bounds = df.groupBy(key).agg(F.min(day).alias("__first"), F.max(day).alias("__last"))
+    identified = F.lit(True) if id_col is None else F.col(id_col).isNotNull()
+    bounds = df.groupBy(key).agg(
+        F.min(F.when(identified, day)).alias("__first"),
+        F.max(F.when(identified, day)).alias("__last"),
+    )
     joined = join_back(df, bounds, key, "inner")
     far = F.greatest(F.datediff(day, F.col("__first")), F.datediff(F.col("__last"), day))
-    return joined.withColumn(name, (far >= min_days)).drop("__first", "__last")
+    flag = identified & F.coalesce(far >= min_days, F.lit(False))
+    return joined.withColumn(name, flag).drop("__first", "__last")

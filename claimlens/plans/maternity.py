@@ -353,17 +353,21 @@ def with_lanes(claims: DataFrame, cfg: MaternityStudy = MaternityStudy()) -> Dat
     """
     members = claims.where(F.col("mbr_id").isNotNull())
     day = F.col("srv_dt").cast("date")
+    # A line without a transaction id is nobody's partner in the gap test (its
+    # ids never compare unequal), so only identified lines set the span.
+    identified = F.col("claim_trans_id").isNotNull()
     stats = members.groupBy("mbr_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.min("bill_npi").alias("lo_npi"),
         F.max("bill_npi").alias("hi_npi"),
-        F.min(day).alias("first_day"),
-        F.max(day).alias("last_day"),
+        F.min(F.when(identified, day)).alias("first_day"),
+        F.max(F.when(identified, day)).alias("last_day"),
     )
     joined = join_back(members, stats, "mbr_id", "inner")
-    far = F.greatest(
-        F.datediff(day, F.col("first_day")), F.datediff(F.col("last_day"), day)
-    ) >= F.lit(cfg.separate_event_days)
+    far = identified & (
+        F.greatest(F.datediff(day, F.col("first_day")), F.datediff(F.col("last_day"), day))
+        >= F.lit(cfg.separate_event_days)
+    )
     multi = (F.col("n_lines") > 1) & (F.col("lo_npi") != F.col("hi_npi"))
     lane = (
         F.when(F.col("n_lines") == 1, F.lit(1))

@@ -255,6 +255,26 @@ def test_attribution_lanes(spark, events, lanes, close_pairs, unattributed):
     assert maternity.unattributed_claims(claims_df, attributed).count() == unattributed
 
 
+@pytest.mark.parametrize(
+    "events, lanes, unattributed",
+    [
+        ([("A", 0, True), ("B", 200, False)], [], 2),
+        ([("A", 0, True), ("B", 200, False), ("A", 400, True)], [3, 3], 0),
+    ],
+)
+def test_line_without_id_is_no_separate_event_partner(spark, events, lanes, unattributed):
+    rows = [
+        line(mbr_id="M1", bill_npi=npi, srv_dt=day(d, dt.date(2020, 1, 1)),
+             **({} if has_id else {"claim_trans_id": None}))
+        for npi, d, has_id in events
+    ]
+    t = build(spark, {"claim_line": rows})
+    claims_df = maternity.attribution_claims(t, MAT)
+    attributed = maternity.attribution(maternity.with_lanes(claims_df, MAT))
+    assert sorted(r["lane"] for r in attributed.collect()) == lanes
+    assert maternity.unattributed_claims(claims_df, attributed).count() == unattributed
+
+
 def test_repeated_rate_code_doubles_lines_and_spend(spark):
     enrollment = [_month("M1", 5)]
     t = _disability_tables(spark, enrollment, extra={

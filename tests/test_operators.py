@@ -62,6 +62,26 @@ def test_far_from_others_equals_brute_force(spark, seed):
     assert got == want
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_far_from_others_skips_rows_without_id(spark, seed):
+    rows = [r for r in _events(120, seed) if r[1] is not None]
+    # Every seventh row loses its id: SQL's ``a.id <> c.id`` never pairs such a row.
+    rows = [(None if i % 7 == 0 else r[0], *r[1:]) for i, r in enumerate(rows)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = sorted(
+        (r["id"] is None, r["t"], r["far"])
+        for r in far_from_others(df, "k", "t", 180, "far", id_col="id").collect()
+    )
+
+    def far(a):
+        return a[0] is not None and any(
+            a[1] == c[1] and c[0] is not None and a[0] != c[0] and abs(_gap(a[2], c[2])) >= 180
+            for c in rows
+        )
+
+    assert got == sorted((a[0] is None, a[2], far(a)) for a in rows)
+
+
 def test_latest_snapshot_keeps_ties_and_latest_row_picks_one(spark):
     rows = _events(200, 5)
     df = spark.createDataFrame(rows, SCHEMA).where(F.col("k").isNotNull())
