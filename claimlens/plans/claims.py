@@ -11,6 +11,7 @@ from claimlens.config import CHRONIC_TYPES, CONDITION_REF_VERSION, Period
 from claimlens.functions.codes import in_codes, matches_codes
 from claimlens.functions.dates import date_lit, in_period, in_period_dates, overlaps
 from claimlens.functions.expressions import label
+from claimlens.operators.joins import join_back
 from claimlens.operators.snapshots import latest_snapshot
 
 
@@ -44,7 +45,8 @@ def claims_with_diagnosis_codes(
     """Current lines having a matching in-period diagnosis, with the number of matching rows.
 
     Diagnoses are counted per line id before the join, so the join carries one
-    row per line; the line's own date is not tested.
+    row per line; the line's own date is not tested. The counts are joined back
+    with ``join_back`` so that many copies of one line id can still be split.
     """
     counts = (
         matching_diagnoses(claim_dx, period, prefixes, exact)
@@ -52,7 +54,7 @@ def claims_with_diagnosis_codes(
         .agg(F.count(F.lit(1)).alias("n_dx"))
     )
     lines = current_lines(claim_line).select("claim_trans_id", "tcn", "mbr_id")
-    return lines.join(counts, "claim_trans_id", "inner").select(
+    return join_back(lines, counts, "claim_trans_id", "inner").select(
         "claim_trans_id", "tcn", "mbr_id", "n_dx"
     )
 

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from claimlens.config import DisabilityStudy
 from claimlens.functions.dates import date_lit, in_period
 from claimlens.functions.expressions import add_nulls_as_zero
-from claimlens.operators.joins import exclude, flag_membership, flag_memberships, join_codes, lookup
+from claimlens.operators.joins import (
+    exclude,
+    flag_membership,
+    flag_memberships,
+    join_back,
+    join_codes,
+    lookup,
+)
 from claimlens.operators.snapshots import latest_row
 from claimlens.plans.claims import (
     active_programme_spans,
@@ -318,7 +325,11 @@ def care_enrollment(
 ) -> DataFrame:
     """Member base rows with a care span, by group (incl. 'OTHER'), code, provider and name."""
     latest = latest_care_span(spans)
-    joined = latest.join(base.select("mbr_id", "cohort_ind", "comparison_ind", "dual_ind"), "mbr_id")
+    # The latest span is one row per member straight out of an aggregate; joining
+    # it back keeps a member with many base rows splittable.
+    joined = join_back(
+        base.select("mbr_id", "cohort_ind", "comparison_ind", "dual_ind"), latest, "mbr_id", "inner"
+    )
     names = provider_name.where(F.col("prov_name_type_cd") == cfg.provider_name_type).select(
         "prov_id", "prov_name"
     )
