@@ -110,10 +110,26 @@ def flag_memberships(
     )
 
 
+def _key_set_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join of ``df`` to the distinct keys of ``other``.
+
+    ``other`` is reduced to its distinct keys first, combining on the map side,
+    so a key repeated many times there is shuffled once per partition rather
+    than once per row. The keys are then matched as in ``join_back``: both
+    sides are shuffled on fresh key expressions, so adaptive execution can
+    split a hot key on ``df``'s side. A NULL key in ``df`` never matches.
+    """
+    found = other.select(*[F.col(k).alias(f"__m{i}") for i, k in enumerate(keys)]).distinct()
+    cond = None
+    for i, k in enumerate(keys):
+        test = df[k].eqNullSafe(found[f"__m{i}"]) & df[k].isNotNull()
+        cond = test if cond is None else cond & test
+    return df.join(found, cond, how)
+
+
 def keep(df: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """Rows whose key is in ``other`` (``IN (subquery)``); never multiplies rows."""
-    keys = _keys(keys)
-    return df.join(other.select(*keys), keys, "left_semi")
+    return _key_set_join(df, other, _keys(keys), "left_semi")
 
 
 def not_in_flag(
@@ -148,7 +164,7 @@ def exclude(
     """
     keys = _keys(keys)
     if not null_aware:
-        return df.join(other.select(*keys), keys, "left_anti")
+        return _key_set_join(df, other, keys, "left_anti")
     return not_in_flag(df, other, keys, "__not_in").where(F.col("__not_in") == 1).drop("__not_in")
 
 

@@ -125,8 +125,7 @@ def chronic_condition_counts(
     if mdc_codes is not None:
         conditions = conditions.where(in_codes("mdc_cd", mdc_codes))
     counts = (
-        conditions.select("mbr_id", "edc_cd", "mdc_cd", "edc_type_cd")
-        .join(members, "mbr_id", "inner")
+        join_back(conditions.select("mbr_id", "edc_cd", "mdc_cd", "edc_type_cd"), members, "mbr_id")
         .groupBy(*strata, "edc_cd", "mdc_cd", "edc_type_cd")
         .agg(F.count_distinct("mbr_id").alias("n"))
     )

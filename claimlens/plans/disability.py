@@ -25,6 +25,7 @@ from claimlens.operators.joins import (
     flag_memberships,
     join_back,
     join_codes,
+    keep,
     lookup,
 )
 from claimlens.operators.snapshots import latest_row
@@ -85,9 +86,7 @@ def diagnosed_members(t: ClaimTables, codes: DataFrame, cfg: DisabilityStudy) ->
         "claim_trans_id"
     )
     lines = current_claim_lines(t.claim_line, cfg.period).where(F.col("mbr_id").isNotNull())
-    qualifying = lines.select("claim_trans_id", "tcn", "mbr_id", "srv_dt").join(
-        hit_lines, "claim_trans_id", "left_semi"
-    )
+    qualifying = keep(lines.select("claim_trans_id", "tcn", "mbr_id", "srv_dt"), hit_lines, "claim_trans_id")
     return qualifying.groupBy("mbr_id").agg(
         F.count_distinct("tcn").alias("n_tcn"),
         F.count_distinct("claim_trans_id").alias("n_ctid"),

@@ -219,8 +219,8 @@ def join_composite_key(spark: SparkSession, folder: str) -> DataFrame:
     """Enrollment rows joined to member month summaries on (mbr_id, calendar_date)."""
     t = _t(spark, folder)
     months = t.enrollment.groupBy("mbr_id", "calendar_date").agg(F.count(F.lit(1)).alias("rows_in_month"))
-    return t.enrollment.select("mbr_id", "calendar_date", "dual_ind").join(
-        months, ["mbr_id", "calendar_date"], "inner"
+    return oj.join_back(
+        t.enrollment.select("mbr_id", "calendar_date", "dual_ind"), months, ["mbr_id", "calendar_date"]
     )
 
 
