@@ -3,12 +3,19 @@
 The feed delivers claim line versions keyed by ``claim_trans_id``: new versions
 flagged current ('Y') and earlier versions re-sent with the superseded flag
 ('N'). Instead of rebuilding the table from the whole history, each
-micro-batch upserts its versions into a table that is hash-partitioned on the
-key into a fixed number of buckets, and only the buckets the batch touches are
-rewritten. The current claims are the rows flagged 'Y'.
-
-Each batch first writes its merged buckets to a staging folder of its own and
-then replaces those buckets in the table. A batch that is replayed after a
+micro-batch upserts its versions into a table partitioned by service month,
+and only the months the batch touches are rewritten. Corrections mostly concern
+recent services, so a batch rewrites a few months, not the whole history (a
+hash of the random line id would spread every batch over every partition).
+The current claims are the rows flagged 'Y'.
+
+A version already in the table stays in the month it is stored under, even if
+a re-sent copy carries another service date: the batch's keys are looked up in
+the table's key column (the only column that lookup reads), so an upsert always
+replaces the stored row and a rewritten month never loses its rows.
+
+Each batch first writes its merged months to a staging folder of its own and
+then replaces those months in the table. A batch that is replayed after a
 failure finds its completed staging output and only repeats the replacement,
 so a replay never reads a half-replaced table. Upserts by key are idempotent,
 so applying a batch twice leaves the same table.
@@ -21,16 +28,18 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from claimlens.schemas import CLAIM_LINE
 from claimlens.sources.sinks import table_path
 
 KEY = "claim_trans_id"
+PART = "srv_month"
 
 
-def bucket_of(column: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(F.col(column)), F.lit(buckets)).cast("int")
+def service_month(column: str = "srv_dt") -> Column:
+    """First day of the service month; NULL service dates form a partition of their own."""
+    return F.trunc(F.col(column).cast("date"), "month")
 
 
 def newest_versions(batch: DataFrame) -> DataFrame:
@@ -38,7 +47,7 @@ def newest_versions(batch: DataFrame) -> DataFrame:
 
     Supersession is final, so when a batch carries a version both as current
     and as superseded, the superseded row wins. Remaining ties pick the
-    greatest row, which keeps replays deterministic.
+    least row, which keeps replays deterministic.
     """
     rank = F.when(F.col("latest_trans_ind") == "Y", F.lit(1)).otherwise(F.lit(0))
     payload = [c for c in batch.columns if c != KEY]
@@ -58,14 +67,13 @@ def merge_versions(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 class ClaimVersionTable:
-    """A bucketed Parquet table of claim line versions, upserted batch by batch."""
+    """A Parquet table of claim line versions partitioned by service month, upserted batch by batch."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.path = table_path(self.root, "versions")
         self.staging = table_path(self.root, "_staging")
-        self.buckets = buckets
         self._written_here: set[str] = set()
 
     # Files ----------------------------------------------------------------------------
@@ -89,42 +97,67 @@ class ClaimVersionTable:
     # Reading --------------------------------------------------------------------------
 
     def versions(self) -> DataFrame:
-        """Every stored version with its bucket; empty before the first batch."""
-        schema = StructType([*CLAIM_LINE.fields, StructField("bucket", IntegerType())])
+        """Every stored version with its service month; empty before the first batch."""
+        schema = StructType([*CLAIM_LINE.fields, StructField(PART, DateType())])
         if not self._exists(self.path):
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self.path)
 
     def current(self) -> DataFrame:
-        """The current claim lines: versions flagged 'Y', without the bucket column."""
+        """The current claim lines: versions flagged 'Y', without the month column."""
         return self.versions().where(F.col("latest_trans_ind") == "Y").select(*CLAIM_LINE.fieldNames())
 
+    def _placed(self, batch: DataFrame) -> DataFrame:
+        """The batch's newest version per key, each under the month its key is stored in.
+
+        New keys go under their own service month. The lookup reads only the
+        key column and the month of the stored versions; Spark broadcasts the
+        batch's keys when they are small and shuffles both sides otherwise.
+        """
+        newest = newest_versions(batch.select(*CLAIM_LINE.fieldNames()))
+        stored = self.versions().select(F.col(KEY).alias("__key"), F.col(PART).alias("__stored"))
+        held = stored.join(newest.select(KEY), stored["__key"] == newest[KEY], "left_semi")
+        placed = newest.join(held, newest[KEY] == held["__key"], "left")
+        return placed.select(
+            *CLAIM_LINE.fieldNames(),
+            F.when(F.col("__key").isNotNull(), F.col("__stored"))
+            .otherwise(service_month())
+            .alias(PART),
+        )
+
     # Writing --------------------------------------------------------------------------
 
     def merge(self, batch: DataFrame, batch_id: int, stream: str = "default") -> None:
-        """Upsert one batch of versions, rewriting only the buckets it touches.
+        """Upsert one batch of versions, rewriting only the service months it touches.
 
         ``stream`` names the feed (one per checkpoint) so that batch ids of two
         feeds never share a staging folder.
         """
         staged = table_path(self.staging, f"stream={stream}", f"batch={batch_id}")
         if not self._exists(table_path(staged, "_SUCCESS")):
-            incoming = batch.select(*CLAIM_LINE.fieldNames()).withColumn(
-                "bucket", bucket_of(KEY, self.buckets)
-            )
-            # At most ``buckets`` small integers reach the driver.
-            touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-            if not touched:
+            placed = self._placed(batch).persist()
+            # One date per service month touched (a few hundred at most) reaches the driver.
+            months = [r[PART] for r in placed.select(PART).distinct().collect()]
+            if not months:
+                placed.unpersist()
                 return
-            existing = self.versions().where(F.col("bucket").isin(touched))
-            merged = merge_versions(existing, incoming)
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(staged)
+            dated = [m for m in months if m is not None]
+            in_months = F.col(PART).isin(dated) if dated else F.lit(False)
+            if len(dated) < len(months):
+                in_months = in_months | F.col(PART).isNull()
+            existing = self.versions().where(in_months)
+            # Rebalancing on the month gives each month few files: adaptive execution
+            # packs small months together and splits a large month into pieces of
+            # the advisory size, instead of one file per task and month.
+            merged = merge_versions(existing, placed).hint("rebalance", PART)
+            merged.write.mode("overwrite").partitionBy(PART).parquet(staged)
             self._written_here.add(staged)
+            placed.unpersist()
         (
             self.spark.read.parquet(staged)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
+            .partitionBy(PART)
             .parquet(self.path)
         )
         self._remove_own(staged)
