@@ -60,6 +60,20 @@ def in_year(col: Column | str, year: int, dates: bool = False) -> Column:
     return (c >= ts_lit(lo)) & (c < ts_lit(hi))
 
 
+def in_own_year_period(col: Column | str) -> Column:
+    """Timestamp test against its own calendar year as a study period.
+
+    The yearly period runs from 1 January 00:00 to 31 December 00:00, like
+    ``in_period`` for ``Period.year``, so a time later on 31 December belongs
+    to no year. NULL stays NULL.
+    """
+    c = F.col(col) if isinstance(col, str) else col
+    last_midnight = F.make_timestamp_ntz(
+        F.year(c), F.lit(12), F.lit(31), F.lit(0), F.lit(0), F.lit(0)
+    )
+    return c <= last_midnight
+
+
 def overlaps(begin: Column | str, end: Column | str, period: Period) -> Column:
     """A closed span overlaps the period; a NULL end never overlaps."""
     b = F.col(begin) if isinstance(begin, str) else begin

@@ -80,6 +80,11 @@ def oud_enrollment(spark: SparkSession, folder: str) -> DataFrame:
     return opioid.enrollment_report(opioid.state_cohort(t, OPIOID))
 
 
+def oud_enrollment_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct state OUD cohort members per calendar year, dual status and enrollment type."""
+    return opioid.enrollment_by_year(ClaimTables(spark, folder), OPIOID)
+
+
 def oud_conditions_statewide(spark: SparkSession, folder: str) -> DataFrame:
     t = ClaimTables(spark, folder)
     return opioid.statewide_conditions(t, opioid.state_cohort(t, OPIOID), OPIOID)

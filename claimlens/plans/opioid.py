@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.config import OpioidStudy
-from claimlens.functions.dates import in_period_dates
+from claimlens.functions.codes import matches_codes
+from claimlens.functions.dates import in_own_year_period, in_period_dates
+from claimlens.operators.joins import keep
 from claimlens.plans.claims import (
     chronic_condition_counts,
     current_lines,
@@ -73,6 +75,36 @@ def statewide_conditions(t: ClaimTables, cohort: DataFrame, cfg: OpioidStudy = O
     return counts.orderBy(F.col("n").desc())
 
 
+def enrollment_by_year(t: ClaimTables, cfg: OpioidStudy = OpioidStudy()) -> DataFrame:
+    """The state cohort's enrollment report for every calendar year, in one pass.
+
+    Each year is a study period of its own: members enrolled that year with a
+    current claim line carrying an opioid use disorder diagnosis dated in the
+    year, counted by the dual status and enrollment type of their last enrolled
+    month of the year. A year's row equals the single-year report for it.
+    Diagnoses are reduced to distinct (member, year) keys before they meet
+    enrollment, and the last months are found per (member, year), so the work
+    is one scan of each table however many years the data spans.
+    """
+    dx = t.claim_dx.where(
+        matches_codes("dx_cd", cfg.dx_prefixes) & in_own_year_period("srv_dt")
+    ).select("claim_trans_id", F.year("srv_dt").alias("year"))
+    lines = current_lines(t.claim_line).where(F.col("mbr_id").isNotNull()).select(
+        "claim_trans_id", "mbr_id"
+    )
+    hits = dx.join(lines, "claim_trans_id", "inner").select("mbr_id", "year")
+    months = t.enrollment.select(
+        "mbr_id", "calendar_date", "dual_ind", "enrollment", F.year("calendar_date").alias("year")
+    )
+    last = latest_snapshot(months, ["mbr_id", "year"], "calendar_date")
+    members = keep(last, hits, ["mbr_id", "year"])
+    return (
+        members.groupBy("year", "dual_ind", "enrollment")
+        .agg(F.count_distinct("mbr_id").alias("n"))
+        .orderBy("year", "dual_ind", "enrollment")
+    )
+
+
 def county_cohort(t: ClaimTables, cfg: OpioidStudy = OpioidStudy()) -> DataFrame:
     """Distinct members flagged with OUD while resident in the county in some period month.
 

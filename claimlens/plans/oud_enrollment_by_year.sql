@@ -1,0 +1,26 @@
+-- State OUD cohort members per calendar year, by last-month dual status and enrollment type.
+-- Each year is its own period: enrollment months of the year, and diagnoses from
+-- 1 January 00:00 to 31 December 00:00 of the year.
+WITH latest AS (
+  SELECT mbr_id, YEAR(calendar_date) AS yr, MAX(calendar_date) AS calendar_date
+  FROM enrollment
+  GROUP BY 1, 2
+),
+last_rows AS (
+  SELECT latest.yr, e.mbr_id, e.dual_ind, e.enrollment
+  FROM latest
+  JOIN enrollment e ON e.mbr_id = latest.mbr_id AND e.calendar_date = latest.calendar_date
+),
+hits AS (
+  SELECT DISTINCT ct.mbr_id, YEAR(dx.srv_dt) AS yr
+  FROM claim_line ct
+  JOIN claim_dx dx ON ct.claim_trans_id = dx.claim_trans_id
+  WHERE ct.latest_trans_ind = 'Y'
+    AND (LEFT(dx.dx_cd, 4) = 'F111' OR LEFT(dx.dx_cd, 4) = 'F112')
+    AND dx.srv_dt <= CAST(MAKE_DATE(YEAR(dx.srv_dt), 12, 31) AS TIMESTAMP)
+)
+SELECT l.yr AS year, l.dual_ind, l.enrollment, COUNT(DISTINCT l.mbr_id) AS n
+FROM last_rows l
+JOIN hits h ON l.mbr_id = h.mbr_id AND l.yr = h.yr
+GROUP BY 1, 2, 3
+ORDER BY 1, 2, 3

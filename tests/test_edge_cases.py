@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from support import data_dir
 from tables import build, day, line
 
 from claimlens.config import DisabilityStudy, MaternityStudy, OpioidStudy, Period
@@ -17,6 +18,7 @@ from claimlens.functions.expressions import differs
 from claimlens.operators.joins import exclude, reconcile
 from claimlens.plans import claims, disability, maternity, opioid
 from claimlens.sources.codes import code_set
+from claimlens.sources.tables import ClaimTables
 
 MAT = MaternityStudy()
 YEAR = Period.year(2021)
@@ -101,6 +103,45 @@ def test_oud_cohort_repeats_per_diagnosis_and_dates_only_the_diagnosis(spark):
     assert [(r["dual_ind"], r["n"]) for r in report] == [("Non-Dual", 1)]
 
 
+def test_oud_years_are_separate_periods_with_a_midnight_end(spark):
+    def month(member, when, dual, kind):
+        return {"mbr_id": member, "calendar_date": when, "dual_ind": dual, "mbr_age": 40,
+                "mc_ffs": "MC", "enrollment": kind}
+
+    t = build(
+        spark,
+        {
+            "enrollment": [
+                month("M1", dt.date(2020, 3, 1), "Dual", "A"),
+                month("M1", dt.date(2020, 11, 1), "Non-Dual", "B"),
+                month("M1", dt.date(2021, 2, 1), "Dual", "C"),
+                month("M2", dt.date(2020, 5, 1), "Dual", "A"),
+                month("M2", dt.date(2021, 5, 1), "Dual", "A"),
+            ],
+            "claim_line": [
+                line(claim_trans_id=20, mbr_id="M1"),
+                line(claim_trans_id=21, mbr_id="M2"),
+            ],
+            "claim_dx": [
+                # Midnight of 31 December belongs to 2020; later that day to no year.
+                {"claim_trans_id": 20, "dx_cd": "F1120", "srv_dt": dt.datetime(2020, 12, 31, 0, 0)},
+                {"claim_trans_id": 21, "dx_cd": "F1110", "srv_dt": dt.datetime(2020, 12, 31, 9, 30)},
+                {"claim_trans_id": 21, "dx_cd": "F1110", "srv_dt": dt.datetime(2021, 7, 1)},
+                {"claim_trans_id": 20, "dx_cd": "F1190", "srv_dt": dt.datetime(2021, 7, 1)},
+            ],
+        },
+    )
+    rows = opioid.enrollment_by_year(t, OpioidStudy()).collect()
+    assert [tuple(r) for r in rows] == [(2020, "Non-Dual", "B", 1), (2021, "Dual", "A", 1)]
+
+
+def test_oud_year_report_equals_the_single_year_report(spark):
+    t = ClaimTables(spark, data_dir("odd"))
+    by_year = opioid.enrollment_by_year(t, OpioidStudy()).where(F.col("year") == 2021).drop("year")
+    single = opioid.enrollment_report(opioid.state_cohort(t, OpioidStudy()))
+    assert sorted(tuple(r) for r in by_year.collect()) == sorted(tuple(r) for r in single.collect())
+
+
 def test_condition_without_current_description_keeps_row(spark):
     t = build(
         spark,
