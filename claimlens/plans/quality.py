@@ -8,6 +8,7 @@ so they can be fixed at the source or quarantined before a study runs.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from claimlens.operators.aggregates import repeated_keys
 from claimlens.operators.joins import join_back
 from claimlens.schemas import CLAIM_LINE
-from claimlens.sources.sinks import table_path
+from claimlens.sources.sinks import replace_table, table_path
+
+log = logging.getLogger("claimlens")
 
 
 def enrollment_duplicate_months(enrollment: DataFrame) -> DataFrame:
@@ -80,8 +83,9 @@ def validate_claim_lines(spark: SparkSession, path: str, out_root: str) -> Valid
     """Read claim line files with the declared schema and split them into good and quarantined rows.
 
     Both tables are written in one pass as the two partitions of one table
-    (``status=good`` and ``status=bad``), replacing an earlier run, and the
-    counts come from the written table, so good + bad always equals the input.
+    (``status=good`` and ``status=bad``), replacing an earlier run. The counts
+    come from the written table, so good + bad always equals the input; they
+    are saved as the one-row table ``claim_line_counts`` beside it and logged.
     """
     lines = spark.read.schema(CLAIM_LINE).parquet(path)
     checked = claim_line_checks(lines).select(
@@ -92,14 +96,24 @@ def validate_claim_lines(spark: SparkSession, path: str, out_root: str) -> Valid
     checked.write.mode("overwrite").partitionBy("status").parquet(target)
     with_status = StructType([*CLAIM_LINE.fields, StructField("status", StringType())])
     saved = spark.read.schema(with_status).parquet(target)
-    counts = saved.agg(
-        F.count(F.when(F.col("status") == "good", 1)).alias("good"),
-        F.count(F.when(F.col("status") == "bad", 1)).alias("bad"),
+    counts = replace_table(
+        saved.agg(
+            F.count(F.when(F.col("status") == "good", 1)).alias("good_rows"),
+            F.count(F.when(F.col("status") == "bad", 1)).alias("bad_rows"),
+            F.count(F.lit(1)).alias("input_rows"),
+        ),
+        table_path(out_root, "claim_line_counts"),
     ).first()
+    log.info(
+        "claim line validation: %d good, %d quarantined of %d rows",
+        counts["good_rows"],
+        counts["bad_rows"],
+        counts["input_rows"],
+    )
     columns = CLAIM_LINE.fieldNames()
     return ValidationResult(
         validated=saved.where(F.col("status") == "good").select(*columns),
         quarantine=saved.where(F.col("status") == "bad").select(*columns),
-        good_rows=int(counts["good"]),
-        bad_rows=int(counts["bad"]),
+        good_rows=int(counts["good_rows"]),
+        bad_rows=int(counts["bad_rows"]),
     )

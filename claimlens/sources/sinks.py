@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from claimlens.config import Period
 from claimlens.functions.dates import in_period
 
+log = logging.getLogger("claimlens")
+
 
 def table_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
@@ -73,4 +76,6 @@ def extract_period(source: DataFrame, time_col: str, period: Period, path: str)
     """
     rows = source.where(in_period(time_col, period) & F.col(time_col).isNotNull())
     extract = replace_table(rows, path)
-    return extract, extract.count()
+    landed = extract.count()
+    log.info("extract %s (%s to %s): %d rows", path, period.start, period.end, landed)
+    return extract, landed
