@@ -404,7 +404,9 @@ def claim_pairs(lanes: DataFrame) -> DataFrame:
     one place a full self-join on the member is formed.
     """
     pairs = event_pairs(multi_provider_lines(lanes), "mbr_id", "claim_trans_id", "srv_dt", "days")
-    return pairs.orderBy("a_mbr_id")
+    # Ordered by member; the line ids only break ties, so that the range
+    # partitioning of the sort can split a member with very many pairs.
+    return pairs.orderBy("a_mbr_id", "a_claim_trans_id", "c_claim_trans_id")
 
 
 def unresolved_pairs(lanes: DataFrame, cfg: MaternityStudy = MaternityStudy()) -> DataFrame:
@@ -425,7 +427,7 @@ def unresolved_pairs(lanes: DataFrame, cfg: MaternityStudy = MaternityStudy()) -
         "c_srv_dt",
         "c_bill_npi",
         F.abs(F.col("days")).alias("days_between"),
-    ).orderBy("a_mbr_id")
+    ).orderBy("a_mbr_id", "a_srv_dt", "c_srv_dt", "a_bill_npi", "c_bill_npi")
 
 
 def unattributed_claims(claims: DataFrame, attributed: DataFrame) -> DataFrame:
