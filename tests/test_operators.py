@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from support import data_dir
 
 from claimlens import jobs
+from claimlens.operators.joins import exclude, keep
 from claimlens.operators.pairs import event_pairs, far_from_others
 from claimlens.operators.snapshots import latest_row, latest_snapshot
 
@@ -127,3 +128,25 @@ def test_period_filters_reach_the_scan(spark):
     df = jobs.current_claim_lines(spark, data_dir("sf0.001"))
     plan = _plan(df)
     assert "PushedFilters" in plan and "srv_dt" in plan.split("PushedFilters")[1].split("]")[0]
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_keep_and_exclude_equal_brute_force_with_nulls_and_repeats(spark, seed):
+    rng = random.Random(seed)
+    # Generated keys: one hot key, a few cold ones, NULLs, and repeats on both sides.
+    pool = ["hot"] * 6 + ["a", "b", "c", None]
+    left = [(i, rng.choice(pool), rng.choice([1, 2, None])) for i in range(80)]
+    right = [(rng.choice(pool[5:]), rng.choice([1, 2, None])) for _ in range(30)]
+    ldf = spark.createDataFrame(left, "id int, k string, j int")
+    rdf = spark.createDataFrame(right, "k string, j int")
+    for keys in (["k"], ["k", "j"]):
+        idx = [1] if keys == ["k"] else [1, 2]
+        found = {tuple(r[i - 1] for i in idx) for r in right if all(r[i - 1] is not None for i in idx)}
+
+        def key(row):
+            return tuple(row[i] for i in idx)
+
+        want_keep = sorted(r[0] for r in left if None not in key(r) and key(r) in found)
+        want_out = sorted(r[0] for r in left if None in key(r) or key(r) not in found)
+        assert sorted(r["id"] for r in keep(ldf, rdf, keys).collect()) == want_keep
+        assert sorted(r["id"] for r in exclude(ldf, rdf, keys).collect()) == want_out
