@@ -110,7 +110,9 @@ def flag_memberships(
     )
 
 
-def _key_set_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _key_set_join(
+    df: DataFrame, other: DataFrame, keys: Sequence[str], how: str, unique: bool = False
+) -> DataFrame:
     """Semi or anti join of ``df`` to the distinct keys of ``other``.
 
     ``other`` is reduced to its distinct keys first, combining on the map side,
@@ -118,7 +120,14 @@ def _key_set_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     than once per row. The keys are then matched as in ``join_back``: both
     sides are shuffled on fresh key expressions, so adaptive execution can
     split a hot key on ``df``'s side. A NULL key in ``df`` never matches.
+
+    With ``unique`` the caller states that ``df`` holds at most one row per
+    key (it comes out of an aggregate or a distinct on the keys), so none of
+    its keys can be hot: a plain equi-join then reuses the partitioning both
+    sides already have and adds no shuffle.
     """
+    if unique:
+        return df.join(other.select(*keys).distinct(), list(keys), how)
     found = other.select(*[F.col(k).alias(f"__m{i}") for i, k in enumerate(keys)]).distinct()
     cond = None
     for i, k in enumerate(keys):
@@ -127,9 +136,14 @@ def _key_set_join(df: DataFrame, other: DataFrame, keys: Sequence[str], how: str
     return df.join(found, cond, how)
 
 
-def keep(df: DataFrame, other: DataFrame, keys: str | Sequence[str]) -> DataFrame:
-    """Rows whose key is in ``other`` (``IN (subquery)``); never multiplies rows."""
-    return _key_set_join(df, other, _keys(keys), "left_semi")
+def keep(
+    df: DataFrame, other: DataFrame, keys: str | Sequence[str], unique: bool = False
+) -> DataFrame:
+    """Rows whose key is in ``other`` (``IN (subquery)``); never multiplies rows.
+
+    Pass ``unique`` when ``df`` has at most one row per key (see ``_key_set_join``).
+    """
+    return _key_set_join(df, other, _keys(keys), "left_semi", unique)
 
 
 def not_in_flag(
@@ -155,16 +169,21 @@ def not_in_flag(
 
 
 def exclude(
-    df: DataFrame, other: DataFrame, keys: str | Sequence[str], null_aware: bool = False
+    df: DataFrame,
+    other: DataFrame,
+    keys: str | Sequence[str],
+    null_aware: bool = False,
+    unique: bool = False,
 ) -> DataFrame:
     """Rows whose key is not in ``other``.
 
     Plain form: an anti join, where a NULL key is simply never found. With
-    ``null_aware`` it follows SQL ``NOT IN`` (see ``not_in_flag``).
+    ``null_aware`` it follows SQL ``NOT IN`` (see ``not_in_flag``). Pass
+    ``unique`` when ``df`` has at most one row per key (see ``_key_set_join``).
     """
     keys = _keys(keys)
     if not null_aware:
-        return _key_set_join(df, other, keys, "left_anti")
+        return _key_set_join(df, other, keys, "left_anti", unique)
     return not_in_flag(df, other, keys, "__not_in").where(F.col("__not_in") == 1).drop("__not_in")
 
 

@@ -108,8 +108,9 @@ def lookalike_cohort(
     """
     diagnosed = diagnosed if diagnosed is not None else diagnosed_members(t, codes, cfg)
     spans = spans if spans is not None else waiver_spans(t, cfg)
-    kept = exclude(diagnosed, spans, "mbr_id")
-    kept = exclude(kept, young_members(t.enrollment, cfg.period, cfg.min_age), "mbr_id")
+    # Both steps keep one row per member (``diagnosed`` is a member aggregate).
+    kept = exclude(diagnosed, spans, "mbr_id", unique=True)
+    kept = exclude(kept, young_members(t.enrollment, cfg.period, cfg.min_age), "mbr_id", unique=True)
     return kept.select("mbr_id", "n_tcn")
 
 
@@ -117,7 +118,9 @@ def waiver_cohort(t: ClaimTables, cfg: DisabilityStudy, spans: DataFrame | None
     """Distinct waiver members with no in-period month under the minimum age."""
     spans = spans if spans is not None else waiver_spans(t, cfg)
     members = spans.select("mbr_id").distinct()
-    return exclude(members, young_members(t.enrollment, cfg.period, cfg.min_age), "mbr_id")
+    return exclude(
+        members, young_members(t.enrollment, cfg.period, cfg.min_age), "mbr_id", unique=True
+    )
 
 
 def cost_snapshot(t: ClaimTables, cfg: DisabilityStudy) -> DataFrame:

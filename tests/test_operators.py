@@ -150,3 +150,6 @@ def test_keep_and_exclude_equal_brute_force_with_nulls_and_repeats(spark, seed):
         want_out = sorted(r[0] for r in left if None in key(r) or key(r) not in found)
         assert sorted(r["id"] for r in keep(ldf, rdf, keys).collect()) == want_keep
         assert sorted(r["id"] for r in exclude(ldf, rdf, keys).collect()) == want_out
+        # The same through the plain join meant for one row per key.
+        assert sorted(r["id"] for r in keep(ldf, rdf, keys, unique=True).collect()) == want_keep
+        assert sorted(r["id"] for r in exclude(ldf, rdf, keys, unique=True).collect()) == want_out
