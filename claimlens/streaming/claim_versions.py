@@ -47,7 +47,9 @@ def newest_versions(batch: DataFrame) -> DataFrame:
 
     Supersession is final, so when a batch carries a version both as current
     and as superseded, the superseded row wins. Remaining ties pick the
-    least row, which keeps replays deterministic.
+    least row, which keeps replays deterministic. Rows without a key would
+    form one group; feeds are meant to pass claim line validation first, which
+    quarantines them.
     """
     rank = F.when(F.col("latest_trans_ind") == "Y", F.lit(1)).otherwise(F.lit(0))
     payload = [c for c in batch.columns if c != KEY]
