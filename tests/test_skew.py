@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from claimlens.operators.joins import join_back, keep
+from claimlens.operators.joins import exclude, join_back, keep
+from claimlens.operators.snapshots import flag_first
 
 SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -64,3 +65,30 @@ def test_keep_splits_a_hot_key_and_pre_aggregates_the_other_side(small_partition
     assert got.collect()[0]["rows"] == 10000 + 2 * 50
     plan = _final_plan(got)
     assert "skew=true" in plan
+
+
+def test_exclude_splits_a_hot_key(small_partitions):
+    spark = small_partitions
+    rows = _rows(spark)
+    other = _rows(spark).where(F.col("k").isin("k1", "k2"))
+    kept = exclude(rows, other, "k")
+    got = kept.agg(F.count(F.lit(1)).alias("rows"))
+    assert got.collect()[0]["rows"] == 30000 - 2 * 50
+    assert "skew=true" in _final_plan(got)
+
+
+def test_flag_first_splits_a_hot_key(small_partitions):
+    spark = small_partitions
+    rows = _rows(spark).withColumn("t", F.col("id") % 1000)
+    flagged = flag_first(rows, "k", "t", "first")
+    got = flagged.agg(F.count(F.lit(1)).alias("rows"), F.sum("first").alias("firsts"))
+    result = got.collect()[0]
+    assert result["rows"] == 30000
+    # Key 'hot' starts at t = 0 (30 rows), every cold key at its smallest id.
+    want = sum(
+        1
+        for i in range(30000)
+        if i % 3 != 0 and i % 1000 == min(j % 1000 for j in range(i % 400, 30000, 400) if j % 3 != 0)
+    ) + sum(1 for i in range(0, 30000, 3) if i % 1000 == 0)
+    assert result["firsts"] == want
+    assert "skew=true" in _final_plan(got)
