@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimlens.operators.joins import exclude, join_back, keep
-from claimlens.operators.snapshots import flag_first
+from claimlens.operators.snapshots import flag_first, latest_snapshot
 
 SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -92,3 +92,16 @@ def test_flag_first_splits_a_hot_key(small_partitions):
     ) + sum(1 for i in range(0, 30000, 3) if i % 1000 == 0)
     assert result["firsts"] == want
     assert "skew=true" in _final_plan(got)
+
+
+def test_latest_snapshot_splits_a_hot_key(small_partitions):
+    spark = small_partitions
+    # Every row of key 'hot' sits at one time, so all 10 000 tie for its latest time and
+    # the (key, time) shuffle holds them in one partition; cold keys spread over times.
+    rows = _rows(spark).withColumn(
+        "t", F.when(F.col("k") == "hot", F.lit(999)).otherwise(F.col("id") % 1000)
+    )
+    latest = latest_snapshot(rows, "k", "t")
+    got = latest.agg(F.count(F.when(F.col("k") == "hot", 1)).alias("hot"))
+    assert got.collect()[0]["hot"] == 10000
+    assert "skew=true" in _final_plan(got)
