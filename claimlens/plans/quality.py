@@ -61,20 +61,45 @@ class ValidationResult:
     bad_rows: int
 
 
-def claim_line_checks(lines: DataFrame) -> DataFrame:
-    """Lines with a ``bad`` flag: no member, no line id, or a line id held by several rows.
+# Repeated line ids up to this many are broadcast to the lines (about 16 bytes each);
+# beyond it the lines are shuffled by id and joined NULL-safely instead.
+MAX_BROADCAST_REPEATED_IDS = 2_000_000
+
+
+def repeated_line_ids(lines: DataFrame) -> DataFrame:
+    """Line ids held by more than one row, with their row counts (``n_rows``).
 
-    Duplicate ids are counted with an aggregate joined back on the id, so a hot
-    id is combined on the map side rather than gathered in one task.
+    Only the id column is shuffled, and the counts combine on the map side.
     """
-    id_counts = lines.where(F.col("claim_trans_id").isNotNull()).groupBy("claim_trans_id").agg(
-        F.count(F.lit(1)).alias("__rows")
+    return (
+        lines.where(F.col("claim_trans_id").isNotNull())
+        .groupBy("claim_trans_id")
+        .agg(F.count(F.lit(1)).alias("n_rows"))
+        .where(F.col("n_rows") > 1)
     )
-    joined = join_back(lines, id_counts, "claim_trans_id", "left")
+
+
+def claim_line_checks(lines: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
+    """Lines with a ``bad`` flag: no member, no line id, or a line id held by several rows.
+
+    ``repeated`` is the saved set of repeated ids (``repeated_line_ids``). When
+    its counted size is within ``MAX_BROADCAST_REPEATED_IDS`` it is broadcast,
+    so the full lines are never shuffled; otherwise, or without a saved set,
+    the counts are joined back on the id so that a hot id can still be split.
+    """
+    if repeated is None:
+        repeated = repeated_line_ids(lines)
+        joined = join_back(lines, repeated, "claim_trans_id", "left")
+    elif repeated.count() <= MAX_BROADCAST_REPEATED_IDS:
+        joined = lines.join(F.broadcast(repeated), "claim_trans_id", "left").select(
+            *lines.columns, "n_rows"
+        )
+    else:
+        joined = join_back(lines, repeated, "claim_trans_id", "left")
     bad = (
         F.col("mbr_id").isNull()
         | F.col("claim_trans_id").isNull()
-        | (F.coalesce(F.col("__rows"), F.lit(1)) > 1)
+        | F.col("n_rows").isNotNull()
     )
     return joined.select(*lines.columns, bad.alias("bad"))
 
@@ -83,12 +108,16 @@ def validate_claim_lines(spark: SparkSession, path: str, out_root: str) -> Valid
     """Read claim line files with the declared schema and split them into good and quarantined rows.
 
     Both tables are written in one pass as the two partitions of one table
-    (``status=good`` and ``status=bad``), replacing an earlier run. The counts
-    come from the written table, so good + bad always equals the input; they
-    are saved as the one-row table ``claim_line_counts`` beside it and logged.
+    (``status=good`` and ``status=bad``), replacing an earlier run. Repeated
+    line ids are found first from the id column alone and saved as
+    ``claim_line_repeated_ids``; the lines meet that small set in a broadcast
+    join when its counted size allows, so they are read once and not shuffled.
+    The counts come from the written table, so good + bad always equals the
+    input; they are saved as the one-row table ``claim_line_counts`` and logged.
     """
     lines = spark.read.schema(CLAIM_LINE).parquet(path)
-    checked = claim_line_checks(lines).select(
+    repeated = replace_table(repeated_line_ids(lines), table_path(out_root, "claim_line_repeated_ids"))
+    checked = claim_line_checks(lines, repeated).select(
         *CLAIM_LINE.fieldNames(),
         F.when(F.col("bad"), F.lit("bad")).otherwise(F.lit("good")).alias("status"),
     )

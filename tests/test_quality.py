@@ -31,8 +31,25 @@ def test_validation_quarantines_missing_and_shared_ids_and_saves_counts(spark):
     assert [r["apr_drg"] for r in first.validated.where("claim_trans_id = 1").collect()] == ["0539"]
     assert first.quarantine.count() == 4
     assert (first.good_rows, first.bad_rows) == (2, 4)
+    repeated = spark.read.parquet(f"{out}/claim_line_repeated_ids").collect()
+    assert [tuple(r) for r in repeated] == [(3, 2)]
     counts = spark.read.parquet(f"{out}/claim_line_counts").collect()
     assert [tuple(r) for r in counts] == [(2, 4, 6)]
     again = validate_claim_lines(spark, source, out)
     assert sorted(tuple(r) for r in again.validated.collect()) == first_rows
     assert (again.good_rows, again.bad_rows) == (2, 4)
+
+
+def test_validation_without_broadcast_gives_the_same_split(spark, monkeypatch):
+    from claimlens.plans import quality
+
+    rows = [line(claim_trans_id=5), line(claim_trans_id=5), line(claim_trans_id=6), line(mbr_id=None)]
+    t = build(spark, {"claim_line": rows})
+    source = f"{t.folder}/claim_line.parquet"
+    wide = validate_claim_lines(spark, source, tempfile.mkdtemp(prefix="claimlens-validate-"))
+    wide_good = sorted(r["claim_trans_id"] for r in wide.validated.collect())
+    # A bound of zero repeated ids forces the shuffled join back.
+    monkeypatch.setattr(quality, "MAX_BROADCAST_REPEATED_IDS", 0)
+    narrow = validate_claim_lines(spark, source, tempfile.mkdtemp(prefix="claimlens-validate-"))
+    assert sorted(r["claim_trans_id"] for r in narrow.validated.collect()) == wide_good == [6]
+    assert (narrow.good_rows, narrow.bad_rows) == (wide.good_rows, wide.bad_rows) == (1, 3)
