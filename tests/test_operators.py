@@ -130,6 +130,13 @@ def test_period_filters_reach_the_scan(spark):
     assert "PushedFilters" in plan and "srv_dt" in plan.split("PushedFilters")[1].split("]")[0]
 
 
+def test_yearly_diagnosis_prefixes_reach_the_scan(spark):
+    df = jobs.oud_enrollment_by_year(spark, data_dir("sf0.001"))
+    scans = [line for line in _plan(df).splitlines() if "claim_dx.parquet" in line]
+    assert scans and all("StartsWith(dx_cd,F111)" in line for line in scans)
+    assert all("ReadSchema: struct<claim_trans_id:bigint,dx_cd:string,srv_dt:timestamp_ntz>" in line for line in scans)
+
+
 @pytest.mark.parametrize("seed", [6, 7])
 def test_keep_and_exclude_equal_brute_force_with_nulls_and_repeats(spark, seed):
     rng = random.Random(seed)
