@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal
 
 import pytest
@@ -135,11 +136,15 @@ def test_oud_years_are_separate_periods_with_a_midnight_end(spark):
     assert [tuple(r) for r in rows] == [(2020, "Non-Dual", "B", 1), (2021, "Dual", "A", 1)]
 
 
-def test_oud_year_report_equals_the_single_year_report(spark):
+def test_oud_year_report_equals_the_single_year_report_for_every_year(spark):
     t = ClaimTables(spark, data_dir("odd"))
-    by_year = opioid.enrollment_by_year(t, OpioidStudy()).where(F.col("year") == 2021).drop("year")
-    single = opioid.enrollment_report(opioid.state_cohort(t, OpioidStudy()))
-    assert sorted(tuple(r) for r in by_year.collect()) == sorted(tuple(r) for r in single.collect())
+    by_year = opioid.enrollment_by_year(t, OpioidStudy()).collect()
+    years = sorted({r["year"] for r in by_year})
+    assert 2021 in years
+    for year in years:
+        single = opioid.enrollment_report(opioid.state_cohort(t, OpioidStudy(period=Period.year(year))))
+        got = Counter(tuple(r)[1:] for r in by_year if r["year"] == year)
+        assert got == Counter(tuple(r) for r in single.collect()), year
 
 
 def test_condition_without_current_description_keeps_row(spark):
