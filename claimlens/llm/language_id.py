@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from claimlens.llm.common import table
 from claimlens.llm.words import text_bytes
@@ -142,11 +143,12 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
     """
     added = ("lang_pred", "score", "accepted")
     docs = docs.drop(*added)
+    place = docs.columns.index(text_col)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(docs.columns.index(text_col))
-            known = np.array([bool(t and _LETTER.search(t)) for t in map(pa.Scalar.as_py, texts)], bool)
+            texts = batch.column(place)
+            known = np.array([bool(t and _LETTER.search(t)) for t in texts.to_pylist()], bool)
             best, p = np.full(len(known), UNKNOWN, object), np.zeros(len(known))
             if model.languages and len(known):
                 likely = model.probabilities(texts)
@@ -157,7 +159,7 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
                 [*batch.columns, pa.array(best, pa.string()), pa.array(p), pa.array(accepted)], names=[*batch.schema.names, *added]
             )
 
-    schema = docs.schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
+    schema = StructType(list(docs.schema)).add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
     return docs.mapInArrow(label, schema)
 
 
