@@ -22,13 +22,25 @@ from claimlens.llm.words import hashed_words, mix
 #: Bytes of text in a block, and of text for each range of hashes.
 BLOCK_BYTES, RANGE_BYTES = 8 << 20, 8 << 20
 START, END = np.uint64(0x5DEECE66D1234567), np.uint64(0x2545F4914F6CDD1D)
+#: Bits by which hashes are shortened before they are sent.
+SPARED = np.uint64(8)
 #: What a text is used for: scored only, counted, or counted after the weights are learned on it.
 ONLY_SCORED, COUNTED, LEFT_OUT = 0, 1, 2
 BUCKETS = 40
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """Numbers as bytes, all lowest bytes first, so that Spark compresses the higher ones to almost nothing."""
+    return np.ascontiguousarray(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T).tobytes()
+
+
+def from_planes(data: bytes, kind: str) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+
+
 class Block:
-    """The words and pairs of a block's texts. Hashes of single words are odd, those of pairs even."""
+    """The words and pairs of a block's texts, as 56-bit hashes: odd for single words, even for pairs."""
 
     def __init__(self, texts: pa.Table):
         words, at = hashed_words(texts.column("text").combine_chunks() if texts.num_rows else pa.array([], pa.string()))
@@ -38,8 +50,8 @@ class Block:
         before = np.r_[START, words[:-1]][: len(words)]
         before[self.firsts] = START
         one = np.uint64(1)
-        pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + words) & ~one
-        self.asked, places = np.unique(np.r_[words | one, before[self.firsts] | one, pairs], return_inverse=True)
+        pairs = (mix(before * np.uint64(0x9E3779B97F4A7C15) + words) >> SPARED) & ~one
+        self.asked, places = np.unique(np.r_[words >> SPARED | one, before[self.firsts] >> SPARED | one, pairs], return_inverse=True)
         n = len(words)
         self.word, self.pair = places[:n], places[-n:]
         self.start = places[n : n + 1]
@@ -56,7 +68,7 @@ class Block:
 
 
 def _ranges(hashes: np.ndarray, ranges: int) -> np.ndarray:
-    return ((hashes >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+    return ((hashes >> (np.uint64(32) - SPARED)) * np.uint64(ranges)) >> np.uint64(32)
 
 
 def _ask(ranges: int):
@@ -69,9 +81,9 @@ def _ask(ranges: int):
             {
                 "block": pa.array([texts.column("block")[0].as_py()] * len(some), pa.int64()),
                 "range": pa.array([r for r, _, _ in some], pa.int64()),
-                "hashes": [block.asked[i:j].tobytes() for _, i, j in some],
-                "counted": [counted[i:j].tobytes() for _, i, j in some],
-                "left_out": [left[i:j].tobytes() for _, i, j in some],
+                "hashes": [planes(np.diff(block.asked[i:j], prepend=np.uint64(0))) for _, i, j in some],
+                "counted": [planes(counted[i:j]) for _, i, j in some],
+                "left_out": [planes(left[i:j]) for _, i, j in some],
             }
         )
 
@@ -80,14 +92,14 @@ def _ask(ranges: int):
 
 def _answer(asked: pa.Table) -> pa.Table:
     """Total counts for every block that asked; the first row has the range's sums over single words."""
-    lists = [np.frombuffer(h, np.uint64) for h in asked.column("hashes").to_pylist()]
+    lists = [np.cumsum(from_planes(h, "<u8"), dtype=np.uint64) for h in asked.column("hashes").to_pylist()]
     known, places = np.unique(np.concatenate(lists), return_inverse=True)
     totals = []
     for name in ("counted", "left_out"):
-        own = np.concatenate([np.frombuffer(c, "<u4") for c in asked.column(name).to_pylist()])
+        own = np.concatenate([from_planes(c, "<u4") for c in asked.column(name).to_pylist()])
         totals.append(np.bincount(places, own, len(known)).astype("<i8"))
     counted, every = totals[0], totals[0] + totals[1]
-    single = (known & np.uint64(1) == 1) & (known != START | np.uint64(1))
+    single = (known & np.uint64(1) == 1) & (known != (START >> SPARED | np.uint64(1)))
     sums = {"n_counted": counted[single].sum(), "v_counted": (counted[single] > 0).sum(), "n_all": every[single].sum(), "v_all": (every[single] > 0).sum()}
     cuts = np.cumsum([0, *map(len, lists)])
     parts = [places[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
@@ -95,8 +107,8 @@ def _answer(asked: pa.Table) -> pa.Table:
         {
             "block": asked.column("block"),
             "range": asked.column("range"),
-            "counted": [counted[p].tobytes() for p in parts],
-            "every": [every[p].tobytes() for p in parts],
+            "counted": [planes(counted[p]) for p in parts],
+            "every": [planes(every[p]) for p in parts],
         }
         | {k: pa.array([int(v)] + [0] * (len(parts) - 1), pa.int64()) for k, v in sums.items()}
     )
@@ -105,7 +117,7 @@ def _answer(asked: pa.Table) -> pa.Table:
 def _totals(answers: pa.Table, name: str) -> np.ndarray:
     order = np.argsort(answers.column("range").to_numpy())
     lists = answers.column(name).to_pylist()
-    return np.concatenate([np.frombuffer(lists[i], "<i8") for i in order])
+    return np.concatenate([from_planes(lists[i], "<i8") for i in order])
 
 
 def _estimates(block: Block, counts: np.ndarray, n: int, v: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

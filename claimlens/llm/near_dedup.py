@@ -24,6 +24,8 @@ from claimlens.operators.joins import join_back
 
 #: Sizes in one band differ by this factor at most. It must exceed the inverse of any similarity used.
 BAND = 1.5
+#: Texts left over by leaders that are compared with each other directly.
+FEW = 24
 #: Bits in a part of a sketch.
 PART = 1 << 12
 
@@ -74,11 +76,24 @@ def _sketch(size: int, percent: int):
     return sketch
 
 
+def _needed(size: int, leader: int, differences: int, percent: int) -> tuple[int, int]:
+    """How many of a text's first differences from a leader it must name to meet its partners.
+
+    Say x isn't linked to the leader but to y, and D are the differences from the leader in an order common to all. x and y then differ
+    from each other in |Dx| + |Dy| - 2 |Dx and Dy| shingles, fewer than x and the leader up to what y is larger by. So more than
+    about half of Dy is in Dx, and one of the common ones is among the first half of Dy. The same half does for x if y isn't linked to the leader
+    either. If it is, Dy may be small, and x must name more, which need to meet only first halves.
+    """
+    spare = max(0, size - leader) * (100 - percent)
+    half = max(0, differences * (100 + percent) - spare) // (2 * (100 + percent))
+    return differences - half, min(differences, size * (100 - percent) // percent + 1)
+
+
 def _compare(size: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, leader = None, None
         for batch in batches:
-            out = {"u": [], "weight": batch.column("weight"), "v": [], "linked": [], "keys": []}
+            out = {"u": [], "weight": batch.column("weight"), "v": [], "linked": [], "keys": [], "more": []}
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
                 words, at = hashed_words(part.column("text"))
@@ -90,13 +105,18 @@ def _compare(size: int, percent: int):
                     added = np.setdiff1d(own, leader, assume_unique=True)
                     common = len(own) - len(added)
                     lost = np.setdiff1d(leader, own, assume_unique=True)
-                    # Linked texts share one of these, the first differences in a common order.
-                    first = np.concatenate([added, lost])[: len(own) * (100 - percent) // percent + 1]
                     out["u"].append(u)
                     out["v"].append(v)
                     out["linked"].append(100 * common >= percent * (len(own) + len(lost)))
-                    out["keys"].append(mix(first + mix(np.full(1, v, np.uint64))).view(np.int64))
-            yield pa.RecordBatch.from_pydict(out)
+                    if part.column("settled")[r].as_py():
+                        out["keys"].append(None)
+                        out["more"].append(None)
+                        continue
+                    names = mix(np.r_[added, lost] + mix(np.full(1, v, np.uint64))).view(np.int64)
+                    sure, maybe = _needed(len(own), len(leader), len(names), percent)
+                    out["keys"].append(names[:sure])
+                    out["more"].append(names[sure:maybe] if not out["linked"][-1] else names[:0])
+            yield pa.RecordBatch.from_pydict(out | {k: pa.array(out[k], pa.list_(pa.int64())) for k in ("keys", "more")} | {"linked": pa.array(out["linked"], pa.bool_())})
 
     return compare
 
@@ -105,13 +125,21 @@ def _pairs(meeting: DataFrame) -> DataFrame:
     """Each text (u) with the leaders (v) of the keys it has: those of the highest weight, then node."""
     leaders = meeting.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("leader"))
     pairs = join_back(meeting, leaders, "key").select(F.col("node").alias("u"), "weight", F.col("leader.node").alias("v"))
-    return pairs.where("u != v").distinct()
+    return pairs.where("u != v").distinct().withColumn("settled", F.lit(False))
+
+
+def _rest(meeting: DataFrame) -> DataFrame:
+    """As _pairs for large groups of what leaders left over; groups of at most FEW are compared at once."""
+    few = meeting.where(F.col("times") <= FEW)
+    other = few.select("key", F.col("node").alias("v"))
+    direct = few.join(other, "key").where("node > v").select(F.col("node").alias("u"), "weight", "v").distinct()
+    return _pairs(meeting.where(F.col("times") > FEW)).unionByName(direct.withColumn("settled", F.lit(True)))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """Rows whose key has several nodes, one of them open."""
-    times = rows.groupBy("key").agg(F.count("*").alias("times"), F.max("open").alias("any")).where("times > 1 and any")
-    return join_back(rows, times.drop("any"), "key")
+    """Rows whose key has several nodes, one of them open and one of them sure."""
+    times = rows.groupBy("key").agg(F.count("*").alias("times"), F.max("open").alias("any"), F.max("sure").alias("some"))
+    return join_back(rows, times.where("times > 1 and any and some").select("key", "times"), "key")
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -128,7 +156,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = saved(made.withColumn("row", F.monotonically_increasing_id()), "sketches")  # row is fixed by saving
     # Equal sets are one node from here on.
     sets = saved(rows.where("n > 0").groupBy("a", "b").agg(F.min("row").alias("node"), F.min_by("key", "row").alias("key")), "sets")
-    parts = rows.join(sets.select("node"), F.col("row") == F.col("node"), "left_semi").select(F.explode("parts").alias("key"), F.col("row").alias("node"), F.lit(True).alias("open"))
+    parts = rows.join(sets.select("node"), F.col("row") == F.col("node"), "left_semi").select(F.explode("parts").alias("key"), F.col("row").alias("node"), F.lit(True).alias("open"), F.lit(True).alias("sure"))
     met = saved(_shared(parts).select("key", "node", "times"), "parts-met")
     # Who meets most others leads. The order is fixed, so followers' groups get ever lower leaders and come to an end.
     weights = met.groupBy("node").agg(F.sum("times").alias("weight"))
@@ -136,15 +164,18 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     wanted = sets.join(meeting.select("node").distinct(), "node", "left_semi")
     found = join_back(texts.select("key", "text"), wanted.select("key", "node"), "key")
     bodies = saved(found.groupBy("node").agg(F.first("text").alias("text")), "bodies")
-    links = None
+    links, pairs = None, _pairs(meeting)
     while not meeting.isEmpty():
-        pairs = join_back(_pairs(meeting), bodies.withColumnRenamed("node", "u"), "u")
+        pairs = join_back(pairs, bodies.withColumnRenamed("node", "u"), "u")
         pairs = join_back(pairs, bodies.select(F.col("node").alias("v"), F.col("text").alias("leader_text")), "v")
-        tried = saved(pairs.mapInArrow(_compare(size, percent), "u long, weight long, v long, linked boolean, keys array<bigint>"), "compared")
+        tried = saved(pairs.mapInArrow(_compare(size, percent), "u long, weight long, v long, linked boolean, keys array<bigint>, more array<bigint>"), "compared")
         new = tried.where("linked").select("u", "v")
         links = new if links is None else links.unionByName(new)
-        again = tried.select(F.explode("keys").alias("key"), F.col("u").alias("node"), "weight", (~F.col("linked")).alias("open"))
-        meeting = saved(_shared(again).select("key", "node", "weight"), "meetings")
+        node = (F.col("u").alias("node"), "weight", (~F.col("linked")).alias("open"))
+        again = tried.select(F.explode("keys").alias("key"), *node, F.lit(True).alias("sure"))
+        again = again.unionByName(tried.select(F.explode("more").alias("key"), *node, F.lit(False).alias("sure")))
+        meeting = saved(_shared(again).select("key", "node", "weight", "times"), "meetings")
+        pairs = _rest(meeting)
     member = sets.select("a", "b", F.col("node"))
     if links is not None:
         roots = components(links).select(F.col("u").alias("node"), F.col("v").alias("root"))
