@@ -1,58 +1,23 @@
-"""Disability study runs over the test tables, with stand-in inputs the tables lack.
-
-The study needs the programme's code set (diagnosis codes of type IDD-DX and
-waiver rate codes of type OPWDD-RATE), a rate description table and a provider
-name table; none ships with the test tables. ``idd_codes.csv`` holds made-up
-stand-in codes (F70 and F840; R001 and R002). The two lookups are derived from
-the test tables with Spark: every rate code billed on a claim line gets a
-description, every span provider a primary and a second name. The library
-functions then do all the work on these inputs.
-"""
+"""Runnable jobs of the disability study, from the warehouse's code set, rate and provider name tables."""
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.config import DisabilityStudy
+from claimlens.functions.dates import in_period
 from claimlens.jobs import output_root
+from claimlens.operators.joins import keep
 from claimlens.plans import disability
-from claimlens.sources.codes import read_code_set
 from claimlens.sources.tables import ClaimTables
 
-CODES_CSV = str(Path(__file__).resolve().parent / "idd_codes.csv")
 STUDY = DisabilityStudy()
 
 
 def _inputs(spark: SparkSession, folder: str) -> tuple[ClaimTables, DataFrame]:
-    return ClaimTables(spark, folder), read_code_set(spark, CODES_CSV)
-
-
-def stand_in_rate_ref(t: ClaimTables) -> DataFrame:
-    """A made-up description for every rate code billed on some claim line."""
-    return (
-        t.claim_line.where(F.col("rate_cd").isNotNull())
-        .select("rate_cd")
-        .distinct()
-        .select("rate_cd", F.concat(F.lit("Rate "), F.col("rate_cd")).alias("rate_desc"))
-    )
-
-
-def stand_in_provider_name(t: ClaimTables) -> DataFrame:
-    """Made-up names of type P and D for every provider on a programme span."""
-    providers = t.member_span.where(F.col("prov_id").isNotNull()).select("prov_id").distinct()
-    return providers.select(
-        "prov_id",
-        F.explode(F.array(F.lit("P"), F.lit("D"))).alias("prov_name_type_cd"),
-    ).select(
-        "prov_id",
-        "prov_name_type_cd",
-        F.concat(F.lit("Provider "), F.col("prov_id"), F.lit("/"), F.col("prov_name_type_cd")).alias(
-            "prov_name"
-        ),
-    )
+    t = ClaimTables(spark, folder)
+    return t, t.table("code_set")
 
 
 def _base(t: ClaimTables, codes: DataFrame) -> DataFrame:
@@ -102,7 +67,7 @@ def idd_spend_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 def idd_spend_by_rate(spark: SparkSession, folder: str) -> DataFrame:
     t, codes = _inputs(spark, folder)
-    return disability.spend_by_rate(t, _base(t, codes), codes, stand_in_rate_ref(t), STUDY)
+    return disability.spend_by_rate(t, _base(t, codes), codes, t.table("rate_ref"), STUDY)
 
 
 def idd_conditions(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +78,7 @@ def idd_conditions(spark: SparkSession, folder: str) -> DataFrame:
 def idd_care_enrollment(spark: SparkSession, folder: str) -> DataFrame:
     t, codes = _inputs(spark, folder)
     return disability.care_enrollment(
-        disability.care_spans(t, STUDY), _base(t, codes), stand_in_provider_name(t), STUDY
+        disability.care_spans(t, STUDY), _base(t, codes), t.table("provider_name"), STUDY
     )
 
 
@@ -123,20 +88,20 @@ def idd_lookalike_study(spark: SparkSession, folder: str) -> DataFrame:
     result = disability.run_study(
         t,
         codes,
-        stand_in_rate_ref(t),
-        stand_in_provider_name(t),
+        t.table("rate_ref"),
+        t.table("provider_name"),
         output_root(spark, "idd_lookalike_study"),
         STUDY,
     )
     return result.member_base
 
 
-def code_set_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Current 2021 claim lines billed at a waiver rate listed in the stand-in CSV code set."""
+def waiver_rate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Current claim lines of the study period billed at a waiver rate of the code set."""
     t, codes = _inputs(spark, folder)
-    lines = t.claim_line.where(F.col("latest_trans_ind") == "Y").select("claim_trans_id", "rate_cd")
-    rates = codes.where(F.col("code_type") == STUDY.rate_code_type).select("code")
-    return lines.join(rates, lines["rate_cd"] == rates["code"], "left_semi")
+    lines = t.claim_line.where((F.col("latest_trans_ind") == "Y") & in_period("srv_dt", STUDY.period))
+    rates = codes.where(F.col("code_type") == STUDY.rate_code_type).select(F.col("code").alias("rate_cd"))
+    return keep(lines.select("claim_trans_id", "rate_cd"), rates, "rate_cd")
 
 
 def idd_cost_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -257,10 +257,14 @@ def chronic_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cost_extract(spark: SparkSession, folder: str) -> DataFrame:
-    """The 2021 cost extract, written as a table (replacing an earlier one) and read back."""
+    """The 2021 cost extract, written as a table (replacing an earlier one) and read back.
+
+    The number of rows that landed is saved beside it as the one-row table ``cost_extract_count``.
+    """
     t = ClaimTables(spark, folder)
-    path = table_path(output_root(spark, "cost_extract"), "cost_extract")
-    extract, _ = disability.cost_extract(t, DISABILITY, path)
+    root = output_root(spark, "cost_extract")
+    extract, landed = disability.cost_extract(t, DISABILITY, table_path(root, "cost_extract"))
+    replace_table(spark.createDataFrame([(landed,)], "row_count long"), table_path(root, "cost_extract_count"))
     return extract
 
 

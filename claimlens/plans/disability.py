@@ -415,4 +415,6 @@ def run_study(
         "idd_care_enrollment": care_enrollment(care_spans(t, cfg), base, provider_name, cfg),
     }
     delivered = replace_tables(reports, table_path(out_root, "reports"))
+    # Files are read back in no fixed order.
+    delivered["idd_conditions"] = delivered["idd_conditions"].orderBy(F.col("edc_type").desc())
     return DisabilityResult(member_base=base, saved=saved, reports=delivered, extract_rows=extract_rows)

@@ -501,23 +501,33 @@ def run_study(t: ClaimTables, out_root: str, cfg: MaternityStudy = MaternityStud
     """
     lines = delivery_lines(t, cfg).persist()
     claims = attribution_claims(t, cfg).persist()
-    lanes = with_lanes(claims, cfg)
-    saved = replace_table(attribution(lanes), table_path(out_root, "mat_attribution"))
-    events = delivery_events(lines, cfg)
-    reports = {
-        "mat_csection_measure": csection_measure(events, t.provider_npi, cfg),
-        "mat_professional_summary": professional_summary(t, cfg),
-        "mat_provider_class_conflicts": class_conflicts(t.provider_class),
-        "mat_plan_volume": plan_volume(t, cfg),
-        "mat_claim_pairs": claim_pairs(lanes),
-        "mat_unresolved_pairs": unresolved_pairs(lanes, cfg),
-        "mat_unattributed_claims": unattributed_claims(claims, saved),
-        "mat_attribution_coverage": attribution_coverage(claims, saved, cfg),
-        "mat_lane_counts": lane_counts(saved, cfg),
-        "mat_provider_panel": provider_panel(saved, cfg),
-        "mat_reconciliation": reconciliation(lines, saved, cfg),
+    try:
+        lanes = with_lanes(claims, cfg)
+        saved = replace_table(attribution(lanes), table_path(out_root, "mat_attribution"))
+        events = delivery_events(lines, cfg)
+        reports = {
+            "mat_csection_measure": csection_measure(events, t.provider_npi, cfg),
+            "mat_professional_summary": professional_summary(t, cfg),
+            "mat_provider_class_conflicts": class_conflicts(t.provider_class),
+            "mat_plan_volume": plan_volume(t, cfg),
+            "mat_claim_pairs": claim_pairs(lanes),
+            "mat_unresolved_pairs": unresolved_pairs(lanes, cfg),
+            "mat_unattributed_claims": unattributed_claims(claims, saved),
+            "mat_attribution_coverage": attribution_coverage(claims, saved, cfg),
+            "mat_lane_counts": lane_counts(saved, cfg),
+            "mat_provider_panel": provider_panel(saved, cfg),
+            "mat_reconciliation": reconciliation(lines, saved, cfg),
+        }
+        delivered = replace_tables(reports, table_path(out_root, "reports"))
+    finally:
+        lines.unpersist()
+        claims.unpersist()
+    # Files are read back in no fixed order.
+    order = {
+        "mat_claim_pairs": [F.col("a_mbr_id")],
+        "mat_unresolved_pairs": [F.col("a_mbr_id")],
+        "mat_lane_counts": [F.col("lane")],
+        "mat_provider_panel": [F.col("n").desc()],
     }
-    delivered = replace_tables(reports, table_path(out_root, "reports"))
-    lines.unpersist()
-    claims.unpersist()
+    delivered |= {name: delivered[name].orderBy(*keys) for name, keys in order.items()}
     return MaternityResult(attribution=saved, reports=delivered)

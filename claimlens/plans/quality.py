@@ -61,11 +61,6 @@ class ValidationResult:
     bad_rows: int
 
 
-# Repeated line ids up to this many are broadcast to the lines (about 16 bytes each);
-# beyond it the lines are shuffled by id and joined NULL-safely instead.
-MAX_BROADCAST_REPEATED_IDS = 2_000_000
-
-
 def repeated_line_ids(lines: DataFrame) -> DataFrame:
     """Line ids held by more than one row, with their row counts (``n_rows``).
 
@@ -82,20 +77,13 @@ def repeated_line_ids(lines: DataFrame) -> DataFrame:
 def claim_line_checks(lines: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """Lines with a ``bad`` flag: no member, no line id, or a line id held by several rows.
 
-    ``repeated`` is the saved set of repeated ids (``repeated_line_ids``). When
-    its counted size is within ``MAX_BROADCAST_REPEATED_IDS`` it is broadcast,
-    so the full lines are never shuffled; otherwise, or without a saved set,
+    ``repeated`` is the saved set of repeated ids (``repeated_line_ids``). Spark
+    knows a saved set's real size and broadcasts it when it is small; otherwise
     the counts are joined back on the id so that a hot id can still be split.
     """
     if repeated is None:
         repeated = repeated_line_ids(lines)
-        joined = join_back(lines, repeated, "claim_trans_id", "left")
-    elif repeated.count() <= MAX_BROADCAST_REPEATED_IDS:
-        joined = lines.join(F.broadcast(repeated), "claim_trans_id", "left").select(
-            *lines.columns, "n_rows"
-        )
-    else:
-        joined = join_back(lines, repeated, "claim_trans_id", "left")
+    joined = join_back(lines, repeated, "claim_trans_id", "left")
     bad = (
         F.col("mbr_id").isNull()
         | F.col("claim_trans_id").isNull()
@@ -110,8 +98,7 @@ def validate_claim_lines(spark: SparkSession, path: str, out_root: str) -> Valid
     Both tables are written in one pass as the two partitions of one table
     (``status=good`` and ``status=bad``), replacing an earlier run. Repeated
     line ids are found first from the id column alone and saved as
-    ``claim_line_repeated_ids``; the lines meet that small set in a broadcast
-    join when its counted size allows, so they are read once and not shuffled.
+    ``claim_line_repeated_ids``, so Spark can plan the join from their real size.
     The counts come from the written table, so good + bad always equals the
     input; they are saved as the one-row table ``claim_line_counts`` and logged.
     """

@@ -47,25 +47,22 @@ def newest_versions(batch: DataFrame) -> DataFrame:
 
     Supersession is final, so when a batch carries a version both as current
     and as superseded, the superseded row wins. Remaining ties pick the
-    least row, which keeps replays deterministic. Rows without a key would
-    form one group; feeds are meant to pass claim line validation first, which
-    quarantines them.
+    least row, so the order in which versions arrive makes no difference. Rows
+    without a key identify no line and are left out.
     """
     rank = F.when(F.col("latest_trans_ind") == "Y", F.lit(1)).otherwise(F.lit(0))
     payload = [c for c in batch.columns if c != KEY]
     best = F.min(
         F.struct(rank.alias("__rank"), F.struct(*payload).alias("__row"))
     ).alias("__best")
-    return batch.groupBy(KEY).agg(best).select(
+    return batch.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(best).select(
         KEY, *[F.col(f"__best.__row.{c}").alias(c) for c in payload]
     ).select(*batch.columns)
 
 
 def merge_versions(table: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of ``table`` not in the batch, plus the batch's newest version of each key."""
-    newest = newest_versions(batch)
-    kept = table.join(newest.select(KEY), KEY, "left_anti")
-    return kept.unionByName(newest)
+    """One version of each key from ``table`` and the batch; a stored superseded version stays so."""
+    return newest_versions(table.unionByName(batch))
 
 
 class ClaimVersionTable:
@@ -76,6 +73,7 @@ class ClaimVersionTable:
         self.root = root.rstrip("/")
         self.path = table_path(self.root, "versions")
         self.staging = table_path(self.root, "_staging")
+        self.quarantine = table_path(self.root, "without_id")
         self._written_here: set[str] = set()
 
     # Files ----------------------------------------------------------------------------
@@ -109,6 +107,12 @@ class ClaimVersionTable:
         """The current claim lines: versions flagged 'Y', without the month column."""
         return self.versions().where(F.col("latest_trans_ind") == "Y").select(*CLAIM_LINE.fieldNames())
 
+    def without_id(self) -> DataFrame:
+        """Rows that arrived without a line id, of all batches; their count is the number set aside."""
+        if not self._exists(self.quarantine):
+            return self.spark.createDataFrame([], CLAIM_LINE)
+        return self.spark.read.schema(CLAIM_LINE).parquet(f"{self.quarantine}/*/*")
+
     def _placed(self, batch: DataFrame) -> DataFrame:
         """The batch's newest version per key, each under the month its key is stored in.
 
@@ -132,10 +136,18 @@ class ClaimVersionTable:
     def merge(self, batch: DataFrame, batch_id: int, stream: str = "default") -> None:
         """Upsert one batch of versions, rewriting only the service months it touches.
 
+        Rows without a line id are set aside, whole, in the batch's part of the quarantine table.
+
         ``stream`` names the feed (one per checkpoint) so that batch ids of two
         feeds never share a staging folder.
         """
-        staged = table_path(self.staging, f"stream={stream}", f"batch={batch_id}")
+        # The content is part of the name: a replay finds its own output, another batch of the same number doesn't.
+        columns = CLAIM_LINE.fieldNames()
+        rows, mark = batch.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*columns))).first()
+        staged = table_path(self.staging, f"stream={stream}", f"batch={batch_id}", f"content={rows}_{mark or 0}")
+        loose = batch.where(F.col(KEY).isNull()).select(*columns)
+        if not loose.isEmpty():
+            loose.write.mode("overwrite").parquet(table_path(self.quarantine, f"stream={stream}", f"batch={batch_id}"))
         if not self._exists(table_path(staged, "_SUCCESS")):
             placed = self._placed(batch).persist()
             # One date per service month touched (a few hundred at most) reaches the driver.

@@ -40,16 +40,15 @@ def test_validation_quarantines_missing_and_shared_ids_and_saves_counts(spark):
     assert (again.good_rows, again.bad_rows) == (2, 4)
 
 
-def test_validation_without_broadcast_gives_the_same_split(spark, monkeypatch):
-    from claimlens.plans import quality
-
+def test_validation_without_broadcast_gives_the_same_split(spark, request):
     rows = [line(claim_trans_id=5), line(claim_trans_id=5), line(claim_trans_id=6), line(mbr_id=None)]
     t = build(spark, {"claim_line": rows})
     source = f"{t.folder}/claim_line.parquet"
     wide = validate_claim_lines(spark, source, tempfile.mkdtemp(prefix="claimlens-validate-"))
     wide_good = sorted(r["claim_trans_id"] for r in wide.validated.collect())
-    # A bound of zero repeated ids forces the shuffled join back.
-    monkeypatch.setattr(quality, "MAX_BROADCAST_REPEATED_IDS", 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     narrow = validate_claim_lines(spark, source, tempfile.mkdtemp(prefix="claimlens-validate-"))
     assert sorted(r["claim_trans_id"] for r in narrow.validated.collect()) == wide_good == [6]
     assert (narrow.good_rows, narrow.bad_rows) == (wide.good_rows, wide.bad_rows) == (1, 3)
