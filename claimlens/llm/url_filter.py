@@ -111,5 +111,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of the standard rules on every page's URL."""
-    rules = spark.createDataFrame(list(RULES), "host string, path string, verdict string")
+    parts = ("host", "path", "verdict")
+    listed = F.array(*[F.struct(*[F.lit(v).alias(k) for k, v in zip(parts, rule, strict=True)]) for rule in RULES])
+    rules = spark.range(1).select(F.inline(listed))
     return judge_urls(table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
