@@ -5,7 +5,8 @@ many bits as they have shingles not in common. Sets as similar as asked therefor
 that have more parts than they may differ in bits. Texts meet in an equi-join on parts and are then compared in full.
 
 Where many texts meet, each is compared with one leader only. Of two texts that are linked while one isn't linked to the
-leader, both differ from the leader in a common shingle, so the rest meets again on those differences.
+leader, both differ from the leader in a common shingle, so the rest meets again on those differences. The rarest ones are
+used first: what only the leader has is a difference of all others and would bring them all together again.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.llm.common import saved, table, text_key
@@ -77,23 +78,25 @@ def _sketch(size: int, percent: int):
 
 
 def _needed(size: int, leader: int, differences: int, percent: int) -> tuple[int, int]:
-    """How many of a text's first differences from a leader it must name to meet its partners.
+    """How many of a text's first differences from a leader it must name to meet its partners, and how many if they name few.
 
     Say x isn't linked to the leader but to y, and D are the differences from the leader in an order common to all. x and y then differ
     from each other in |Dx| + |Dy| - 2 |Dx and Dy| shingles, fewer than x and the leader up to what y is larger by. So more than
     about half of Dy is in Dx, and one of the common ones is among the first half of Dy. The same half does for x if y isn't linked to the leader
-    either. If it is, Dy may be small, and x must name more, which need to meet only first halves.
+    either. If it is, Dy may be small, and x must name more, which need to meet only first halves. What comes before the first common one
+    is a difference of x and y, so x never has to name more than one above the differences that partners may have.
     """
     spare = max(0, size - leader) * (100 - percent)
     half = max(0, differences * (100 + percent) - spare) // (2 * (100 + percent))
-    return differences - half, min(differences, size * (100 - percent) // percent + 1)
+    most = min(differences, size * (100 - percent) // percent + 1)
+    return min(differences - half, most), most
 
 
 def _compare(size: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, leader = None, None
         for batch in batches:
-            out = {"u": [], "weight": batch.column("weight"), "v": [], "linked": [], "keys": [], "more": []}
+            out = {"u": [], "weight": batch.column("weight"), "v": [], "linked": [], "names": [], "sure": [], "most": []}
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
                 words, at = hashed_words(part.column("text"))
@@ -109,14 +112,16 @@ def _compare(size: int, percent: int):
                     out["v"].append(v)
                     out["linked"].append(100 * common >= percent * (len(own) + len(lost)))
                     if part.column("settled")[r].as_py():
-                        out["keys"].append(None)
-                        out["more"].append(None)
+                        for column in ("names", "sure", "most"):
+                            out[column].append(None)
                         continue
                     names = mix(np.r_[added, lost] + mix(np.full(1, v, np.uint64))).view(np.int64)
-                    sure, maybe = _needed(len(own), len(leader), len(names), percent)
-                    out["keys"].append(names[:sure])
-                    out["more"].append(names[sure:maybe] if not out["linked"][-1] else names[:0])
-            yield pa.RecordBatch.from_pydict(out | {k: pa.array(out[k], pa.list_(pa.int64())) for k in ("keys", "more")} | {"linked": pa.array(out["linked"], pa.bool_())})
+                    sure, most = _needed(len(own), len(leader), len(names), percent)
+                    out["names"].append(names)
+                    out["sure"].append(sure)
+                    out["most"].append(sure if out["linked"][-1] else most)
+            kinds = {"linked": pa.bool_(), "names": pa.list_(pa.int64()), "sure": pa.int64(), "most": pa.int64()}
+            yield pa.RecordBatch.from_pydict(out | {k: pa.array(out[k], kind) for k, kind in kinds.items()})
 
     return compare
 
@@ -131,11 +136,21 @@ def _pairs(meeting: DataFrame) -> DataFrame:
 def _rest(meeting: DataFrame) -> DataFrame:
     """As _pairs for large groups of what leaders left over; groups of at most FEW are compared at once."""
     few = meeting.where(F.col("times") <= FEW)
-    other = few.select("key", F.col("node").alias("v"))
-    direct = few.join(other, "key").where("node > v").select(F.col("node").alias("u"), "weight", "v").distinct()
+    other = few.select("key", F.col("node").alias("v"), F.col("open").alias("v_open"), F.col("sure").alias("v_sure"))
+    direct = few.join(other, "key").where("node > v and (open or v_open) and (sure or v_sure)").select(F.col("node").alias("u"), "weight", "v").distinct()
     return _pairs(meeting.where(F.col("times") > FEW)).unionByName(direct.withColumn("settled", F.lit(True)))
 
 
+def _rarest(tried: DataFrame) -> DataFrame:
+    """The differences that each text must name, rarest first; those of one text alone count but meet nobody."""
+    named = tried.select(F.explode("names").alias("key"), "u", "v", "weight", "linked", "sure", "most", F.size("names").alias("all"))
+    times = named.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
+    own = Window.partitionBy("u", "v")  # holds differences of one text from one leader
+    rank = F.col("all") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "key"))
+    ranked = join_back(named, times, "key").withColumn("rank", rank).where("rank <= most")
+    return ranked.select("key", F.col("u").alias("node"), "weight", (~F.col("linked")).alias("open"), (F.col("rank") <= F.col("sure")).alias("sure"))
+
+
 def _shared(rows: DataFrame) -> DataFrame:
     """Rows whose key has several nodes, one of them open and one of them sure."""
     times = rows.groupBy("key").agg(F.count("*").alias("times"), F.max("open").alias("any"), F.max("sure").alias("some"))
@@ -168,13 +183,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     while not meeting.isEmpty():
         pairs = join_back(pairs, bodies.withColumnRenamed("node", "u"), "u")
         pairs = join_back(pairs, bodies.select(F.col("node").alias("v"), F.col("text").alias("leader_text")), "v")
-        tried = saved(pairs.mapInArrow(_compare(size, percent), "u long, weight long, v long, linked boolean, keys array<bigint>, more array<bigint>"), "compared")
+        tried = saved(pairs.mapInArrow(_compare(size, percent), "u long, weight long, v long, linked boolean, names array<bigint>, sure long, most long"), "compared")
         new = tried.where("linked").select("u", "v")
         links = new if links is None else links.unionByName(new)
-        node = (F.col("u").alias("node"), "weight", (~F.col("linked")).alias("open"))
-        again = tried.select(F.explode("keys").alias("key"), *node, F.lit(True).alias("sure"))
-        again = again.unionByName(tried.select(F.explode("more").alias("key"), *node, F.lit(False).alias("sure")))
-        meeting = saved(_shared(again).select("key", "node", "weight", "times"), "meetings")
+        meeting = saved(_shared(_rarest(tried)).select("key", "node", "weight", "open", "sure", "times"), "meetings")
         pairs = _rest(meeting)
     member = sets.select("a", "b", F.col("node"))
     if links is not None:
