@@ -96,7 +96,7 @@ def _compare(size: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, leader = None, None
         for batch in batches:
-            out = {"u": [], "weight": batch.column("weight"), "v": [], "linked": [], "names": [], "sure": [], "most": []}
+            out = {"u": [], "weight": batch.column("weight"), "v": [], "many": batch.column("many"), "linked": [], "names": [], "sure": [], "most": []}
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
                 words, at = hashed_words(part.column("text"))
@@ -117,7 +117,7 @@ def _compare(size: int, percent: int):
                         continue
                     names = mix(np.r_[added, lost] + mix(np.full(1, v, np.uint64))).view(np.int64)
                     sure, most = _needed(len(own), len(leader), len(names), percent)
-                    out["names"].append(names)
+                    out["names"].append(names if part.column("many")[r].as_py() else names[:most])
                     out["sure"].append(sure)
                     out["most"].append(sure if out["linked"][-1] else most)
             kinds = {"linked": pa.bool_(), "names": pa.list_(pa.int64()), "sure": pa.int64(), "most": pa.int64()}
@@ -130,7 +130,10 @@ def _pairs(meeting: DataFrame) -> DataFrame:
     """Each text (u) with the leaders (v) of the keys it has: those of the highest weight, then node."""
     leaders = meeting.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("leader"))
     pairs = join_back(meeting, leaders, "key").select(F.col("node").alias("u"), "weight", F.col("leader.node").alias("v"))
-    return pairs.where("u != v").distinct().withColumn("settled", F.lit(False))
+    pairs = pairs.where("u != v").distinct()
+    followers = pairs.groupBy("v").agg(F.count("*").alias("followers"))
+    # A lone follower has nobody left to meet. Among few, any order of the differences will do.
+    return join_back(pairs, followers, "v").select("u", "weight", "v", (F.col("followers") == 1).alias("settled"), (F.col("followers") > FEW).alias("many"))
 
 
 def _rest(meeting: DataFrame) -> DataFrame:
@@ -138,17 +141,20 @@ def _rest(meeting: DataFrame) -> DataFrame:
     few = meeting.where(F.col("times") <= FEW)
     other = few.select("key", F.col("node").alias("v"), F.col("open").alias("v_open"), F.col("sure").alias("v_sure"))
     direct = few.join(other, "key").where("node > v and (open or v_open) and (sure or v_sure)").select(F.col("node").alias("u"), "weight", "v").distinct()
-    return _pairs(meeting.where(F.col("times") > FEW)).unionByName(direct.withColumn("settled", F.lit(True)))
+    return _pairs(meeting.where(F.col("times") > FEW)).unionByName(direct.withColumns({"settled": F.lit(True), "many": F.lit(False)}))
 
 
 def _rarest(tried: DataFrame) -> DataFrame:
-    """The differences that each text must name, rarest first; those of one text alone count but meet nobody."""
-    named = tried.select(F.explode("names").alias("key"), "u", "v", "weight", "linked", "sure", "most", F.size("names").alias("all"))
+    """The differences that each text must name. Where many follow a leader, the rarest come first; those of one text alone count but meet nobody."""
+    node = (F.col("u").alias("node"), "weight", (~F.col("linked")).alias("open"))
+    few = tried.where("not many").select(F.posexplode("names").alias("rank", "key"), *node, "sure", "most").where("rank < most")
+    named = tried.where("many").select(F.explode("names").alias("key"), *node, "v", "sure", "most", F.size("names").alias("all"))
     times = named.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
-    own = Window.partitionBy("u", "v")  # holds differences of one text from one leader
-    rank = F.col("all") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "key"))
-    ranked = join_back(named, times, "key").withColumn("rank", rank).where("rank <= most")
-    return ranked.select("key", F.col("u").alias("node"), "weight", (~F.col("linked")).alias("open"), (F.col("rank") <= F.col("sure")).alias("sure"))
+    own = Window.partitionBy("node", "v")  # holds differences of one text from one leader
+    rank = F.col("all") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "key")) - 1
+    ranked = join_back(named, times, "key").withColumn("rank", rank).where("rank < most")
+    columns = ("key", "node", "weight", "open", (F.col("rank") < F.col("sure")).alias("sure"))
+    return few.select(*columns).unionByName(ranked.select(*columns))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
@@ -183,7 +189,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     while not meeting.isEmpty():
         pairs = join_back(pairs, bodies.withColumnRenamed("node", "u"), "u")
         pairs = join_back(pairs, bodies.select(F.col("node").alias("v"), F.col("text").alias("leader_text")), "v")
-        tried = saved(pairs.mapInArrow(_compare(size, percent), "u long, weight long, v long, linked boolean, names array<bigint>, sure long, most long"), "compared")
+        tried = saved(pairs.mapInArrow(_compare(size, percent), "u long, weight long, v long, many boolean, linked boolean, names array<bigint>, sure long, most long"), "compared")
         new = tried.where("linked").select("u", "v")
         links = new if links is None else links.unionByName(new)
         meeting = saved(_shared(_rarest(tried)).select("key", "node", "weight", "open", "sure", "times"), "meetings")
