@@ -3,6 +3,7 @@
 A text is a set of word shingles. Hashing every shingle to one bit and taking the XOR gives a sketch in which two sets differ in at most as
 many bits as they have shingles not in common. Sets as similar as asked therefore agree in whole parts of sketches
 that have more parts than they may differ in bits. Texts meet in an equi-join on parts and are then compared in full.
+As they agree in several parts, each text can skip its most common ones, which a passage in many texts brings about.
 
 Where many texts meet, each is compared with one leader only. Of two texts that are linked while one isn't linked to the
 leader, both differ from the leader in a common shingle, so the rest meets again on those differences. The rarest ones are
@@ -31,9 +32,13 @@ FEW = 24
 PART = 1 << 12
 
 
-def sketch_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the sketch's parts, for the band of the set's size and for the next if partners may be there."""
-    n, out = len(shingles), []
+def sketch_parts(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
+    """Hashes of the sketch's parts, for the band of the set's size and for the next if partners may be there.
+
+    The lowest bit tells the two bands apart. The second result has, by that bit, how many parts can be skipped: one less than partners
+    have in common, if all skip by the same order.
+    """
+    n, out, spare = len(shingles), [], [0, 0]
     band = int(np.floor(np.log(n) / np.log(BAND) + 1e-9))
     for b in (band, band + 1):
         if b > band and 100 * n < percent * np.floor(BAND**b):
@@ -47,11 +52,13 @@ def sketch_parts(shingles: np.ndarray, percent: int) -> np.ndarray:
         sums = np.add.reduceat(mix(bits), filled) if len(filled) else np.zeros(0, np.uint64)
         names = of[filled]
         # Partners agree in at least parts - most of them. Empty parts can be left out if there are fewer.
+        spare[b % 2] = max(0, len(filled) - most - 1)
         if parts - len(filled) >= parts - most:
             empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), names)
             names, sums = np.append(names, empty), np.append(sums, np.zeros(len(empty), np.uint64))
-        out.append(mix(sums + names * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b)))
-    return np.concatenate(out)
+        keys = mix(sums + names * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b))
+        out.append(keys & ~np.uint64(1) | np.uint64(b % 2))
+    return np.concatenate(out), spare
 
 
 def _sketch(size: int, percent: int):
@@ -60,18 +67,20 @@ def _sketch(size: int, percent: int):
             for i in range(0, len(batch), 1000):
                 part = batch.slice(i, 1000)
                 words, at = hashed_words(part.column("text"))
-                n, a, b, keys = [], [], [], []
+                n, a, b, keys, spare = [], [], [], [], []
                 for j, k in zip(at[:-1], at[1:], strict=True):
                     s = np.unique(hashed_runs(words[j:k], size))
                     n.append(len(s))
                     a.append(int(np.add.reduce(mix(s)).view(np.int64)) if len(s) else 0)
                     b.append(int(np.bitwise_xor.reduce(mix(s + np.uint64(1))).view(np.int64)) if len(s) else 0)
-                    keys.append(sketch_parts(s, percent).view(np.int64) if len(s) else np.zeros(0, np.int64))
+                    parts, skipped = sketch_parts(s, percent) if len(s) else (s, [0, 0])
+                    keys.append(parts.view(np.int64))
+                    spare.append(skipped)
                 stops = np.cumsum([0, *map(len, keys)])
                 lists = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.concatenate(keys)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("key"), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), lists],
-                    names=["id", "key", "n", "a", "b", "parts"],
+                    [part.column("id"), part.column("key"), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), lists, pa.array(spare, pa.list_(pa.int64()))],
+                    names=["id", "key", "n", "a", "b", "parts", "spare"],
                 )
 
     return sketch
@@ -163,6 +172,13 @@ def _shared(rows: DataFrame) -> DataFrame:
     return join_back(rows, times.where("times > 1 and any and some").select("key", "times"), "key")
 
 
+def _uncrowded(met: DataFrame, spare: DataFrame) -> DataFrame:
+    """The parts that texts meet in, without the most common ones that each can skip."""
+    band = F.col("key").bitwiseAND(F.lit(1)).cast("int")
+    own = Window.partitionBy("node", band).orderBy(F.desc("times"), F.desc("key"))  # holds parts of one text
+    return met.withColumn("rank", F.row_number().over(own)).join(spare, "node").where(F.col("rank") > F.col("spare")[band])
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: id, n_shingles, component_id.
 
@@ -173,12 +189,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     texts = docs.select(F.col(id_col).alias("id"), text_key(F.coalesce(F.col(text_col), F.lit(""))).alias("key"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    made = texts.mapInArrow(_sketch(size, percent), f"id {kind}, key struct<a:bigint,b:bigint>, n long, a long, b long, parts array<bigint>")
+    made = texts.mapInArrow(_sketch(size, percent), f"id {kind}, key struct<a:bigint,b:bigint>, n long, a long, b long, parts array<bigint>, spare array<bigint>")
     rows = saved(made.withColumn("row", F.monotonically_increasing_id()), "sketches")  # row is fixed by saving
     # Equal sets are one node from here on.
     sets = saved(rows.where("n > 0").groupBy("a", "b").agg(F.min("row").alias("node"), F.min_by("key", "row").alias("key")), "sets")
     parts = rows.join(sets.select("node"), F.col("row") == F.col("node"), "left_semi").select(F.explode("parts").alias("key"), F.col("row").alias("node"), F.lit(True).alias("open"), F.lit(True).alias("sure"))
-    met = saved(_shared(parts).select("key", "node", "times"), "parts-met")
+    met = _uncrowded(_shared(parts), rows.select(F.col("row").alias("node"), "spare"))
+    met = saved(met.select("key", "node", "times"), "parts-met")
     # Who meets most others leads. The order is fixed, so followers' groups get ever lower leaders and come to an end.
     weights = met.groupBy("node").agg(F.sum("times").alias("weight"))
     meeting = saved(join_back(met.drop("times"), weights, "node"), "meetings")
