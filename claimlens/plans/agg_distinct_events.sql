@@ -1,3 +1,2 @@
--- Distinct deliveries per NPI among inpatient lines.
-SELECT bill_npi, COUNT(DISTINCT mbr_id || dsch_dt) AS discharges
-FROM claim_line WHERE claim_class_cd = '61' GROUP BY 1
+-- Distinct discharges per NPI.
+SELECT bill_npi, COUNT(DISTINCT mbr_id || dsch_dt) AS discharges FROM claim_line GROUP BY 1

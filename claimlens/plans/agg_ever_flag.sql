@@ -1,4 +1,4 @@
--- Per member in 2021: ever dual, always managed care.
+-- Per member: ever dual, always managed care.
 SELECT mbr_id, MAX(CASE WHEN dual_ind = 'Dual' THEN 1 ELSE 0 END) AS ever_dual,
        MIN(CASE WHEN LEFT(mc_ffs, 1) = 'M' THEN 1 ELSE 0 END) AS always_managed
-FROM enrollment WHERE calendar_date BETWEEN DATE '2021-01-01' AND DATE '2021-12-31' GROUP BY 1
+FROM enrollment GROUP BY 1

@@ -1,3 +1,2 @@
--- Counts and total paid over 2021 lines.
-SELECT COUNT(*) AS n, COUNT(DISTINCT mbr_id) AS members, SUM(net_pd_amt_without_pgp) AS net_paid
-FROM claim_line WHERE srv_dt BETWEEN TIMESTAMP '2021-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00'
+-- Counts and total paid over all lines.
+SELECT COUNT(*) AS n, COUNT(DISTINCT mbr_id) AS members, SUM(net_pd_amt_without_pgp) AS net_paid FROM claim_line

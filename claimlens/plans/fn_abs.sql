@@ -1,3 +1,2 @@
 -- Absolute calendar days from service to discharge.
-SELECT claim_trans_id, CAST(ABS(DATE_DIFF('day', CAST(srv_dt AS DATE), CAST(dsch_dt AS DATE))) AS INTEGER) AS days
-FROM claim_line WHERE dsch_dt IS NOT NULL
+SELECT claim_trans_id, CAST(ABS(DATE_DIFF('day', CAST(srv_dt AS DATE), CAST(dsch_dt AS DATE))) AS INTEGER) AS days FROM claim_line

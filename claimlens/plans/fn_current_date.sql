@@ -1,2 +1,2 @@
--- 2021 lines with the run date.
-SELECT claim_trans_id, CURRENT_DATE AS run_dt FROM claim_line WHERE srv_dt BETWEEN TIMESTAMP '2021-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00'
+-- Lines with the run date.
+SELECT claim_trans_id, CURRENT_DATE AS run_dt FROM claim_line

@@ -1,7 +1,7 @@
--- Members enrolled in 2021 vs members billed in 2021.
+-- Members ever enrolled vs members ever billed.
 SELECT COUNT(*) AS n,
        COUNT(*) FILTER (WHERE b.present IS NULL) AS left_only,
        COUNT(*) FILTER (WHERE a.present IS NULL) AS right_only,
        COUNT(*) FILTER (WHERE a.present = 1 AND b.present = 1) AS both
-FROM (SELECT DISTINCT mbr_id, 1 AS present FROM enrollment WHERE calendar_date BETWEEN DATE '2021-01-01' AND DATE '2021-12-31') a
-FULL OUTER JOIN (SELECT DISTINCT mbr_id, 1 AS present FROM claim_line WHERE srv_dt BETWEEN TIMESTAMP '2021-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00') b ON a.mbr_id = b.mbr_id
+FROM (SELECT DISTINCT mbr_id, 1 AS present FROM enrollment) a
+FULL OUTER JOIN (SELECT DISTINCT mbr_id, 1 AS present FROM claim_line) b ON a.mbr_id = b.mbr_id

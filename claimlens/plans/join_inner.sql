@@ -1,6 +1,6 @@
--- 2021 diagnoses with their current line and the member's 2021 enrollment rows.
+-- Diagnoses with their current line and the member's enrollment in the month of service.
 SELECT ct.mbr_id, dx.claim_trans_id, dx.dx_cd, e.calendar_date
 FROM claim_dx dx
 JOIN claim_line ct ON ct.claim_trans_id = dx.claim_trans_id
-JOIN enrollment e ON e.mbr_id = ct.mbr_id
-WHERE dx.srv_dt BETWEEN TIMESTAMP '2021-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00' AND ct.latest_trans_ind = 'Y' AND e.calendar_date BETWEEN DATE '2021-01-01' AND DATE '2021-12-31'
+JOIN enrollment e ON e.mbr_id = ct.mbr_id AND e.calendar_date = CAST(DATE_TRUNC('month', ct.srv_dt) AS DATE)
+WHERE ct.latest_trans_ind = 'Y'

@@ -207,12 +207,14 @@ def paid_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_inner(spark: SparkSession, folder: str) -> DataFrame:
-    """2021 diagnoses joined to their current claim line and to the member's 2021 enrollment rows."""
+    """Diagnoses joined to their current claim line and to the member's enrollment in the month of service."""
     t = _t(spark, folder)
-    dx = t.claim_dx.where(fd.in_period("srv_dt", YEAR)).select("claim_trans_id", "dx_cd")
-    lines = claims.current_lines(t.claim_line).select("claim_trans_id", "mbr_id")
-    enrolled = claims.enrollment_in_period(t.enrollment, YEAR).select("mbr_id", "calendar_date")
-    return dx.join(lines, "claim_trans_id", "inner").join(enrolled, "mbr_id", "inner")
+    dx = t.claim_dx.select("claim_trans_id", "dx_cd")
+    month = F.trunc("srv_dt", "month").alias("calendar_date")
+    lines = claims.current_lines(t.claim_line).select("claim_trans_id", "mbr_id", month)
+    enrolled = t.enrollment.select("mbr_id", "calendar_date")
+    found = dx.join(lines, "claim_trans_id", "inner").join(enrolled, ["mbr_id", "calendar_date"], "inner")
+    return found.select("mbr_id", "claim_trans_id", "dx_cd", "calendar_date")
 
 
 def join_composite_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -250,11 +252,9 @@ def join_left_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_membership(spark: SparkSession, folder: str) -> DataFrame:
-    """Current inpatient lines flagged 1 when their claim carries a measure-excluding diagnosis."""
+    """Current lines flagged 1 when their claim carries a measure-excluding diagnosis."""
     t = _t(spark, folder)
-    lines = claims.current_lines(t.claim_line).where(F.col("claim_class_cd") == "61").select(
-        "claim_trans_id", "tcn"
-    )
+    lines = claims.current_lines(t.claim_line).select("claim_trans_id", "tcn")
     return oj.flag_membership(lines, maternity.excluded_claims(t, MAT), "tcn", "excl_qm_denom")
 
 
@@ -303,11 +303,9 @@ def attach_group_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_full_outer(spark: SparkSession, folder: str) -> DataFrame:
-    """Members enrolled in 2021 vs members with a 2021 claim line: union, one side only, both."""
+    """Members ever enrolled vs members with a claim line: union, one side only, both."""
     t = _t(spark, folder)
-    enrolled = claims.enrollment_in_period(t.enrollment, YEAR).select("mbr_id")
-    billed = t.claim_line.where(fd.in_period("srv_dt", YEAR)).select("mbr_id")
-    return oj.reconcile(enrolled, billed, "mbr_id")
+    return oj.reconcile(t.enrollment.select("mbr_id"), t.claim_line.select("mbr_id"), "mbr_id")
 
 
 # Aggregations -------------------------------------------------------------------------
@@ -321,9 +319,8 @@ def agg_count_sum(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_global(spark: SparkSession, folder: str) -> DataFrame:
-    """One row over all 2021 lines: count, distinct members, total paid; one row even when empty."""
-    cl = _t(spark, folder).claim_line.where(fd.in_period("srv_dt", YEAR))
-    return cl.agg(
+    """One row over all lines: count, distinct members, total paid; one row even when empty."""
+    return _t(spark, folder).claim_line.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("mbr_id").alias("members"),
         F.sum("net_pd_amt_without_pgp").alias("net_paid"),
@@ -347,14 +344,14 @@ def agg_multi_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct (member, discharge) deliveries per billing NPI among inpatient lines."""
-    cl = _t(spark, folder).claim_line.where(F.col("claim_class_cd") == "61")
+    """Distinct (member, discharge) events per billing NPI; lines without a discharge count none."""
+    cl = _t(spark, folder).claim_line
     return cl.groupBy("bill_npi").agg(agg.count_events("mbr_id", "dsch_dt").alias("discharges"))
 
 
 def agg_distinct_if(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct deliveries per NPI, all and cesarean only."""
-    cl = _t(spark, folder).claim_line.where(F.col("claim_class_cd") == "61")
+    """Distinct discharges per NPI, all and cesarean only."""
+    cl = _t(spark, folder).claim_line
     cesarean = fc.in_codes("apr_drg", MAT.cesarean_drgs)
     return cl.groupBy("bill_npi").agg(
         agg.count_events("mbr_id", "dsch_dt").alias("discharges"),
@@ -386,9 +383,8 @@ def agg_min_max(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def agg_ever_flag(spark: SparkSession, folder: str) -> DataFrame:
-    """Per member in 2021: dual in any month, and managed care in every month."""
-    e = claims.enrollment_in_period(_t(spark, folder).enrollment, YEAR)
-    return e.groupBy("mbr_id").agg(
+    """Per member: dual in any month, and managed care in every month."""
+    return _t(spark, folder).enrollment.groupBy("mbr_id").agg(
         agg.ever(F.col("dual_ind") == "Dual").alias("ever_dual"),
         agg.always(F.col("mc_ffs").startswith("M")).alias("always_managed"),
     )
@@ -427,10 +423,8 @@ def window_latest_row(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_first_event(spark: SparkSession, folder: str) -> DataFrame:
-    """Inpatient lines flagged 1 at the member's earliest discharge (ties all 1)."""
-    cl = _t(spark, folder).claim_line.where(
-        (F.col("claim_class_cd") == "61") & F.col("dsch_dt").isNotNull()
-    ).select("claim_trans_id", "mbr_id", "dsch_dt")
+    """Lines flagged 1 at the member's earliest discharge (ties all 1), 0 without a discharge."""
+    cl = _t(spark, folder).claim_line.select("claim_trans_id", "mbr_id", "dsch_dt")
     return osn.flag_first(cl, "mbr_id", "dsch_dt", "first_ind")
 
 
@@ -496,8 +490,8 @@ def fn_cast_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fn_current_date(spark: SparkSession, folder: str) -> DataFrame:
-    """2021 lines stamped with the run date (the session's current date)."""
-    return _t(spark, folder).claim_line.where(fd.in_period("srv_dt", YEAR)).select(
+    """Lines stamped with the run date (the session's current date)."""
+    return _t(spark, folder).claim_line.select(
         "claim_trans_id", F.current_date().alias("run_dt")
     )
 
@@ -510,22 +504,22 @@ def fn_date_part(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fn_timestamp_add(spark: SparkSession, folder: str) -> DataFrame:
-    """Each discharge moved back five years, keeping the time of day."""
-    return _t(spark, folder).claim_line.where(F.col("dsch_dt").isNotNull()).select(
+    """Each discharge moved back five years, keeping the time of day; NULL in, NULL out."""
+    return _t(spark, folder).claim_line.select(
         "claim_trans_id", "dsch_dt", fd.years_before("dsch_dt", 5).alias("lookback_start")
     )
 
 
 def fn_datediff(spark: SparkSession, folder: str) -> DataFrame:
-    """Signed calendar days from service to discharge."""
-    return _t(spark, folder).claim_line.where(F.col("dsch_dt").isNotNull()).select(
+    """Signed calendar days from service to discharge; NULL without either."""
+    return _t(spark, folder).claim_line.select(
         "claim_trans_id", fd.day_gap("srv_dt", "dsch_dt").alias("days")
     )
 
 
 def fn_abs(spark: SparkSession, folder: str) -> DataFrame:
-    """Absolute calendar days between service and discharge."""
-    return _t(spark, folder).claim_line.where(F.col("dsch_dt").isNotNull()).select(
+    """Absolute calendar days between service and discharge; NULL without either."""
+    return _t(spark, folder).claim_line.select(
         "claim_trans_id", F.abs(fd.day_gap("srv_dt", "dsch_dt")).alias("days")
     )
 
