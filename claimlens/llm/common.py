@@ -13,6 +13,8 @@ from claimlens.session import shared_dir
 
 #: The six ASCII white space characters.
 SPACES = " \t\n\x0b\x0c\r"
+#: Spark removes a query's shuffle files at its end, rather than when the driver happens to collect garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def let_workers_import(spark: SparkSession) -> None:
@@ -35,10 +37,41 @@ def saved(df: DataFrame, name: str) -> DataFrame:
 
     Later steps start from the files, so a lost executor costs no recomputation, several
     uses share one computation, and Spark knows the table's real size when it plans joins.
+    The shuffle files behind the table are of no more use and are removed at once.
     """
-    path = new_folder(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return saved_at(df, new_folder(df.sparkSession, name))
+
+
+def saved_at(df: DataFrame, path: str) -> DataFrame:
+    """As ``saved``, to a new folder of the caller's choice."""
+    spark = df.sparkSession
+    before = spark.conf.get(CLEAN_UP)
+    spark.conf.set(CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEAN_UP, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Tables that a long job saves on its way and removes as soon as later tables replace them."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: dict[str, list[str]] = {}
+
+    def save(self, df: DataFrame, name: str) -> DataFrame:
+        """As ``saved``."""
+        folder = new_folder(self.spark, name)
+        self.folders.setdefault(name, []).append(folder)
+        return saved_at(df, folder)
+
+    def remove(self, *names: str) -> None:
+        """Remove the tables saved so far under these names. No frame that is still to be computed may read them."""
+        for folder in [f for name in names for f in self.folders.pop(name, [])]:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def lower_ascii(text: Column) -> Column:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import saved, table, text_key
+from claimlens.llm.common import Scratch, saved, table, text_key
 from claimlens.llm.components import components
 from claimlens.llm.words import hashed_runs, hashed_words, mix
 from claimlens.operators.joins import join_back
@@ -190,33 +190,42 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     texts = docs.select(F.col(id_col).alias("id"), text_key(F.coalesce(F.col(text_col), F.lit(""))).alias("key"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
     made = texts.mapInArrow(_sketch(size, percent), f"id {kind}, key struct<a:bigint,b:bigint>, n long, a long, b long, parts array<bigint>, spare array<bigint>")
-    rows = saved(made.withColumn("row", F.monotonically_increasing_id()), "sketches")  # row is fixed by saving
+    scratch = Scratch(docs.sparkSession)
+    rows = scratch.save(made.withColumn("row", F.monotonically_increasing_id()), "sketches")  # row is fixed by saving
     # Equal sets are one node from here on.
-    sets = saved(rows.where("n > 0").groupBy("a", "b").agg(F.min("row").alias("node"), F.min_by("key", "row").alias("key")), "sets")
-    parts = rows.join(sets.select("node"), F.col("row") == F.col("node"), "left_semi").select(F.explode("parts").alias("key"), F.col("row").alias("node"), F.lit(True).alias("open"), F.lit(True).alias("sure"))
-    met = _uncrowded(_shared(parts), rows.select(F.col("row").alias("node"), "spare"))
-    met = saved(met.select("key", "node", "times"), "parts-met")
+    sets = scratch.save(rows.where("n > 0").groupBy("a", "b").agg(F.min("row").alias("node"), F.min_by("key", "row").alias("key")), "sets")
+    parts = rows.join(sets.select("node"), F.col("row") == F.col("node"), "left_semi").select(F.explode("parts").alias("key"), F.col("row").alias("node"))
+    # Most parts are of one text only. Saving the others first means that the two large shuffles never fill the disks together.
+    times = scratch.save(parts.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "parts-repeated")
+    met = scratch.save(join_back(parts, times, "key"), "parts-shared")
+    met = _uncrowded(met, rows.select(F.col("row").alias("node"), "spare"))
+    met = scratch.save(met.select("key", "node", "times"), "parts-met")
+    rows = scratch.save(rows.select("id", "n", "a", "b"), "sizes")
+    scratch.remove("sketches", "parts-repeated", "parts-shared")
     # Who meets most others leads. The order is fixed, so followers' groups get ever lower leaders and come to an end.
     weights = met.groupBy("node").agg(F.sum("times").alias("weight"))
-    meeting = saved(join_back(met.drop("times"), weights, "node"), "meetings")
+    meeting = scratch.save(join_back(met.drop("times"), weights, "node"), "meetings")
+    scratch.remove("parts-met")
     wanted = sets.join(meeting.select("node").distinct(), "node", "left_semi")
     found = join_back(texts.select("key", "text"), wanted.select("key", "node"), "key")
-    bodies = saved(found.groupBy("node").agg(F.first("text").alias("text")), "bodies")
+    bodies = scratch.save(found.groupBy("node").agg(F.first("text").alias("text")), "bodies")
     links, pairs = None, _pairs(meeting)
     while not meeting.isEmpty():
         pairs = join_back(pairs, bodies.withColumnRenamed("node", "u"), "u")
         pairs = join_back(pairs, bodies.select(F.col("node").alias("v"), F.col("text").alias("leader_text")), "v")
-        tried = saved(pairs.mapInArrow(_compare(size, percent), "u long, weight long, v long, many boolean, linked boolean, names array<bigint>, sure long, most long"), "compared")
+        tried = scratch.save(pairs.mapInArrow(_compare(size, percent), "u long, weight long, v long, many boolean, linked boolean, names array<bigint>, sure long, most long"), "compared")
         new = tried.where("linked").select("u", "v")
         links = new if links is None else links.unionByName(new)
-        meeting = saved(_shared(_rarest(tried)).select("key", "node", "weight", "open", "sure", "times"), "meetings")
+        scratch.remove("meetings")
+        meeting = scratch.save(_shared(_rarest(tried)).select("key", "node", "weight", "open", "sure", "times"), "meetings")
         pairs = _rest(meeting)
     member = sets.select("a", "b", F.col("node"))
     if links is not None:
         roots = components(links).select(F.col("u").alias("node"), F.col("v").alias("root"))
         member = join_back(member, roots, "node", "left")
         member = member.select("a", "b", F.coalesce("root", "node").alias("node"))
-    placed = saved(join_back(rows.where("n > 0").select("id", "n", "a", "b"), member, ["a", "b"]).select("id", "n", "node"), "members")
+    placed = scratch.save(join_back(rows.where("n > 0").select("id", "n", "a", "b"), member, ["a", "b"]).select("id", "n", "node"), "members")
+    scratch.remove("sets", "bodies", "compared")
     smallest = placed.groupBy("node").agg(F.min("id").alias("component_id"))
     alone = rows.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
     return join_back(placed, smallest, "node").select("id", "n", "component_id").unionByName(alone).withColumnRenamed("n", "n_shingles")
