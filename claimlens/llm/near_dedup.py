@@ -13,6 +13,7 @@ used first: what only the leader has is a difference of all others and would bri
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,8 @@ BAND = 1.5
 FEW = 24
 #: Bits in a part of a sketch.
 PART = 1 << 12
+#: Pairs are compared in so many turns, as each carries a text through a shuffle.
+TURNS = 4
 
 
 def sketch_parts(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
@@ -135,6 +138,15 @@ def _compare(size: int, percent: int):
     return compare
 
 
+def _compared(pairs: DataFrame, bodies: DataFrame, turn: int, size: int, percent: int) -> DataFrame:
+    """The result of comparing each text with its leader, for the leaders whose turn it is."""
+    mine = F.pmod(F.xxhash64("v"), F.lit(TURNS)) == turn
+    leaders = bodies.select(F.col("node").alias("v"), F.col("text").alias("leader_text")).where(mine)
+    both = join_back(pairs.where(mine), bodies.withColumnRenamed("node", "u"), "u")
+    both = join_back(both, leaders, "v")
+    return both.mapInArrow(_compare(size, percent), "u long, weight long, v long, many boolean, linked boolean, names array<bigint>, sure long, most long")
+
+
 def _pairs(meeting: DataFrame) -> DataFrame:
     """Each text (u) with the leaders (v) of the keys it has: those of the highest weight, then node."""
     leaders = meeting.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("leader"))
@@ -211,9 +223,9 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     bodies = scratch.save(found.groupBy("node").agg(F.first("text").alias("text")), "bodies")
     links, pairs = None, _pairs(meeting)
     while not meeting.isEmpty():
-        pairs = join_back(pairs, bodies.withColumnRenamed("node", "u"), "u")
-        pairs = join_back(pairs, bodies.select(F.col("node").alias("v"), F.col("text").alias("leader_text")), "v")
-        tried = scratch.save(pairs.mapInArrow(_compare(size, percent), "u long, weight long, v long, many boolean, linked boolean, names array<bigint>, sure long, most long"), "compared")
+        pairs = scratch.save(pairs, "pairs")
+        tried = reduce(DataFrame.unionByName, [scratch.save(_compared(pairs, bodies, turn, size, percent), "compared") for turn in range(TURNS)])
+        scratch.remove("pairs")
         new = tried.where("linked").select("u", "v")
         links = new if links is None else links.unionByName(new)
         scratch.remove("meetings")
