@@ -6,6 +6,7 @@ import string
 import uuid
 from pathlib import Path
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,3 +83,16 @@ def lower_ascii(text: Column) -> Column:
 def text_key(text: Column) -> Column:
     """A 128-bit fingerprint of a text, as a struct of two longs."""
     return F.struct(F.xxhash64(F.lit(1), text).alias("a"), F.xxhash64(F.lit(2), text).alias("b"))
+
+
+def sample_by_label(rows: DataFrame, each: int) -> pd.DataFrame:
+    """Of ``rows`` (label, order, text) the ``each`` lowest orders of every label, or all if it has fewer.
+
+    ``order`` is a hash of the whole text, so copies are one row and the choice is a random one. Labels are as many as the driver can hold.
+    """
+    # A quarter more than wanted makes up for the estimated counts. Spark then needn't bring a label's rows together to rank them.
+    share = F.lit(1.25 * each) / F.approx_count_distinct("order")
+    shares = rows.groupBy("label").agg(share.alias("share"))
+    low = rows.join(F.broadcast(shares), "label").where(F.col("order") / F.lit(2.0**63) <= 2 * F.col("share") - 1)
+    found = low.select("label", "order", "text").dropDuplicates(["label", "order"]).toPandas()
+    return found.sort_values(["order", "label"]).groupby("label").head(each)

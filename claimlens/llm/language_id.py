@@ -17,12 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from claimlens.llm.common import table
+from claimlens.llm.common import sample_by_label, table
 from claimlens.llm.words import text_bytes
 
 BUCKETS, WIDTH, SIZES = 1 << 16, 16, (3, 4)
-#: Labelled texts to learn from, and how many characters of each. They bound what the driver holds.
-SAMPLE_ROWS, SAMPLE_CHARS = 4000, 1000
+#: Distinct texts of each language to learn from, and how many characters of each. They bound what the driver holds for a language.
+SAMPLE_ROWS, SAMPLE_CHARS = 1000, 1000
 UNKNOWN = "und"
 #: Share of correctly identified texts that calibration lets rejection lose.
 LOSS = 0.001
@@ -122,16 +122,16 @@ def fit(texts: list[str], languages: list[str], epochs: int = 3, seed: int = 5)
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit on at most ``rows`` labelled texts, chosen by a hash of the text."""
-    text = F.col(text_col)
-    few = (
-        docs.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
-        .select(F.xxhash64(text).alias("order"), F.substring(text, 1, SAMPLE_CHARS).alias("text"), F.col(lang_col).alias("lang"))
-        .orderBy("order", "lang")
-        .limit(rows)
-        .toPandas()
-    )
-    return fit(list(few["text"]), list(few["lang"]))
+    """Fit on at most ``rows`` distinct texts of each language, chosen by a hash of the text, so that rare languages are learned too.
+
+    Of a long text a stretch from anywhere in it is used, as many texts may open alike.
+    """
+    text, order = F.col(text_col), F.xxhash64(text_col)
+    known = docs.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
+    start = F.pmod(order, F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0)) + 1) + 1
+    piece = F.substring(text, start.cast("int"), F.lit(SAMPLE_CHARS))
+    few = sample_by_label(known.select(F.col(lang_col).alias("label"), order.alias("order"), piece.alias("text")), rows)
+    return fit(list(few["text"]), list(few["label"]))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:

@@ -15,6 +15,7 @@ import pytest
 
 from claimlens.llm import (
     chat_format,
+    common,
     decontaminate,
     exact_dedup,
     language_id,
@@ -171,6 +172,20 @@ def test_language_labels(spark, docs, empty):
     assert language_id.identify(empty, language_id.train(empty)).count() == 0
 
 
+def test_rare_languages_are_learned_among_many_texts_and_copies(spark):
+    rng = random.Random(6)
+    words = {"en": "the cat and dog sat there with this", "de": "der hund und die katze schlafen nicht", "fi": "koira ja kissa nukkuvat yhdessä täällä"}
+    make = lambda lang: " ".join(rng.choices(words[lang].split(), k=12))
+    rows = [(make("en"), "en") for _ in range(3000)] + [(make("de"), "de") for _ in range(300)] + [(make("fi"), "fi") for _ in range(30)]
+    rows += [(t, "en") for t in rng.sample([t for t, _ in rows[:3000]], 5) for _ in range(400)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    few = common.sample_by_label(docs.selectExpr("lang label", "xxhash64(text) `order`", "text"), 100)
+    assert few.groupby("label").text.nunique().to_dict() == few.label.value_counts().to_dict() == {"en": 100, "de": 100, "fi": 30}
+    asked = spark.createDataFrame([("kissa ja koira nukkuvat",), ("die katze und der hund",), ("the dog and the cat",)], "text string")
+    found = language_id.identify(asked, language_id.train(docs, rows=100)).collect()
+    assert [r.lang_pred for r in found] == ["fi", "de", "en"]
+
+
 def test_toxicity_learns_words_from_labelled_texts():
     rng = random.Random(2)
     plain = ["".join(rng.choices(["ba", "ke", "lo", "mi", "nu", "ter", "ing"], k=3)) for _ in range(300)]
