@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import table
+from claimlens.llm.common import sample_by_label, table
 from claimlens.llm.language_id import held_out
 from claimlens.llm.words import hash_spans, text_bytes, word_spans
 
-#: Labelled texts of each class to learn from, and how many characters of each. They bound what the driver holds.
-SAMPLE_ROWS, SAMPLE_CHARS = 2000, 4000
+#: Distinct texts of each class to learn from, which are read whole. It bounds what the driver holds.
+SAMPLE_ROWS = 2000
 LANDMARKS, ROUNDS = 300, 3
 #: Longest reach of a sequence, and the discount for each letter it skips.
 REACH, DISCOUNT = 6, 0.5
@@ -211,12 +211,12 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_ROWS) -> ToxicityModel:
-    """Fit on at most ``rows`` texts of each class, chosen by a hash of the text."""
-    known = docs.join(labels.where("toxic is not null").select(F.col(id_col), F.col("toxic")).distinct(), id_col)
-    known = known.select("toxic", F.xxhash64(text_col).alias("order"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"))
-    few = [known.where(F.col("toxic") == kind).orderBy("order").limit(rows).toPandas() for kind in (0, 1)]
-    texts = [t or "" for part in few for t in part["text"]]
-    return fit(texts, [kind for kind, part in enumerate(few) for _ in range(len(part))])
+    """Fit on at most ``rows`` distinct whole texts of each class, chosen by a hash of the text."""
+    known = docs.join(labels.where("toxic is not null").select(F.col(id_col), F.col("toxic").alias("label")).distinct(), id_col)
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    few = sample_by_label(known.where("label in (0, 1)").select("label", F.xxhash64(text).alias("order"), text.alias("text")), rows)
+    few = few.sort_values("label", kind="stable")  # a text labelled both ways counts as toxic
+    return fit(list(few["text"]), list(few["label"]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

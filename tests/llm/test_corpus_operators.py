@@ -196,6 +196,18 @@ def test_toxicity_learns_words_from_labelled_texts():
     assert p[0] > 0.5 and p[1] > 0.3 and max(p[2:]) < 0.3
 
 
+def test_toxicity_learns_from_whole_texts_and_each_text_once(spark):
+    rng = random.Random(8)
+    plain = ["".join(rng.choices(["ba", "ke", "lo", "mi", "nu", "ter", "ing"], k=3)) for _ in range(300)]
+    # Made-up insults for the test, behind 6,000 characters of plain words.
+    texts = [" ".join(rng.choices(plain, k=900) + ([rng.choice(["idiot", "moron"])] if i % 2 else [])) for i in range(80)]
+    rows = [(i, t, i % 2) for i, t in enumerate(texts)] + [(100 + i, "bakelo minuter", 1) for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), rows=60)
+    p = model.probabilities(model.text_scores(pa.array(["you idiot", "a moron", " ".join(plain)])))
+    assert min(p[:2]) > 0.5 and p[2] < 0.3
+
+
 def test_urls(spark):
     urls = ["http://a.example.org/es/1?x", "https://EXAMPLE.org/en/12", "http://x.org", "http://b.com/de/#a", "http://com/fr/", "nothing", None, "http://xorg/", "http://b.com/d?/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("rule", url_filter.F.lit(1))
