@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimlens.config import DisabilityStudy
-from claimlens.functions.dates import in_period
 from claimlens.jobs import output_root
 from claimlens.operators.joins import keep
 from claimlens.plans import disability
+from claimlens.plans.claims import current_lines
+from claimlens.sources.codes import codes_of, read_code_set
 from claimlens.sources.tables import ClaimTables
 
 STUDY = DisabilityStudy()
@@ -97,11 +99,12 @@ def idd_lookalike_study(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def waiver_rate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Current claim lines of the study period billed at a waiver rate of the code set."""
+    """Current claim lines of all years billed at a waiver rate of a code set that is kept as CSV."""
     t, codes = _inputs(spark, folder)
-    lines = t.claim_line.where((F.col("latest_trans_ind") == "Y") & in_period("srv_dt", STUDY.period))
-    rates = codes.where(F.col("code_type") == STUDY.rate_code_type).select(F.col("code").alias("rate_cd"))
-    return keep(lines.select("claim_trans_id", "rate_cd"), rates, "rate_cd")
+    path = output_root(spark, f"code_set-{uuid.uuid4().hex}")
+    codes.write.csv(path, header=True)
+    rates = codes_of(read_code_set(spark, path), STUDY.rate_code_type).withColumnRenamed("code", "rate_cd")
+    return keep(current_lines(t.claim_line).select("claim_trans_id", "rate_cd"), rates, "rate_cd")
 
 
 def idd_cost_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,8 +12,9 @@ import pytest
 
 from support import PLANS, assert_same_rows, data_dir, duck_rows
 
-from claimlens import jobs
+from claimlens import disability_jobs, jobs
 from claimlens.plans import vocabulary
+from claimlens.sources.codes import read_code_set
 
 # Jobs registered under a name other than their function's.
 RENAMED = {"replace_table": "saved_current_claim_lines", "extract_period": "cost_extract"}
@@ -51,3 +52,14 @@ def test_matches_reference_sql(spark, name, scale):
     columns, rows = duck_rows(folder, (PLANS / f"{name}.sql").read_text())
     df = _job(name)(spark, folder)
     assert_same_rows(df, columns, rows, ORDERED.get(name))
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_waiver_rate_lines_of_all_years_by_a_csv_code_set(spark, scale, monkeypatch):
+    folder, read = data_dir(scale), []
+    monkeypatch.setattr(disability_jobs, "read_code_set", lambda *args: read.append(args) or read_code_set(*args))
+    codes = os.path.join(folder, "code_set.parquet")
+    sql = """SELECT claim_trans_id, rate_cd FROM claim_line WHERE latest_trans_ind = 'Y'
+        AND rate_cd IN (SELECT TRIM(code) FROM code_set WHERE TRIM(code_type) = 'OPWDD-RATE')"""
+    columns, rows = duck_rows(folder, sql, {"code_set": f"SELECT * FROM read_parquet('{codes}')"})
+    assert assert_same_rows(disability_jobs.waiver_rate_lines(spark, folder), columns, rows) and read
