@@ -1,6 +1,5 @@
--- Diagnoses with their current line and the member's enrollment in the month of service.
-SELECT ct.mbr_id, dx.claim_trans_id, dx.dx_cd, e.calendar_date
+-- All diagnoses with their claim line and every name of its billing provider.
+SELECT ct.mbr_id, dx.claim_trans_id, dx.dx_cd, p.npi, p.prov_name
 FROM claim_dx dx
 JOIN claim_line ct ON ct.claim_trans_id = dx.claim_trans_id
-JOIN enrollment e ON e.mbr_id = ct.mbr_id AND e.calendar_date = CAST(DATE_TRUNC('month', ct.srv_dt) AS DATE)
-WHERE ct.latest_trans_ind = 'Y'
+JOIN provider_npi p ON p.npi = ct.bill_npi

@@ -207,14 +207,11 @@ def paid_by_source(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_inner(spark: SparkSession, folder: str) -> DataFrame:
-    """Diagnoses joined to their current claim line and to the member's enrollment in the month of service."""
+    """All diagnoses joined to their claim line and to every name of its billing provider."""
     t = _t(spark, folder)
-    dx = t.claim_dx.select("claim_trans_id", "dx_cd")
-    month = F.trunc("srv_dt", "month").alias("calendar_date")
-    lines = claims.current_lines(t.claim_line).select("claim_trans_id", "mbr_id", month)
-    enrolled = t.enrollment.select("mbr_id", "calendar_date")
-    found = dx.join(lines, "claim_trans_id", "inner").join(enrolled, ["mbr_id", "calendar_date"], "inner")
-    return found.select("mbr_id", "claim_trans_id", "dx_cd", "calendar_date")
+    lines = t.claim_line.select("claim_trans_id", "mbr_id", F.col("bill_npi").alias("npi"))
+    found = t.claim_dx.select("claim_trans_id", "dx_cd").join(lines, "claim_trans_id", "inner").join(t.provider_npi, "npi", "inner")
+    return found.select("mbr_id", "claim_trans_id", "dx_cd", "npi", "prov_name")
 
 
 def join_composite_key(spark: SparkSession, folder: str) -> DataFrame:
