@@ -300,7 +300,7 @@ def claim_input_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def saved_current_claim_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Current 2021 claim lines saved as a table under the shared folder and read back."""
+    """Current claim lines of all years saved as a table under the shared folder and read back."""
     return vocabulary.replace_table_query(spark, folder, output_root(spark, "replace_table"))
 
 

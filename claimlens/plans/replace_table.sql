@@ -1,2 +1,2 @@
--- Current 2021 claim lines, saved and read back.
-SELECT * FROM claim_line WHERE latest_trans_ind = 'Y' AND srv_dt BETWEEN TIMESTAMP '2021-01-01 00:00:00' AND TIMESTAMP '2021-12-31 00:00:00'
+-- Current claim lines of all years, saved and read back.
+SELECT * FROM claim_line WHERE latest_trans_ind = 'Y'

@@ -60,11 +60,9 @@ def code_set_inline(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replace_table_query(spark: SparkSession, folder: str, out_root: str) -> DataFrame:
-    """Current 2021 claim lines saved as a table (replacing an earlier one) and read back."""
+    """Current claim lines of all years saved as a table (replacing an earlier one) and read back."""
     t = _t(spark, folder)
-    return replace_table(
-        claims.current_claim_lines(t.claim_line, YEAR), table_path(out_root, "current_claim_lines")
-    )
+    return replace_table(claims.current_lines(t.claim_line), table_path(out_root, "current_claim_lines"))
 
 
 def stage_table(spark: SparkSession, folder: str) -> DataFrame:
