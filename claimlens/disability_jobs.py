@@ -6,7 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimlens.config import DisabilityStudy
+from claimlens.config import DisabilityStudy, Period
 from claimlens.jobs import output_root
 from claimlens.operators.joins import keep
 from claimlens.plans import disability
@@ -107,6 +107,19 @@ def waiver_rate_lines(spark: SparkSession, folder: str) -> DataFrame:
     return keep(current_lines(t.claim_line).select("claim_trans_id", "rate_cd"), rates, "rate_cd")
 
 
+def idd_cohort_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Members by their cohort in 2020 and in 2021."""
+    t, codes = _inputs(spark, folder)
+    return disability.cohort_transitions(t, codes, STUDY, (Period.year(2020), Period.year(2021)))
+
+
+def idd_study_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and cost of both cohorts in each of the years 2019 to 2021, whose member bases are saved."""
+    t, codes = _inputs(spark, folder)
+    periods = [Period.year(year) for year in (2019, 2020, 2021)]
+    return disability.run_backfill(t, codes, output_root(spark, "idd_study_backfill"), periods, STUDY)
+
+
 def idd_cost_comparison(spark: SparkSession, folder: str) -> DataFrame:
     t, codes = _inputs(spark, folder)
     return disability.cost_comparison(_base(t, codes))

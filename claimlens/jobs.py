@@ -9,15 +9,18 @@ sub-folder named after the job, replacing what an earlier run left there.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens.config import DisabilityStudy, MaternityStudy, OpioidStudy
 from claimlens.plans import (
     claims,
+    coverage,
     disability,
     maternity,
     opioid,
     parameters,
     quality,
+    reconciliation,
     vocabulary,
 )
 from claimlens.session import shared_dir
@@ -67,6 +70,23 @@ def member_period_summary(spark: SparkSession, folder: str) -> DataFrame:
     return claims.member_period_summary(t.enrollment, OPIOID.period)
 
 
+def enrollment_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member's spans of continuous coverage, from all enrollment months."""
+    return coverage.enrollment_spans(ClaimTables(spark, folder).enrollment)
+
+
+def claims_outside_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Payments of 2021 by how the service month relates to the member's enrollment.
+
+    The lines of members who weren't enrolled are saved as the table ``claims_outside_coverage`` for follow-up.
+    """
+    t = ClaimTables(spark, folder)
+    lines = coverage.coverage_status(t.claim_line, t.enrollment, OPIOID.period)
+    path = table_path(output_root(spark, "claims_outside_coverage"), "claims_outside_coverage")
+    replace_table(lines.where(F.col("status") != "COVERED"), path)
+    return coverage.coverage_report(lines)
+
+
 # Opioid use disorder study -----------------------------------------------------------
 
 
@@ -186,6 +206,12 @@ def mat_attribution(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(maternity.attribution(_lanes(spark, folder)), path)
 
 
+def mat_provider_csection(spark: SparkSession, folder: str) -> DataFrame:
+    """Cesarean rates of the delivery providers that the saved attribution names, 2019 to 2021."""
+    lines = maternity.delivery_lines(ClaimTables(spark, folder), MATERNITY)
+    return maternity.provider_csection(maternity.delivery_events(lines, MATERNITY), mat_attribution(spark, folder), MATERNITY)
+
+
 def mat_unattributed_claims(spark: SparkSession, folder: str) -> DataFrame:
     claims_df = maternity.attribution_claims(ClaimTables(spark, folder), MATERNITY)
     attributed = maternity.attribution(maternity.with_lanes(claims_df, MATERNITY))
@@ -268,6 +294,13 @@ def cost_extract(spark: SparkSession, folder: str) -> DataFrame:
     return extract
 
 
+def cost_extract_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2021 cost extract against the current claim lines, claim by claim."""
+    t = ClaimTables(spark, folder)
+    extract = disability.cost_extract_rows(t, DISABILITY)
+    return reconciliation.cost_extract_reconciliation(t.claim_line, extract, DISABILITY.period)
+
+
 def study_parameter_record(spark: SparkSession, folder: str) -> DataFrame:
     """Parameter records of the three studies with their in-period input sizes."""
     return parameters.study_runs(ClaimTables(spark, folder))

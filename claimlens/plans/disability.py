@@ -11,12 +11,15 @@ programme's code set; the study has no built-in list.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import datetime as dt
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimlens.config import DisabilityStudy
+from claimlens.config import DisabilityStudy, Period
 from claimlens.functions.dates import date_lit, in_period
 from claimlens.functions.expressions import add_nulls_as_zero
 from claimlens.operators.joins import (
@@ -36,6 +39,7 @@ from claimlens.plans.claims import (
     enrollment_in_period,
     young_members,
 )
+from claimlens.plans.parameters import parameter_record, save_runs, saved_periods
 from claimlens.schemas import COST_MEASURES, ENROLLMENT_ATTRIBUTES, MEMBER_COST
 from claimlens.sources.codes import codes_of
 from claimlens.sources.sinks import extract_period, replace_table, replace_tables, table_path
@@ -44,6 +48,7 @@ from claimlens.sources.tables import ClaimTables
 LOOKALIKE = "IDD LOOKALIKE"
 WAIVER = "OPWDD"
 OTHER = "OTHER"
+NOT_ENROLLED = "NOT ENROLLED"
 
 MEMBER_BASE_COLUMNS = (
     "mbr_id",
@@ -181,6 +186,36 @@ def member_base(
     return flagged.select(*MEMBER_BASE_COLUMNS)
 
 
+def cohort_transitions(
+    t: ClaimTables, codes: DataFrame, cfg: DisabilityStudy, periods: tuple[Period, Period]
+) -> DataFrame:
+    """How many members went from each group in the first period to each in the second, with their share of the former.
+
+    The groups are the study's cohorts, others enrolled, and those not enrolled. The cohorts of both periods are
+    stacked with their rank, so one aggregate finds each member's group in either period.
+    """
+    groups = (LOOKALIKE, WAIVER, OTHER, NOT_ENROLLED)
+    found = []
+    for place, period in enumerate(periods):
+        study = replace(cfg, period=period)
+        spans = waiver_spans(t, study)
+        ranked = (
+            lookalike_cohort(t, codes, study, spans=spans),
+            waiver_cohort(t, study, spans),
+            enrollment_in_period(t.enrollment, period),
+        )
+        for rank, members in enumerate(ranked):
+            ranks = [F.lit(rank if i == place else len(ranked)).alias(side) for i, side in enumerate(("from", "to"))]
+            found.append(members.select("mbr_id", *ranks))
+    members = reduce(DataFrame.unionByName, found).groupBy("mbr_id").agg(F.min("from").alias("from"), F.min("to").alias("to"))
+    names = F.array(*map(F.lit, groups))
+    counts = members.groupBy(F.get(names, F.col("from")).alias("from_group"), F.get(names, F.col("to")).alias("to_group")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    # At most one row per two groups is left here.
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("from_group")))
+
+
 # Reports ------------------------------------------------------------------------------
 
 
@@ -254,12 +289,12 @@ def cost_extract(t: ClaimTables, cfg: DisabilityStudy, path: str) -> tuple[DataF
 def spend_by_category(base: DataFrame, extract: DataFrame, claims: DataFrame) -> DataFrame:
     """Study members' distinct claims and paid amount by group, traits, category and source.
 
-    The waiver flag is attached to the extract by claim before the member join,
-    so the whole claim is labelled a waiver service when any of its lines is.
+    The cost records meet the study members first, so only those members' records are shuffled by
+    claim to find out whether it is a waiver service. It is one as a whole when any of its lines is.
     """
-    flagged = flag_membership(extract, claims, "tcn", "waiver_claim")
     members = study_members(base).select("mbr_id", "cohort_group", "dual_ind", "mc_ffs", "enrollment")
-    joined = members.join(flagged, "mbr_id", "inner")
+    records = extract.select("mbr_id", "tcn", "level_1_category", "claim_trans_src_cd", "ffs_pd", "mc_pd")
+    joined = flag_membership(records.join(members, "mbr_id", "inner"), claims, "tcn", "waiver_claim")
     category = F.when(F.col("waiver_claim") == 1, F.lit("OPWDD WAIVER SERVICE")).otherwise(
         F.col("level_1_category")
     )
@@ -363,21 +398,27 @@ def run_study(
     provider_name: DataFrame,
     out_root: str,
     cfg: DisabilityStudy = DisabilityStudy(),
-    run_date=None,
+    run_date: dt.date | None = None,
+    run: DataFrame | None = None,
 ) -> DisabilityResult:
     """Save evidence, cohorts, member base and waiver claims; deliver the six reports.
 
+    The run is first saved as a parameter record (``idd_run``) and every step takes its period from the saved
+    row. Pass an earlier or edited record as ``run`` to have its period instead of that of ``cfg``.
+
     Every saved table replaces the previous run's, and each step reads the
     saved tables of the steps before it, so a rerun after a stop rewrites the
     same contents and no step recomputes another's lineage.
     """
-    from claimlens.plans.parameters import parameter_record
-
+    if run is None:
+        run = parameter_record(t.spark, "idd_lookalike_study", cfg.period, run_date)
+    run = replace_table(run, table_path(out_root, "idd_run"))
+    (period,) = saved_periods(run)
+    cfg = replace(cfg, period=period)
     # Steps whose inputs are all source tables run side by side, then each
     # dependent step starts from the tables saved before it.
     first = replace_tables(
         {
-            "idd_run": parameter_record(t.spark, "idd_lookalike_study", cfg.period, run_date),
             "idd_codes": codes,
             "idd_waiver_spans": waiver_spans(t, cfg),
             "cost_extract": cost_extract_rows(t, cfg),
@@ -405,7 +446,7 @@ def run_study(
     base = replace_table(
         member_base(t, cfg, lookalikes, waiver_members), table_path(out_root, "idd_member_base")
     )
-    saved = {**first, **second, "idd_lookalike_cohort": lookalikes, "idd_member_base": base}
+    saved = {"idd_run": run, **first, **second, "idd_lookalike_cohort": lookalikes, "idd_member_base": base}
     reports = {
         "idd_cohort_crosstab": cohort_crosstab(base),
         "idd_enrollment": enrollment_report(base),
@@ -418,3 +459,42 @@ def run_study(
     # Files are read back in no fixed order.
     delivered["idd_conditions"] = delivered["idd_conditions"].orderBy(F.col("edc_type").desc())
     return DisabilityResult(member_base=base, saved=saved, reports=delivered, extract_rows=extract_rows)
+
+
+def run_backfill(
+    t: ClaimTables,
+    codes: DataFrame,
+    out_root: str,
+    periods: Sequence[Period],
+    cfg: DisabilityStudy = DisabilityStudy(),
+    run_date: dt.date | None = None,
+) -> DataFrame:
+    """Build the member base of several periods and report how both cohorts' size and cost develop.
+
+    One parameter record per run is saved first. Each run then takes its period from its saved row and saves its
+    member base in a folder named after it, so a rerun, also of other periods, replaces only its own.
+    """
+    saved = saved_periods(save_runs(t.spark, table_path(out_root, "idd_runs"), "idd_study_backfill", periods, run_date))
+    bases = {}
+    for period in saved:
+        study = replace(cfg, period=period)
+        spans = waiver_spans(t, study)
+        lookalikes = lookalike_cohort(t, codes, study, spans=spans)
+        bases[f"{period.start}_{period.end}"] = member_base(t, study, lookalikes, waiver_cohort(t, study, spans))
+    tables = replace_tables(bases, table_path(out_root, "idd_member_base"))
+    reports = [
+        run_costs(base).select(date_lit(period.start).alias("start_dt"), date_lit(period.end).alias("end_dt"), "*")
+        for period, base in zip(saved, tables.values(), strict=True)
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def run_costs(base: DataFrame) -> DataFrame:
+    """Members, member months and cost of each cohort in one run's member base."""
+    months, total = F.sum("member_months"), F.sum("act_tot_amt")
+    return study_members(base).groupBy("cohort_group").agg(
+        F.count_distinct("mbr_id").alias("members"),
+        months.alias("member_months"),
+        total.cast("decimal(30,2)").alias("tot_amt"),
+        (total.cast("double") / months).alias("cost_per_month"),
+    )

@@ -20,9 +20,8 @@ from claimlens.config import MaternityStudy
 from claimlens.functions.codes import in_codes, not_in_codes
 from claimlens.functions.dates import date_lit, in_period, in_range, in_year
 from claimlens.functions.expressions import differs, flag, header_amount, nvl, paid_by_source
-from claimlens.operators.aggregates import conflicts, count_events, ever, sum_if
+from claimlens.operators.aggregates import conflicts, ever, sum_if
 from claimlens.operators.joins import (
-    exclude_null_safe,
     flag_membership,
     join_back,
     keep,
@@ -30,6 +29,7 @@ from claimlens.operators.joins import (
     not_in_flag,
     reconcile,
 )
+from claimlens.operators.nearest import attach_nearest
 from claimlens.operators.pairs import event_pairs
 from claimlens.operators.snapshots import flag_first
 from claimlens.plans.claims import current_lines, matching_diagnoses
@@ -128,41 +128,45 @@ def _provider_events(lines: DataFrame, cfg: MaternityStudy) -> DataFrame:
     )
 
 
-def _ambiguous(provider_events: DataFrame) -> DataFrame:
-    # One provider event per distinct NPI, so counting non-NULL NPIs over the
-    # events is the delivery's distinct NPI count.
-    return (
-        provider_events.groupBy("mbr_id", "dsch_dt")
-        .agg(F.count("bill_npi").alias("n_npi"))
-        .where(F.col("n_npi") != 1)
-        .select("mbr_id", "dsch_dt")
+def _deliveries(lines: DataFrame, cfg: MaternityStudy) -> DataFrame:
+    """One row per delivery (mbr_id, dsch_dt) that keeps its provider events together.
+
+    ``n_npi`` counts the billing NPIs. ``named`` is the event of the only one if there is one, and ``unnamed``
+    that of the lines without an NPI; each of them is NULL if there is none.
+    """
+    events = _provider_events(lines, cfg)
+    event = F.struct(*[c for c in events.columns if c not in ("mbr_id", "dsch_dt")])
+    named = F.col("bill_npi").isNotNull()
+    return events.groupBy("mbr_id", "dsch_dt").agg(
+        F.count("bill_npi").alias("n_npi"),
+        F.max(F.when(named, event)).alias("named"),
+        F.max(F.when(~named, event)).alias("unnamed"),
     )
 
 
 def ambiguous_deliveries(lines: DataFrame, cfg: MaternityStudy = MaternityStudy()) -> DataFrame:
     """Deliveries (mbr_id, dsch_dt) whose lines name no billing NPI or more than one."""
-    return _ambiguous(_provider_events(lines, cfg))
+    return _deliveries(lines, cfg).where(F.col("n_npi") != 1).select("mbr_id", "dsch_dt")
 
 
 def delivery_events(lines: DataFrame, cfg: MaternityStudy = MaternityStudy()) -> DataFrame:
     """One row per unambiguous delivery and billing provider, with flags and summed amounts.
 
-    Lines are first rolled up per provider event, the deliveries to drop are
-    found from those events, and the drop is a NULL-safe anti join, so the
-    line-level rows are shuffled once.
+    Lines are rolled up to provider events and those to deliveries, which carry their events along.
+    Ambiguous deliveries drop out by their count of NPIs, without a second pass over the lines.
     """
-    events = _provider_events(lines, cfg)
-    kept = exclude_null_safe(events, _ambiguous(events), ["mbr_id", "dsch_dt"])
-    return kept.select(
-        "bill_npi",
+    clear = _deliveries(lines, cfg).where(F.col("n_npi") == 1)
+    events = clear.select("mbr_id", "dsch_dt", F.explode(F.array_compact(F.array("named", "unnamed"))).alias("event"))
+    return events.select(
+        "event.bill_npi",
         "mbr_id",
         "dsch_dt",
-        "first_birth_ind",
-        "encounter",
-        "excl_qm_denom",
-        "cesarean",
-        "net_pd_amt_without_pgp",
-        "mc_tot_rpt_plan_pd_amt",
+        "event.first_birth_ind",
+        "event.encounter",
+        "event.excl_qm_denom",
+        "event.cesarean",
+        "event.net_pd_amt_without_pgp",
+        "event.mc_tot_rpt_plan_pd_amt",
     )
 
 
@@ -171,30 +175,38 @@ def csection_measure(
 ) -> DataFrame:
     """Discharges, cesareans and the first-birth denominator and numerator per provider and year.
 
-    Each event joins every name row of its NPI, so a repeated name row doubles
-    the money but not the distinct delivery counts.
+    An event is one delivery of its provider, so deliveries are counted as rows (those without a member id only
+    count in the money). Names join the finished counts. Each of a provider's names gets its
+    counts, and a name that is listed twice doubles the money but not the counts.
     """
-    in_window = events.where(in_period("dsch_dt", cfg.period))
-    named = in_window.join(provider_npi, in_window["bill_npi"] == provider_npi["npi"], "left")
     cesarean = F.col("cesarean") == 1
     denominator = (F.col("excl_qm_denom") == 0) & (F.col("first_birth_ind") == 1)
     numerator = denominator & cesarean
-    amount = F.col("mc_tot_rpt_plan_pd_amt")
-    return named.groupBy(
-        F.col("encounter"),
-        F.year("dsch_dt").alias("year"),
-        nvl(in_window["bill_npi"], "NA").alias("bill_npi"),
-        nvl("prov_name", "NA").alias("prov_name"),
-    ).agg(
-        count_events("mbr_id", "dsch_dt").alias("discharges"),
-        count_events("mbr_id", "dsch_dt", when=cesarean).alias("csection_discharges"),
-        count_events("mbr_id", "dsch_dt", when=denominator).alias("prev_csect_den"),
-        count_events("mbr_id", "dsch_dt", when=numerator).alias("prev_csect_num"),
+    amount, known = F.col("mc_tot_rpt_plan_pd_amt"), F.col("mbr_id").isNotNull()
+    counts = events.where(in_period("dsch_dt", cfg.period)).groupBy("encounter", F.year("dsch_dt").alias("year"), "bill_npi").agg(
+        F.count_if(known).alias("discharges"),
+        F.count_if(known & cesarean).alias("csection_discharges"),
+        F.count_if(known & denominator).alias("prev_csect_den"),
+        F.count_if(known & numerator).alias("prev_csect_num"),
         F.sum(amount).alias("mc_tot_rpt_plan_pd_amt"),
         sum_if(cesarean, amount).alias("csect_mc_tot_rpt_plan_pd_amt"),
         sum_if(denominator, amount).alias("prev_csect_den_mc_tot_rpt_plan_pd_amt"),
         sum_if(numerator, amount).alias("prev_csect_num_mc_tot_rpt_plan_pd_amt"),
     )
+    names = provider_npi.groupBy(F.col("npi").alias("bill_npi"), "prov_name").agg(F.count(F.lit(1)).alias("listed"))
+    named = lookup(counts, names, "bill_npi")
+    money = [c for c in counts.columns if c.endswith("_amt")]
+    return named.select(
+        "encounter",
+        "year",
+        nvl("bill_npi", "NA").alias("bill_npi"),
+        nvl("prov_name", "NA").alias("prov_name"),
+        "discharges",
+        "csection_discharges",
+        "prev_csect_den",
+        "prev_csect_num",
+        *[(F.col(c) * nvl("listed", 1)).cast("decimal(38,2)").alias(c) for c in money],
+    )
 
 
 def csection_rates(measure: DataFrame) -> DataFrame:
@@ -483,6 +495,34 @@ def reconciliation(
     return reconcile(left, right, "mbr_id")
 
 
+def provider_csection(events: DataFrame, attributed: DataFrame, cfg: MaternityStudy = MaternityStudy()) -> DataFrame:
+    """Cesarean and preventable cesarean rates of the providers that deliveries are attributed to.
+
+    The hospital measure knows who billed the stay, the attribution who cared for the member. Each inpatient
+    delivery takes the member's attribution row nearest in time; one that has none near enough counts under a NULL provider.
+    """
+    held = events.where((F.col("encounter") == 1) & F.col("mbr_id").isNotNull() & in_period("dsch_dt", cfg.period))
+    deliveries = held.groupBy("mbr_id", "dsch_dt").agg(
+        F.min("first_birth_ind").alias("first_birth_ind"),
+        F.max("excl_qm_denom").alias("excl_qm_denom"),
+        F.max("cesarean").alias("cesarean"),
+    )
+    linked = attach_nearest(deliveries, attributed, "mbr_id", "dsch_dt", "srv_dt", ["bill_npi"], cfg.separate_event_days)
+    cesarean = F.col("cesarean") == 1
+    first = (F.col("first_birth_ind") == 1) & (F.col("excl_qm_denom") == 0)
+    counts = linked.groupBy(F.year("dsch_dt").alias("year"), "bill_npi").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_if(cesarean).alias("cesareans"),
+        F.count_if(first).alias("prev_csect_den"),
+        F.count_if(first & cesarean).alias("prev_csect_num"),
+    )
+    return counts.select(
+        "*",
+        (F.col("cesareans") / F.col("deliveries")).alias("csection_rate"),
+        (F.col("prev_csect_num") / F.nullif("prev_csect_den", F.lit(0))).alias("prev_csect_rate"),
+    )
+
+
 # The whole study ----------------------------------------------------------------------
 
 
@@ -517,6 +557,7 @@ def run_study(t: ClaimTables, out_root: str, cfg: MaternityStudy = MaternityStud
             "mat_lane_counts": lane_counts(saved, cfg),
             "mat_provider_panel": provider_panel(saved, cfg),
             "mat_reconciliation": reconciliation(lines, saved, cfg),
+            "mat_provider_csection": provider_csection(events, saved, cfg),
         }
         delivered = replace_tables(reports, table_path(out_root, "reports"))
     finally:

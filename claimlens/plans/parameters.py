@@ -8,12 +8,15 @@ claim lines and enrollment rows at run time.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens.config import DisabilityStudy, MaternityStudy, OpioidStudy, Period
 from claimlens.functions.dates import date_lit, in_period, in_period_dates, ts_lit
+from claimlens.sources.sinks import replace_table
 from claimlens.sources.tables import ClaimTables
 
 
@@ -34,12 +37,21 @@ def parameter_record(
     )
 
 
-def period_bounds(record: DataFrame) -> tuple[object, object]:
-    """Scalar columns holding a saved record's start and end, for use in later filters."""
-    return (
-        record.select(F.min("start_dt")).scalar(),
-        record.select(F.max("end_dt")).scalar(),
-    )
+def save_runs(
+    spark: SparkSession, path: str, study: str, periods: Sequence[Period], run_date: dt.date | None = None
+) -> DataFrame:
+    """Save one parameter record per run of a study, replacing the table's earlier rows."""
+    records = [parameter_record(spark, study, period, run_date) for period in periods]
+    return replace_table(reduce(DataFrame.unionByName, records), path)
+
+
+def saved_periods(runs: DataFrame) -> list[Period]:
+    """The periods of saved run records, in order.
+
+    There is a row per run, so they are read here and become literals in later filters, which reach the scans.
+    """
+    rows = runs.select(F.col("start_dt").cast("date"), F.col("end_dt").cast("date")).distinct().collect()
+    return sorted((Period(*row) for row in rows), key=lambda p: (p.start, p.end))
 
 
 def study_runs(t: ClaimTables, run_date: dt.date | None = None) -> DataFrame:

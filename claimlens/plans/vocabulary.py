@@ -21,9 +21,10 @@ from claimlens.operators import joins as oj
 from claimlens.operators import pairs as op
 from claimlens.operators import snapshots as osn
 from claimlens.plans import claims, maternity
-from claimlens.plans.parameters import parameter_record
+from claimlens.plans.parameters import save_runs, saved_periods
+from claimlens.session import shared_dir
 from claimlens.sources.codes import code_set
-from claimlens.sources.sinks import replace_table, stage, table_path
+from claimlens.sources.sinks import read_saved, replace_table, staged, table_path
 from claimlens.sources.tables import ClaimTables
 
 YEAR = OpioidStudy().period
@@ -66,16 +67,16 @@ def replace_table_query(spark: SparkSession, folder: str, out_root: str) -> Data
 
 
 def stage_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivery lines staged once for the session and read by two summaries.
+    """Lines and distinct members per claim source, from current lines staged once for both summaries.
 
-    Returns per-source line counts and distinct members, both computed from the
-    staged rows.
+    The summary is saved while the lines are staged; afterwards nothing of them stays in memory.
     """
-    t = _t(spark, folder)
-    staged = stage(maternity.delivery_lines(t, MAT), "delivery_lines")
-    lines = staged.groupBy("claim_trans_src_cd").agg(F.count(F.lit(1)).alias("lines"))
-    members = staged.groupBy("claim_trans_src_cd").agg(F.count_distinct("mbr_id").alias("members"))
-    return lines.join(members, "claim_trans_src_cd", "full_outer")
+    current = claims.current_lines(_t(spark, folder).claim_line).select("claim_trans_src_cd", "mbr_id")
+    with staged(current, "current_claim_lines") as rows:
+        lines = rows.groupBy("claim_trans_src_cd").agg(F.count(F.lit(1)).alias("lines"))
+        members = spark.table("current_claim_lines").groupBy("claim_trans_src_cd").agg(F.count_distinct("mbr_id").alias("members"))
+        summary = oj.join_back(lines, members, "claim_trans_src_cd", "left", null_groups=True)
+        return replace_table(summary, table_path(shared_dir(spark), "claimlens", "stage_table"))
 
 
 # Projections, filters, predicates -----------------------------------------------------
@@ -115,12 +116,11 @@ def filter_period(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def filter_run_params(spark: SparkSession, folder: str) -> DataFrame:
-    """Claim lines within the bounds read from a one-row run parameter table."""
-    t = _t(spark, folder)
-    record = parameter_record(spark, "filter_run_params", YEAR)
-    start = record.select(F.min("start_dt")).scalar()
-    end = record.select(F.max("end_dt")).scalar()
-    return t.claim_line.where(F.col("srv_dt").between(start, end))
+    """Claim lines within the bounds of a saved run parameter record."""
+    path = table_path(shared_dir(spark), "claimlens", "filter_run_params")
+    save_runs(spark, path, "filter_run_params", [YEAR])
+    (period,) = saved_periods(read_saved(spark, path))
+    return _t(spark, folder).claim_line.where(fd.in_period("srv_dt", period))
 
 
 def filter_in_list(spark: SparkSession, folder: str) -> DataFrame:

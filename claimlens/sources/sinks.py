@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import logging
+import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +21,43 @@ def table_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The complete versions of a saved table, oldest first. Spark marks a finished write with ``_SUCCESS``."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_versions/*/_SUCCESS")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(f.getPath().getParent().toString() for f in found)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the Parquet table at ``path``, replacing an earlier version.
+    """Publish ``df`` as the new version of the Parquet table at ``path``, and read it back.
 
-    The write replaces rather than appends, so running a job again, or again
-    after it stopped part way, leaves the same contents as one clean run. The
-    table is read back, which also cuts the lineage of the result: later steps
-    start from the saved files, not from a recomputation.
+    Each write goes to a folder of its own and becomes the table once it is complete. A write that stops half-way
+    leaves the version before it in place, running a job again gives the same contents as one
+    clean run, and whoever still reads an older version is not disturbed. Reading back also cuts the lineage: later steps
+    start from the saved files. ``old_versions`` names the folders that a clean-up may remove.
     """
-    writer = df.write.mode("overwrite")
+    spark = df.sparkSession
+    done = _versions(spark, path)
+    number = int(done[-1].rpartition("/")[2].partition("-")[0]) + 1 if done else 1
+    version = f"{path}/_versions/{number:08d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    writer.parquet(version)
+    return spark.read.parquet(version)
+
+
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of the table that ``replace_table`` keeps at ``path``."""
+    done = _versions(spark, path)
+    if not done:
+        raise FileNotFoundError(f"no complete table at {path}")
+    return spark.read.parquet(done[-1])
+
+
+def old_versions(spark: SparkSession, path: str) -> list[str]:
+    """Folders of complete versions that a newer one has replaced, oldest first."""
+    return _versions(spark, path)[:-1]
 
 
 def replace_tables(
@@ -52,20 +79,20 @@ def replace_tables(
         return {name: future.result() for name, future in futures.items()}
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Share a result with later steps of the same session under a view name.
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """Share a result with several steps of the session, by its rows or as the view ``name``.
 
-    Persisted (memory, spilling to disk) because several steps read it; call
-    ``unstage`` when the session is done with it.
+    The rows are kept (in memory, spilling to disk) until the block ends, when the view goes as well. Save or
+    collect within the block whatever is computed from them.
     """
-    staged = df.persist()
-    staged.createOrReplaceTempView(name)
-    return staged
-
-
-def unstage(spark: SparkSession, df: DataFrame, name: str) -> None:
-    spark.catalog.dropTempView(name)
-    df.unpersist()
+    rows = df.persist()
+    rows.createOrReplaceTempView(name)
+    try:
+        yield rows
+    finally:
+        df.sparkSession.catalog.dropTempView(name)
+        rows.unpersist()
 
 
 def extract_period(source: DataFrame, time_col: str, period: Period, path: str) -> tuple[DataFrame, int]:

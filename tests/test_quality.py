@@ -7,6 +7,7 @@ import tempfile
 from tables import build, line
 
 from claimlens.plans.quality import validate_claim_lines
+from claimlens.sources.sinks import read_saved
 
 
 def test_validation_quarantines_missing_and_shared_ids_and_saves_counts(spark):
@@ -31,9 +32,9 @@ def test_validation_quarantines_missing_and_shared_ids_and_saves_counts(spark):
     assert [r["apr_drg"] for r in first.validated.where("claim_trans_id = 1").collect()] == ["0539"]
     assert first.quarantine.count() == 4
     assert (first.good_rows, first.bad_rows) == (2, 4)
-    repeated = spark.read.parquet(f"{out}/claim_line_repeated_ids").collect()
+    repeated = read_saved(spark, f"{out}/claim_line_repeated_ids").collect()
     assert [tuple(r) for r in repeated] == [(3, 2)]
-    counts = spark.read.parquet(f"{out}/claim_line_counts").collect()
+    counts = read_saved(spark, f"{out}/claim_line_counts").collect()
     assert [tuple(r) for r in counts] == [(2, 4, 6)]
     again = validate_claim_lines(spark, source, out)
     assert sorted(tuple(r) for r in again.validated.collect()) == first_rows

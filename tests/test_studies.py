@@ -12,15 +12,14 @@ from support import as_multiset, data_dir
 from claimlens.config import DisabilityStudy, MaternityStudy, OpioidStudy, Period
 from claimlens.plans import maternity, opioid
 from claimlens.plans.parameters import study_runs
+from claimlens.sources.sinks import read_saved
 from claimlens.sources.tables import ClaimTables
 
 
 def _saved(spark, root):
-    tables = {}
-    for dirpath, dirnames, filenames in os.walk(root):
-        if any(f.endswith(".parquet") for f in filenames) and "=" not in os.path.basename(dirpath):
-            tables[os.path.relpath(dirpath, root)] = as_multiset(spark.read.parquet(dirpath).collect())
-    return tables
+    """The current rows of every table saved under ``root``."""
+    found = [path for path, folders, _ in os.walk(root) if "_versions" in folders]
+    return {os.path.relpath(path, root): as_multiset(read_saved(spark, path).collect()) for path in found}
 
 
 def test_opioid_rerun_over_other_output_equals_clean_run(spark):
