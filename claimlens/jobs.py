@@ -213,15 +213,11 @@ def mat_provider_csection(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mat_unattributed_claims(spark: SparkSession, folder: str) -> DataFrame:
-    claims_df = maternity.attribution_claims(ClaimTables(spark, folder), MATERNITY)
-    attributed = maternity.attribution(maternity.with_lanes(claims_df, MATERNITY))
-    return maternity.unattributed_claims(claims_df, attributed)
+    return maternity.unattributed_claims(maternity.attribution_claims(ClaimTables(spark, folder), MATERNITY), MATERNITY)
 
 
 def mat_attribution_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    claims_df = maternity.attribution_claims(ClaimTables(spark, folder), MATERNITY)
-    attributed = maternity.attribution(maternity.with_lanes(claims_df, MATERNITY))
-    return maternity.attribution_coverage(claims_df, attributed, MATERNITY)
+    return maternity.attribution_coverage(maternity.attribution_claims(ClaimTables(spark, folder), MATERNITY), MATERNITY)
 
 
 def mat_lane_counts(spark: SparkSession, folder: str) -> DataFrame:

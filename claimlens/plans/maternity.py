@@ -26,7 +26,6 @@ from claimlens.operators.joins import (
     join_back,
     keep,
     lookup,
-    not_in_flag,
     reconcile,
 )
 from claimlens.operators.nearest import attach_nearest
@@ -352,31 +351,36 @@ def attribution_claims(t: ClaimTables, cfg: MaternityStudy = MaternityStudy()) -
     )
 
 
-def with_lanes(claims: DataFrame, cfg: MaternityStudy = MaternityStudy()) -> DataFrame:
-    """Attribution lines of identified members with their member statistics and lane.
+def _member_stats(claims: DataFrame, cfg: MaternityStudy) -> DataFrame:
+    """Per identified member the facts that decide on attribution, and whether any line is ``attributed``.
 
-    One aggregate per member (line count, lowest and highest NPI, first and
-    last service day) replaces the repeated member statistics and the pairwise
-    self-join: several NPIs means lowest != highest (the NPI is never NULL
-    here), and a line has another line at least the gap away exactly when its
-    first or last day is that far. Lane 1: a single line. Lane 2: several lines,
-    one NPI. Lane 3: several NPIs and the line is far from another line. NULL
-    lane: not attributed.
+    Several NPIs means lowest != highest (the NPI is never NULL here). A line has another line at least the gap
+    away exactly when the first or last day is that far, and some line has one when those two are.
     """
-    members = claims.where(F.col("mbr_id").isNotNull())
     day = F.col("srv_dt").cast("date")
     # A line without a transaction id is nobody's partner in the gap test (its
     # ids never compare unequal), so only identified lines set the span.
     identified = F.col("claim_trans_id").isNotNull()
-    stats = members.groupBy("mbr_id").agg(
+    stats = claims.where(F.col("mbr_id").isNotNull()).groupBy("mbr_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.min("bill_npi").alias("lo_npi"),
         F.max("bill_npi").alias("hi_npi"),
         F.min(F.when(identified, day)).alias("first_day"),
         F.max(F.when(identified, day)).alias("last_day"),
     )
-    joined = join_back(members, stats, "mbr_id", "inner")
-    far = identified & (
+    apart = F.coalesce(F.datediff("last_day", "first_day") >= cfg.separate_event_days, F.lit(False))
+    return stats.withColumn("attributed", (F.col("lo_npi") == F.col("hi_npi")) | apart)
+
+
+def with_lanes(claims: DataFrame, cfg: MaternityStudy = MaternityStudy()) -> DataFrame:
+    """Attribution lines of identified members with their member statistics and lane.
+
+    Lane 1: a single line. Lane 2: several lines, one NPI. Lane 3: several NPIs and the line is far from
+    another line. NULL lane: not attributed. One aggregate per member replaces the pairwise self-join.
+    """
+    joined = join_back(claims.where(F.col("mbr_id").isNotNull()), _member_stats(claims, cfg), "mbr_id", "inner")
+    day = F.col("srv_dt").cast("date")
+    far = F.col("claim_trans_id").isNotNull() & (
         F.greatest(F.datediff(day, F.col("first_day")), F.datediff(F.col("last_day"), day))
         >= F.lit(cfg.separate_event_days)
     )
@@ -442,24 +446,31 @@ def unresolved_pairs(lanes: DataFrame, cfg: MaternityStudy = MaternityStudy()) -
     ).orderBy("a_mbr_id", "a_srv_dt", "c_srv_dt", "a_bill_npi", "c_bill_npi")
 
 
-def unattributed_claims(claims: DataFrame, attributed: DataFrame) -> DataFrame:
-    """Attribution lines of members without an attribution row (SQL ``NOT IN`` semantics)."""
-    flagged = not_in_flag(claims, attributed, "mbr_id", "__unattributed")
-    return flagged.where(F.col("__unattributed") == 1).select(*ATTRIBUTION_COLUMNS)
+def _with_status(claims: DataFrame, cfg: MaternityStudy) -> DataFrame:
+    """All attribution lines with ``attributed``: whether the member has an attribution row, NULL for lines without a member."""
+    return join_back(claims, _member_stats(claims, cfg).select("mbr_id", "attributed"), "mbr_id", "left")
 
 
-def attribution_coverage(
-    claims: DataFrame, attributed: DataFrame, cfg: MaternityStudy = MaternityStudy()
-) -> DataFrame:
-    """One row: all lines, report-year lines and members, and those left unattributed."""
-    flagged = not_in_flag(claims, attributed, "mbr_id", "__unattributed")
+def unattributed_claims(claims: DataFrame, cfg: MaternityStudy = MaternityStudy()) -> DataFrame:
+    """Attribution lines of members without an attribution row.
+
+    Lines without a member follow SQL ``NOT IN``: they are listed only if nobody is attributed at all.
+    """
+    anybody = _member_stats(claims, cfg).select(F.coalesce(F.bool_or("attributed"), F.lit(False))).scalar()
+    left_out = ~F.coalesce("attributed", anybody)
+    return _with_status(claims, cfg).where(left_out).select(*ATTRIBUTION_COLUMNS)
+
+
+def attribution_coverage(claims: DataFrame, cfg: MaternityStudy = MaternityStudy()) -> DataFrame:
+    """One row: all lines, report-year lines and members, and those left unattributed (see ``unattributed_claims``)."""
     year = in_year("srv_dt", cfg.report_year)
-    left_out = year & (F.col("__unattributed") == 1)
-    return flagged.agg(
+    left_out = year & ~F.col("attributed")
+    nobody = ~F.coalesce(F.bool_or("attributed"), F.lit(False))
+    return _with_status(claims, cfg).agg(
         F.count(F.lit(1)).alias("total_lines"),
-        F.count(F.when(year, 1)).alias("year_lines"),
+        F.count_if(year).alias("year_lines"),
         F.count_distinct(F.when(year, F.col("mbr_id"))).alias("year_members"),
-        F.count(F.when(left_out, 1)).alias("unattributed_year_lines"),
+        (F.count_if(left_out) + F.when(nobody, F.count_if(year & F.col("mbr_id").isNull())).otherwise(0)).alias("unattributed_year_lines"),
         F.count_distinct(F.when(left_out, F.col("mbr_id"))).alias("unattributed_year_members"),
     )
 
@@ -552,8 +563,8 @@ def run_study(t: ClaimTables, out_root: str, cfg: MaternityStudy = MaternityStud
             "mat_plan_volume": plan_volume(t, cfg),
             "mat_claim_pairs": claim_pairs(lanes),
             "mat_unresolved_pairs": unresolved_pairs(lanes, cfg),
-            "mat_unattributed_claims": unattributed_claims(claims, saved),
-            "mat_attribution_coverage": attribution_coverage(claims, saved, cfg),
+            "mat_unattributed_claims": unattributed_claims(claims, cfg),
+            "mat_attribution_coverage": attribution_coverage(claims, cfg),
             "mat_lane_counts": lane_counts(saved, cfg),
             "mat_provider_panel": provider_panel(saved, cfg),
             "mat_reconciliation": reconciliation(lines, saved, cfg),

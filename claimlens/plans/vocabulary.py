@@ -24,6 +24,7 @@ from claimlens.plans import claims, maternity
 from claimlens.plans.parameters import save_runs, saved_periods
 from claimlens.session import shared_dir
 from claimlens.sources.codes import code_set
+from claimlens.sources.sinks import extract_period as copy_period
 from claimlens.sources.sinks import read_saved, replace_table, staged, table_path
 from claimlens.sources.tables import ClaimTables
 
@@ -79,6 +80,12 @@ def stage_table(spark: SparkSession, folder: str) -> DataFrame:
         return replace_table(summary, table_path(shared_dir(spark), "claimlens", "stage_table"))
 
 
+def extract_period(spark: SparkSession, folder: str) -> DataFrame:
+    """The diagnoses dated in 2021, copied to an extract table of their own and read back."""
+    path = table_path(shared_dir(spark), "claimlens", "extract_period", "diagnoses")
+    return copy_period(_t(spark, folder).claim_dx, "srv_dt", YEAR, path)[0]
+
+
 # Projections, filters, predicates -----------------------------------------------------
 
 
@@ -247,9 +254,9 @@ def join_left_aggregate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_membership(spark: SparkSession, folder: str) -> DataFrame:
-    """Current lines flagged 1 when their claim carries a measure-excluding diagnosis."""
+    """All claim lines flagged 1 when their claim carries a measure-excluding diagnosis."""
     t = _t(spark, folder)
-    lines = claims.current_lines(t.claim_line).select("claim_trans_id", "tcn")
+    lines = t.claim_line.select("claim_trans_id", "tcn")
     return oj.flag_membership(lines, maternity.excluded_claims(t, MAT), "tcn", "excl_qm_denom")
 
 
@@ -291,9 +298,8 @@ def join_self_pairs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def attach_group_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Attribution lines with their member's line count and distinct NPI count."""
-    t = _t(spark, folder)
-    lines = maternity.attribution_claims(t, MAT).select("claim_trans_id", "mbr_id", "bill_npi")
+    """Every identified member's claim lines with the member's line count and distinct NPI count."""
+    lines = _t(spark, folder).claim_line.select("claim_trans_id", "mbr_id", "bill_npi")
     return agg.with_group_stats(lines, "mbr_id", "bill_npi", "n", "n_npi")
 
 
@@ -406,10 +412,8 @@ def agg_two_level(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def window_latest_row(spark: SparkSession, folder: str) -> DataFrame:
-    """Each member's latest current active span: begin, then end descending; ties by code, provider."""
-    spans = _t(spark, folder).member_span.where(
-        (F.col("latest_trans_ind") == "Y") & (F.col("exc_status_cd") == 1)
-    ).select("mbr_id", "mbr_exc_cd", "prov_id", "exc_beg_dt", "exc_end_dt")
+    """Each member's latest span of any kind: begin, then end descending; ties by code, provider."""
+    spans = _t(spark, folder).member_span.select("mbr_id", "mbr_exc_cd", "prov_id", "exc_beg_dt", "exc_end_dt")
     return osn.latest_row(
         spans,
         "mbr_id",

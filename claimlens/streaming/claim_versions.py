@@ -143,11 +143,13 @@ class ClaimVersionTable:
         """
         # The content is part of the name: a replay finds its own output, another batch of the same number doesn't.
         columns = CLAIM_LINE.fieldNames()
-        rows, mark = batch.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*columns))).first()
-        staged = table_path(self.staging, f"stream={stream}", f"batch={batch_id}", f"content={rows}_{mark or 0}")
+        # Hashes are added, so that a row that comes twice counts twice.
+        rows, mark = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first()
+        content = f"content={rows}_{mark or 0}"
+        staged = table_path(self.staging, f"stream={stream}", f"batch={batch_id}", content)
         loose = batch.where(F.col(KEY).isNull()).select(*columns)
         if not loose.isEmpty():
-            loose.write.mode("overwrite").parquet(table_path(self.quarantine, f"stream={stream}", f"batch={batch_id}"))
+            loose.write.mode("overwrite").parquet(table_path(self.quarantine, f"stream={stream}", f"batch={batch_id}-{content}"))
         if not self._exists(table_path(staged, "_SUCCESS")):
             placed = self._placed(batch).persist()
             # One date per service month touched (a few hundred at most) reaches the driver.

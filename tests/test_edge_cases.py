@@ -298,7 +298,7 @@ def test_attribution_lanes(spark, events, lanes, close_pairs, unattributed):
     attributed = maternity.attribution(with_lanes)
     assert sorted(r["lane"] for r in attributed.collect()) == lanes
     assert maternity.unresolved_pairs(with_lanes, MAT).count() == close_pairs
-    assert maternity.unattributed_claims(claims_df, attributed).count() == unattributed
+    assert maternity.unattributed_claims(claims_df).count() == unattributed
 
 
 @pytest.mark.parametrize(
@@ -318,7 +318,7 @@ def test_line_without_id_is_no_separate_event_partner(spark, events, lanes, unat
     claims_df = maternity.attribution_claims(t, MAT)
     attributed = maternity.attribution(maternity.with_lanes(claims_df, MAT))
     assert sorted(r["lane"] for r in attributed.collect()) == lanes
-    assert maternity.unattributed_claims(claims_df, attributed).count() == unattributed
+    assert maternity.unattributed_claims(claims_df).count() == unattributed
 
 
 def test_repeated_rate_code_doubles_lines_and_spend(spark):

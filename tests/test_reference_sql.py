@@ -17,18 +17,9 @@ from claimlens.plans import vocabulary
 from claimlens.sources.codes import read_code_set
 
 # Jobs registered under a name other than their function's.
-RENAMED = {"replace_table": "saved_current_claim_lines", "extract_period": "cost_extract"}
-
-ORDERED = {
-    "oud_conditions_statewide": ("n", "desc"),
-    "oud_conditions_county": ("n", "desc"),
-    "mat_lane_counts": ("lane", "asc"),
-    "mat_provider_panel": ("n", "desc"),
-    "sort_report": ("n", "desc"),
-    "mat_claim_pairs": ("a_mbr_id", "asc"),
-    "mat_unresolved_pairs": ("a_mbr_id", "asc"),
-    "oud_condition_comparison": ("county_n", "desc"),
-}
+RENAMED = {"replace_table": "saved_current_claim_lines"}
+
+ORDERED = {"sort_report": ("n", "desc")}
 
 
 def _job(name: str):

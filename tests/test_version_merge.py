@@ -55,3 +55,18 @@ def test_left_over_staging_does_not_replace_a_new_batch(spark, new_table):
     table.merge(lines(spark, (1, "Y", "a")), 0)
     table.merge(lines(spark, (2, "Y", "b")), 0)
     assert stored(table) == [(1, "Y", "a"), (2, "Y", "b")]
+
+
+def test_left_over_staging_does_not_replace_a_batch_with_another_repeated_row(spark, new_table):
+    table = new_table()
+    table._remove_own = lambda path: None  # as after a crash: staging stays
+    table.merge(lines(spark, (1, "Y", "a"), (1, "Y", "a")), 0)
+    table.merge(lines(spark, (2, "Y", "b"), (2, "Y", "b")), 0)
+    assert stored(table) == [(1, "Y", "a"), (2, "Y", "b")]
+
+
+def test_rows_without_id_survive_a_new_batch_of_the_same_number(spark, new_table):
+    table = new_table()
+    table.merge(lines(spark, (None, "Y", "a")), 0)
+    table.merge(lines(spark, (None, "Y", "b")), 0)  # after a fresh checkpoint numbers begin again
+    assert sorted(r.tcn for r in table.without_id().collect()) == ["a", "b"]
