@@ -85,14 +85,19 @@ def text_key(text: Column) -> Column:
     return F.struct(F.xxhash64(F.lit(1), text).alias("a"), F.xxhash64(F.lit(2), text).alias("b"))
 
 
-def sample_by_label(rows: DataFrame, each: int) -> pd.DataFrame:
-    """Of ``rows`` (label, order, text) the ``each`` lowest orders of every label, or all if it has fewer.
+def sample_by_label(labelled: DataFrame, texts: DataFrame, each: int) -> pd.DataFrame:
+    """Of ``labelled`` (label, order) the ``each`` lowest orders of every label, or all if it has fewer, with their text.
 
-    ``order`` is a hash of the whole text, so copies are one row and the choice is a random one. Labels are as many as the driver can hold.
+    ``order`` is a hash of the whole text, by which ``texts`` (order, text) has it. Copies are one row and the choice is a random one.
+    Texts are fetched once it is known which are needed, so no others are moved. Labels are as many as the driver can hold.
     """
     # A quarter more than wanted makes up for the estimated counts. Spark then needn't bring a label's rows together to rank them.
     share = F.lit(1.25 * each) / F.approx_count_distinct("order")
-    shares = rows.groupBy("label").agg(share.alias("share"))
-    low = rows.join(F.broadcast(shares), "label").where(F.col("order") / F.lit(2.0**63) <= 2 * F.col("share") - 1)
-    found = low.select("label", "order", "text").dropDuplicates(["label", "order"]).toPandas()
-    return found.sort_values(["order", "label"]).groupby("label").head(each)
+    shares = labelled.groupBy("label").agg(share.alias("share"))
+    low = labelled.join(F.broadcast(shares), "label").where(F.col("order") / F.lit(2.0**63) <= 2 * F.col("share") - 1)
+    chosen = low.select("label", "order").distinct().toPandas().sort_values(["order", "label"]).groupby("label").head(each)
+    if chosen.empty:
+        return chosen.assign(text="")
+    wanted = texts.sparkSession.createDataFrame(chosen[["order"]].drop_duplicates())
+    found = texts.join(F.broadcast(wanted), "order").dropDuplicates(["order"]).toPandas()
+    return chosen.merge(found, on="order")

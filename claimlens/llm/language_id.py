@@ -7,12 +7,12 @@ linear, their product is one small table of scores per subword, which is all tha
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,12 +21,12 @@ from claimlens.llm.common import sample_by_label, table
 from claimlens.llm.words import text_bytes
 
 BUCKETS, WIDTH, SIZES = 1 << 16, 16, (3, 4)
-#: Distinct texts of each language to learn from, and how many characters of each. They bound what the driver holds for a language.
-SAMPLE_ROWS, SAMPLE_CHARS = 1000, 1000
+#: Distinct texts of each language to learn from, which are read whole. It bounds what the driver holds for a language.
+SAMPLE_ROWS = 1000
 UNKNOWN = "und"
 #: Share of correctly identified texts that calibration lets rejection lose.
 LOSS = 0.001
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _FOLD = np.where(np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 256)]), np.arange(256) | 32 * (np.arange(256) < 128), 32).astype(np.uint32)
 
 
@@ -90,8 +90,11 @@ def fit(texts: list[str], languages: list[str], epochs: int = 3, seed: int = 5)
     if not names:
         return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
     rng = np.random.default_rng(seed)
-    rows = [(np.concatenate(subwords(np.frombuffer(t.encode(), np.uint8))), y) for t, y in _snippets(texts, [names.index(x) for x in languages], rng)]
-    rows = [r for r in rows if len(r[0])]
+    rows = []
+    for text, y in _snippets(texts, [names.index(x) for x in languages], rng):
+        ids, times = np.unique(np.concatenate(subwords(np.frombuffer(text.encode(), np.uint8))), return_counts=True)
+        if len(ids):
+            rows.append((ids, (times / times.sum()).astype(np.float32), y))
     order = rng.permutation(len(rows))
     aside, learn = order[: len(rows) // 10], order[len(rows) // 10 :]
     embed = rng.normal(0, 0.1, (BUCKETS, WIDTH)).astype(np.float32)
@@ -100,19 +103,19 @@ def fit(texts: list[str], languages: list[str], epochs: int = 3, seed: int = 5)
     for step in range(epochs * len(learn)):
         if step % len(learn) == 0:
             rng.shuffle(learn)
-        ids, y = rows[learn[step % len(learn)]]
+        ids, share, y = rows[learn[step % len(learn)]]
         rate = 0.5 * (1 - step / steps)
-        hidden = embed[ids].mean(0)
+        hidden = share @ embed[ids]
         error = softmax(hidden @ weights + bias)
         error[y] -= 1
         back = weights @ error
         weights -= rate * np.outer(hidden, error)
         bias -= rate * error
-        np.subtract.at(embed, ids, (rate * 20 / len(ids)) * back)
+        embed[ids] -= np.outer(rate * 20 * share, back)
     model = LanguageModel(names, embed @ weights, bias)
     if len(aside):
-        logits = np.array([model.scores[rows[i][0]].mean(0) + bias for i in aside])
-        truth = np.array([rows[i][1] for i in aside])
+        logits = np.array([rows[i][1] @ model.scores[rows[i][0]] + bias for i in aside])
+        truth = np.array([rows[i][2] for i in aside])
         loss = {s: -np.log(softmax(logits * s)[np.arange(len(truth)), truth] + 1e-12).mean() for s in (0.25, 0.5, 0.7, 1.0, 1.4, 2.0)}
         model.sharpness = min(loss, key=loss.get)
         p = softmax(logits * model.sharpness)
@@ -122,15 +125,10 @@ def fit(texts: list[str], languages: list[str], epochs: int = 3, seed: int = 5)
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """Fit on at most ``rows`` distinct texts of each language, chosen by a hash of the text, so that rare languages are learned too.
-
-    Of a long text a stretch from anywhere in it is used, as many texts may open alike.
-    """
-    text, order = F.col(text_col), F.xxhash64(text_col)
+    """Fit on at most ``rows`` distinct texts of each language, chosen by a hash of the text, so that rare languages are learned too."""
+    text, order = F.col(text_col), F.xxhash64(text_col).alias("order")
     known = docs.where(F.col(lang_col).isNotNull() & text.rlike(r"\p{L}"))
-    start = F.pmod(order, F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0)) + 1) + 1
-    piece = F.substring(text, start.cast("int"), F.lit(SAMPLE_CHARS))
-    few = sample_by_label(known.select(F.col(lang_col).alias("label"), order.alias("order"), piece.alias("text")), rows)
+    few = sample_by_label(known.select(F.col(lang_col).alias("label"), order), known.select(order, text.alias("text")), rows)
     return fit(list(few["text"]), list(few["label"]))
 
 

@@ -101,7 +101,8 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
         sizes, names = [], []
         with open(f"{path}.ids", "wb") as out:
             for batch in batches:
-                names.append(batch.column(0))
+                # A copy: the column itself would hold on to its whole batch, texts included.
+                names.append(batch.column(0).take(pa.array(np.arange(len(batch)))))
                 for ids, each in encode(tokenizer, batch.column(1), end):
                     out.write(ids.astype(kind).tobytes())
                     sizes.append(each)

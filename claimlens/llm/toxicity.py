@@ -24,6 +24,9 @@ from claimlens.llm.words import hash_spans, text_bytes, word_spans
 #: Distinct texts of each class to learn from, which are read whole. It bounds what the driver holds.
 SAMPLE_ROWS = 2000
 LANDMARKS, ROUNDS = 300, 3
+#: Of the sampled texts' words the machine is trained on so many of the most frequent witnesses, and against so many of the
+#: worst clean words and as many random ones.
+WITNESSES, CLEAN = 6000, 4000
 #: Longest reach of a sequence, and the discount for each letter it skips.
 REACH, DISCOUNT = 6, 0.5
 #: Longer words are scored in pieces of WIDTH bytes that overlap by REACH.
@@ -152,9 +155,14 @@ def fit(texts: list[str], toxic: list[int], seed: int = 3) -> ToxicityModel:
     data, at = text_bytes(pa.array(texts, pa.string()))
     starts, ends, firsts = word_spans(data, at)
     _, once, same = np.unique(hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-    letters, begins = pieces(data, starts[once], np.minimum(ends[once], starts[once] + WIDTH))
-    letters = letters[begins]
-    by_text = [np.unique(same[i:j]) for i, j in zip(firsts[:-1], firsts[1:], strict=True)]
+    # Long words are learned by their pieces, as they are scored. A piece is a word from here on.
+    letters, begins = pieces(data, starts[once], ends[once])
+    counts = np.diff(np.append(begins, len(letters)))
+    by_text = []
+    for i, j in zip(firsts[:-1], firsts[1:], strict=True):
+        words = np.unique(same[i:j])
+        n = counts[words]
+        by_text.append(np.repeat(begins[words] - (np.cumsum(n) - n), n) + np.arange(n.sum()))
     clean_words = np.zeros(len(letters), bool)
     seen = np.zeros((2, _SIZE), np.float32)
     for label, words in zip(labels, by_text, strict=True):
@@ -176,9 +184,9 @@ def fit(texts: list[str], toxic: list[int], seed: int = 3) -> ToxicityModel:
         witness, texts_with = np.unique(np.concatenate(chosen or [np.zeros(0, int)]), return_counts=True)
         if not len(witness):
             return model
-        worst = clean[np.argsort(-score[clean])[:4000]]
-        against = np.unique(np.concatenate([worst, rng.choice(clean, min(len(clean), 4000), replace=False)]))
-        common = np.argsort(-texts_with, kind="stable")[:6000]
+        worst = clean[np.argsort(-score[clean])[:CLEAN]]
+        against = np.unique(np.concatenate([worst, rng.choice(clean, min(len(clean), CLEAN), replace=False)]))
+        common = np.argsort(-texts_with, kind="stable")[:WITNESSES]
         witness, texts_with = witness[common], texts_with[common]
         marks = np.concatenate([witness[: LANDMARKS * 2 // 3], rng.choice(against, min(len(against), LANDMARKS // 3), replace=False)])
         rows = np.concatenate([witness, against])
@@ -212,9 +220,9 @@ def _calibrate(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """Fit on at most ``rows`` distinct whole texts of each class, chosen by a hash of the text."""
-    known = docs.join(labels.where("toxic is not null").select(F.col(id_col), F.col("toxic").alias("label")).distinct(), id_col)
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    few = sample_by_label(known.where("label in (0, 1)").select("label", F.xxhash64(text).alias("order"), text.alias("text")), rows)
+    texts = docs.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("text")).withColumn("order", F.xxhash64("text"))
+    marked = labels.where("toxic in (0, 1)").select(F.col(id_col), F.col("toxic").alias("label")).distinct()
+    few = sample_by_label(texts.select(id_col, "order").join(marked, id_col).select("label", "order"), texts.select("order", "text"), rows)
     few = few.sort_values("label", kind="stable")  # a text labelled both ways counts as toxic
     return fit(list(few["text"]), list(few["label"]))
 

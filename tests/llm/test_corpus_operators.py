@@ -165,9 +165,9 @@ def test_packing_places_every_word_once(docs, texts, empty):
 def test_language_labels(spark, docs, empty):
     made = [("the cat and the dog sat there", "en"), ("der hund und die katze schlafen nicht", "de")]
     model = language_id.fit([t for t, _ in made] * 40, [x for _, x in made] * 40)
-    rows = spark.createDataFrame([(1, "the dog and that cat", "q"), (2, None, "q"), (3, "12 ?!", "q"), (4, "die katze und der hund", "q")], "doc_id long, text string, score string")
+    rows = spark.createDataFrame([(1, "the dog and that cat", "q"), (2, None, "q"), (3, "12 ?!", "q"), (4, "die katze und der hund", "q"), (5, "½ ² Ⅷ", "q")], "doc_id long, text string, score string")
     found = {r.doc_id: r for r in language_id.identify(rows, model).collect()}
-    assert [found[i].lang_pred for i in (1, 2, 3, 4)] == ["en", "und", "und", "de"]
+    assert [found[i].lang_pred for i in (1, 2, 3, 4, 5)] == ["en", "und", "und", "de", "und"]
     assert found[2].score == 0 and not found[3].accepted
     assert language_id.identify(empty, language_id.train(empty)).count() == 0
 
@@ -179,7 +179,7 @@ def test_rare_languages_are_learned_among_many_texts_and_copies(spark):
     rows = [(make("en"), "en") for _ in range(3000)] + [(make("de"), "de") for _ in range(300)] + [(make("fi"), "fi") for _ in range(30)]
     rows += [(t, "en") for t in rng.sample([t for t, _ in rows[:3000]], 5) for _ in range(400)]
     docs = spark.createDataFrame(rows, "text string, lang string")
-    few = common.sample_by_label(docs.selectExpr("lang label", "xxhash64(text) `order`", "text"), 100)
+    few = common.sample_by_label(docs.selectExpr("lang label", "xxhash64(text) `order`"), docs.selectExpr("xxhash64(text) `order`", "text"), 100)
     assert few.groupby("label").text.nunique().to_dict() == few.label.value_counts().to_dict() == {"en": 100, "de": 100, "fi": 30}
     asked = spark.createDataFrame([("kissa ja koira nukkuvat",), ("die katze und der hund",), ("the dog and the cat",)], "text string")
     found = language_id.identify(asked, language_id.train(docs, rows=100)).collect()
@@ -202,12 +202,22 @@ def test_toxicity_learns_from_whole_texts_and_each_text_once(spark):
     # Made-up insults for the test, behind 6,000 characters of plain words.
     texts = [" ".join(rng.choices(plain, k=900) + ([rng.choice(["idiot", "moron"])] if i % 2 else [])) for i in range(80)]
     rows = [(i, t, i % 2) for i, t in enumerate(texts)] + [(100 + i, "bakelo minuter", 1) for i in range(2000)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = toxicity.train(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), rows=60)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").selectExpr("*", "'x' label", "'x' `order`")
+    model = toxicity.train(docs, docs.select("doc_id", "toxic"), rows=60)
     p = model.probabilities(model.text_scores(pa.array(["you idiot", "a moron", " ".join(plain)])))
     assert min(p[:2]) > 0.5 and p[2] < 0.3
 
 
+def test_toxicity_learns_the_ends_of_long_words():
+    rng = random.Random(3)
+    long = lambda end: "".join(rng.choices(["ba", "ke", "lo", "mi", "nu"], k=20)) + end
+    # Made-up words that differ only behind their first 40 letters.
+    texts = [" ".join([long("ter") for _ in range(9)] + [long("idiot" if i % 2 else "ter")]) for i in range(200)]
+    model = toxicity.fit(texts, [i % 2 for i in range(200)])
+    p = model.probabilities(model.text_scores(pa.array([long("idiot"), long("ter")])))
+    assert p[0] > 0.5 and p[1] < 0.3
+
+
 def test_urls(spark):
     urls = ["http://a.example.org/es/1?x", "https://EXAMPLE.org/en/12", "http://x.org", "http://b.com/de/#a", "http://com/fr/", "nothing", None, "http://xorg/", "http://b.com/d?/de/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("rule", url_filter.F.lit(1))
