@@ -27,6 +27,8 @@ from claimlens.llm.common import new_folder, saved, table
 END = 2
 #: Distinct words tokenized at once, and texts whose ids are put together at once.
 WORDS_AT_ONCE, TEXTS_AT_ONCE = 10_000, 1000
+#: Texts split into words at once, which bounds a task's memory.
+SPLIT_AT_ONCE = 5000
 _UNSAFE = re.compile(r"\s \s|\s $")
 
 
@@ -103,9 +105,10 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
             for batch in batches:
                 # A copy: the column itself would hold on to its whole batch, texts included.
                 names.append(batch.column(0).take(pa.array(np.arange(len(batch)))))
-                for ids, each in encode(tokenizer, batch.column(1), end):
-                    out.write(ids.astype(kind).tobytes())
-                    sizes.append(each)
+                for i in range(0, len(batch), SPLIT_AT_ONCE):
+                    for ids, each in encode(tokenizer, batch.column(1).slice(i, SPLIT_AT_ONCE), end):
+                        out.write(ids.astype(kind).tobytes())
+                        sizes.append(each)
         if names:
             feather.write_feather(pa.table({"id": pa.chunked_array(names)}), f"{path}.docs", compression="uncompressed")
             sizes = np.concatenate(sizes)
