@@ -16,11 +16,14 @@ from claimlens.plans import (
     claims,
     coverage,
     disability,
+    episodes,
+    likeness,
     maternity,
     opioid,
     parameters,
     quality,
     reconciliation,
+    treatment,
     vocabulary,
 )
 from claimlens.session import shared_dir
@@ -343,3 +346,27 @@ def mat_csection_rates(spark: SparkSession, folder: str) -> DataFrame:
     t = ClaimTables(spark, folder)
     events = maternity.delivery_events(maternity.delivery_lines(t, MATERNITY), MATERNITY)
     return maternity.csection_rates(maternity.csection_measure(events, t.provider_npi, MATERNITY))
+
+
+# Episodes and outcomes ---------------------------------------------------------------
+
+
+def mat_episode_cost(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost before, at and after the delivery of each maternity episode of 2019 to 2021."""
+    return episodes.episode_cost(ClaimTables(spark, folder), MATERNITY)
+
+
+def inpatient_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Hospitals' shares of inpatient stays that another stay follows within 30 days, per year."""
+    return episodes.readmissions(episodes.hospital_stays(ClaimTables(spark, folder).claim_line))
+
+
+def oud_treatment_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Members newly diagnosed with opioid use disorder in 2021 and how soon further care followed."""
+    return treatment.treatment_start(ClaimTables(spark, folder), OPIOID)
+
+
+def idd_lookalike_score(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each adult enrolled in 2021 resembles waiver members."""
+    path = table_path(output_root(spark, "idd_lookalike_score"), "member_codes")
+    return likeness.likeness_scores(ClaimTables(spark, folder), DISABILITY, path)

@@ -59,18 +59,15 @@ def excluded_claims(t: ClaimTables, cfg: MaternityStudy = MaternityStudy()) -> D
     return keep(lines, dx, "claim_trans_id").select("tcn").distinct()
 
 
-def delivery_lines(
-    t: ClaimTables, cfg: MaternityStudy = MaternityStudy(), excluded: DataFrame | None = None
-) -> DataFrame:
+def inpatient_deliveries(t: ClaimTables, cfg: MaternityStudy = MaternityStudy()) -> DataFrame:
     """Current inpatient delivery lines discharged from five years before the period to its end.
 
     A fee-for-service line needs a rate outside the excluded list (a NULL rate
-    fails, as ``NOT IN`` does). ``first_birth_ind`` marks lines at the member's
-    earliest discharge among these lines, before any other filter.
+    fails, as ``NOT IN`` does).
     """
     source = F.col("claim_trans_src_cd")
     lookback = cfg.period.shifted_start(-cfg.lookback_years)
-    lines = t.claim_line.where(
+    return t.claim_line.where(
         (F.col("latest_trans_ind") == "Y")
         & (F.col("claim_class_cd") == cfg.inpatient_class)
         & (
@@ -95,9 +92,19 @@ def delivery_lines(
         "net_pd_amt_without_pgp",
         "mc_tot_rpt_plan_pd_amt",
     )
+
+
+def delivery_lines(
+    t: ClaimTables, cfg: MaternityStudy = MaternityStudy(), excluded: DataFrame | None = None
+) -> DataFrame:
+    """The inpatient delivery lines with their measure exclusion and first-birth flags.
+
+    ``first_birth_ind`` marks lines at the member's earliest discharge among
+    these lines, before any other filter.
+    """
     if excluded is None:
         excluded = excluded_claims(t, cfg)
-    lines = flag_membership(lines, excluded, "tcn", "excl_qm_denom")
+    lines = flag_membership(inpatient_deliveries(t, cfg), excluded, "tcn", "excl_qm_denom")
     lines = flag_first(lines, "mbr_id", "dsch_dt", "first_birth_ind", null_safe=True)
     return lines.select(
         "claim_trans_id",
