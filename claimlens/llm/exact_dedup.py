@@ -64,7 +64,8 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``docs`` with one row of every group of equal texts, all columns unchanged."""
     groups = saved(duplicate_groups(docs, id_col, text_col), "groups")
     kept = groups.where("kept").select("id", "digest", "size")
-    dropped = groups.where("not kept").select("id", "digest", "size").distinct()
+    # Spark broadcasts the dropped rows while they are few, but knows that only of a saved table. Otherwise all texts are shuffled.
+    dropped = saved(groups.where("not kept").select("id", "digest", "size").distinct(), "dropped")
     names = {"id": F.col(id_col), "digest": text_digest(F.col(text_col)), "size": F.coalesce(F.length(text_col), F.lit(0))}
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *[v.alias(k) for k, v in names.items()])
     whole = exclude_null_safe(keyed, dropped, ["id", "digest", "size"])
