@@ -5,6 +5,7 @@ many bits as they have shingles not in common. Sets as similar as asked therefor
 that have more parts than they may differ in bits. Texts meet in an equi-join on parts and are then compared in full.
 As they agree in several parts, each text can skip its most common ones, which a passage in many texts brings about.
 
+Where few texts meet, each is compared with each, if a short sketch of the whole set doesn't already differ too much.
 Where many texts meet, each is compared with one leader only. Of two texts that are linked while one isn't linked to the
 leader, both differ from the leader in a common shingle, so the rest meets again on those differences. The rarest ones are
 used first: what only the leader has is a difference of all others and would bring them all together again.
@@ -23,12 +24,14 @@ from pyspark.sql import functions as F
 from claimlens.llm.common import Scratch, saved, table, text_key
 from claimlens.llm.components import components
 from claimlens.llm.words import hashed_runs, hashed_words, mix
-from claimlens.operators.joins import join_back
+from claimlens.operators.joins import exclude_null_safe, join_back
 
 #: Sizes in one band differ by this factor at most. It must exceed the inverse of any similarity used.
 BAND = 1.5
-#: Texts left over by leaders that are compared with each other directly.
+#: So many texts that meet are compared with each other directly.
 FEW = 24
+#: Bits of the short sketch that tells most texts apart without reading them again.
+SHORT = 1 << 10
 #: Bits in a part of a sketch.
 PART = 1 << 12
 #: Pairs are compared in so many turns, as each carries a text through a shuffle.
@@ -64,13 +67,19 @@ def sketch_parts(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[i
     return np.concatenate(out), spare
 
 
+def short_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The XOR sketch of SHORT bits in longs. Two of them differ in no more bits than the sets have shingles not in common."""
+    odd = np.bincount((mix(shingles + np.uint64(2)) % np.uint64(SHORT)).astype(np.int64), minlength=SHORT) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketch(size: int, percent: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(0, len(batch), 1000):
                 part = batch.slice(i, 1000)
                 words, at = hashed_words(part.column("text"))
-                n, a, b, keys, spare = [], [], [], [], []
+                n, a, b, keys, spare, short = [], [], [], [], [], []
                 for j, k in zip(at[:-1], at[1:], strict=True):
                     s = np.unique(hashed_runs(words[j:k], size))
                     n.append(len(s))
@@ -79,11 +88,13 @@ def _sketch(size: int, percent: int):
                     parts, skipped = sketch_parts(s, percent) if len(s) else (s, [0, 0])
                     keys.append(parts.view(np.int64))
                     spare.append(skipped)
+                    short.append(short_sketch(s))
                 stops = np.cumsum([0, *map(len, keys)])
                 lists = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.concatenate(keys)))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), part.column("key"), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), lists, pa.array(spare, pa.list_(pa.int64()))],
-                    names=["id", "key", "n", "a", "b", "parts", "spare"],
+                    [part.column("id"), part.column("key"), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), lists]
+                    + [pa.array(c, pa.list_(pa.int64())) for c in (spare, short)],
+                    names=["id", "key", "n", "a", "b", "parts", "spare", "short"],
                 )
 
     return sketch
@@ -157,14 +168,24 @@ def _pairs(meeting: DataFrame) -> DataFrame:
     return join_back(pairs, followers, "v").select("u", "weight", "v", (F.col("followers") == 1).alias("settled"), (F.col("followers") > FEW).alias("many"))
 
 
-def _rest(meeting: DataFrame) -> DataFrame:
-    """As _pairs for large groups of what leaders left over; groups of at most FEW are compared at once."""
+def _meetings(meeting: DataFrame) -> DataFrame:
+    """As _pairs for large groups; in groups of at most FEW every two texts that may be linked are a pair."""
     few = meeting.where(F.col("times") <= FEW)
     other = few.select("key", F.col("node").alias("v"), F.col("open").alias("v_open"), F.col("sure").alias("v_sure"))
     direct = few.join(other, "key").where("node > v and (open or v_open) and (sure or v_sure)").select(F.col("node").alias("u"), "weight", "v").distinct()
     return _pairs(meeting.where(F.col("times") > FEW)).unionByName(direct.withColumns({"settled": F.lit(True), "many": F.lit(False)}))
 
 
+def _close(pairs: DataFrame, short: DataFrame, percent: int) -> DataFrame:
+    """Pairs without those that only ask for a link and can't be linked, as their sizes or short sketches differ too much."""
+    for side in ("u", "v"):
+        pairs = join_back(pairs, short.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("short").alias(f"short_{side}")), side)
+    bits = F.aggregate(F.zip_with("short_u", "short_v", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+    apart = F.greatest(bits, F.abs(F.col("n_u") - F.col("n_v")))  # at least so many shingles aren't in common
+    may_link = apart * (100 + percent) <= (F.col("n_u") + F.col("n_v")) * (100 - percent)
+    return pairs.where(~F.col("settled") | may_link).select("u", "weight", "v", "settled", "many")
+
+
 def _rarest(tried: DataFrame) -> DataFrame:
     """The differences that each text must name. Where many follow a leader, the rarest come first; those of one text alone count but meet nobody."""
     node = (F.col("u").alias("node"), "weight", (~F.col("linked")).alias("open"))
@@ -191,17 +212,12 @@ def _uncrowded(met: DataFrame, spare: DataFrame) -> DataFrame:
     return met.withColumn("rank", F.row_number().over(own)).join(spare, "node").where(F.col("rank") > F.col("spare")[band])
 
 
-def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """One row per row of ``docs``: id, n_shingles, component_id.
-
-    Texts are linked when their sets of ``size``-word shingles (A-Z lower-cased, words between ASCII white space) have at
-    least ``percent`` hundredths of their union in common. component_id is the smallest id reachable by links. A text of fewer words is one shingle;
-    null texts and texts without words have none and are linked with nothing. Repeated rows are linked; null ids
-    are the component of others only if these have no id either. Other columns are ignored.
-    """
+def _members(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
+    """Rows with words as (id, key, n, node), where linked ones have the same node, and others with a null node. ``key`` is the text's fingerprint."""
     texts = docs.select(F.col(id_col).alias("id"), text_key(F.coalesce(F.col(text_col), F.lit(""))).alias("key"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    made = texts.mapInArrow(_sketch(size, percent), f"id {kind}, key struct<a:bigint,b:bigint>, n long, a long, b long, parts array<bigint>, spare array<bigint>")
+    columns = "key struct<a:bigint,b:bigint>, n long, a long, b long, parts array<bigint>, spare array<bigint>, short array<bigint>"
+    made = texts.mapInArrow(_sketch(size, percent), f"id {kind}, {columns}")
     scratch = Scratch(docs.sparkSession)
     rows = scratch.save(made.withColumn("row", F.monotonically_increasing_id()), "sketches")  # row is fixed by saving
     # Equal sets are one node from here on.
@@ -212,42 +228,75 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     met = scratch.save(join_back(parts, times, "key"), "parts-shared")
     met = _uncrowded(met, rows.select(F.col("row").alias("node"), "spare"))
     met = scratch.save(met.select("key", "node", "times"), "parts-met")
-    rows = scratch.save(rows.select("id", "n", "a", "b"), "sizes")
+    short = rows.select(F.col("row").alias("node"), "n", "short").join(met.select("node").distinct(), "node", "left_semi")
+    short = scratch.save(short, "short")
+    rows = scratch.save(rows.select("id", "key", "n", "a", "b"), "sizes")
     scratch.remove("sketches", "parts-repeated", "parts-shared")
     # Who meets most others leads. The order is fixed, so followers' groups get ever lower leaders and come to an end.
     weights = met.groupBy("node").agg(F.sum("times").alias("weight"))
-    meeting = scratch.save(join_back(met.drop("times"), weights, "node"), "meetings")
+    meeting = join_back(met.drop("times"), weights, "node").withColumns({"open": F.lit(True), "sure": F.lit(True)})
+    meeting = scratch.save(_shared(meeting), "meetings")
     scratch.remove("parts-met")
-    wanted = sets.join(meeting.select("node").distinct(), "node", "left_semi")
-    found = join_back(texts.select("key", "text"), wanted.select("key", "node"), "key")
+    pairs = scratch.save(_close(_meetings(meeting), short, percent), "pairs")
+    # Only texts of these pairs are read again, in later turns too. Spark knows how few they are once they are saved.
+    wanted = scratch.save(sets.join(pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct(), "node", "left_semi").select("key", "node"), "wanted")
+    found = join_back(texts.select("key", "text"), wanted, "key")
     bodies = scratch.save(found.groupBy("node").agg(F.first("text").alias("text")), "bodies")
-    links, pairs = None, _pairs(meeting)
-    while not meeting.isEmpty():
-        pairs = scratch.save(pairs, "pairs")
+    links = []
+    while not pairs.isEmpty():
         tried = reduce(DataFrame.unionByName, [scratch.save(_compared(pairs, bodies, turn, size, percent), "compared") for turn in range(TURNS)])
-        scratch.remove("pairs")
-        new = tried.where("linked").select("u", "v")
-        links = new if links is None else links.unionByName(new)
-        scratch.remove("meetings")
+        scratch.remove("pairs", "meetings")
+        links.append(scratch.save(tried.where("linked").select("u", "v"), "links"))
         meeting = scratch.save(_shared(_rarest(tried)).select("key", "node", "weight", "open", "sure", "times"), "meetings")
-        pairs = _rest(meeting)
-    member = sets.select("a", "b", F.col("node"))
-    if links is not None:
-        roots = components(links).select(F.col("u").alias("node"), F.col("v").alias("root"))
+        scratch.remove("compared")  # the lists of differences are by far larger than the links
+        pairs = scratch.save(_close(_meetings(meeting), short, percent), "pairs")
+    member = sets.select("a", "b", "node")
+    if links:
+        roots = components(reduce(DataFrame.unionByName, links)).select(F.col("u").alias("node"), F.col("v").alias("root"))
         member = join_back(member, roots, "node", "left")
         member = member.select("a", "b", F.coalesce("root", "node").alias("node"))
-    placed = scratch.save(join_back(rows.where("n > 0").select("id", "n", "a", "b"), member, ["a", "b"]).select("id", "n", "node"), "members")
-    scratch.remove("sets", "bodies", "compared")
-    smallest = placed.groupBy("node").agg(F.min("id").alias("component_id"))
-    alone = rows.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
-    return join_back(placed, smallest, "node").select("id", "n", "component_id").unionByName(alone).withColumnRenamed("n", "n_shingles")
+    placed = join_back(rows.where("n > 0"), member, ["a", "b"]).select("id", "key", "n", "node")
+    alone = rows.where("n = 0").select("id", "key", "n", F.lit(None).cast("long").alias("node"))
+    placed = scratch.save(placed.unionByName(alone), "members")
+    scratch.remove("sets", "bodies", "short", "links", "sizes", "meetings", "pairs", "wanted")
+    return placed
+
+
+def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
+    """One row per row of ``docs``: id, n_shingles, component_id.
+
+    Texts are linked when their sets of ``size``-word shingles (A-Z lower-cased, words between ASCII white space) have at
+    least ``percent`` hundredths of their union in common. component_id is the smallest id reachable by links. A text of fewer words is one shingle;
+    null texts and texts without words have none and are linked with nothing. Repeated rows are linked; null ids
+    are the component of others only if these have no id either. Other columns are ignored.
+    """
+    placed = _members(docs, id_col, text_col, size, percent)
+    smallest = placed.where("n > 0").groupBy("node").agg(F.min("id").alias("component_id"))
+    alone = placed.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
+    return join_back(placed.where("n > 0"), smallest, "node").select("id", "n", "component_id").unionByName(alone).withColumnRenamed("n", "n_shingles")
 
 
 def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document, the one of the smallest id, of each group of similar ones; its columns are unchanged."""
-    found = similar_texts(docs, id_col, text_col, size, percent)
-    dropped = saved(found.where("id != component_id").select(F.col("id").alias("other")).distinct(), "similar")
-    return docs.join(dropped, docs[id_col] == dropped["other"], "left_anti")
+    """``docs`` with one row of each group of similar texts; its columns are unchanged.
+
+    The row of the smallest id stays, null ids coming last. Rows are told apart by id and text: different texts under one id are
+    judged each by itself, and of a row repeated with both one stays. Null texts and texts without words are similar to nothing and all stay.
+    """
+    placed = _members(docs, id_col, text_col, size, percent).where("n > 0")
+    order = F.struct(F.col("id").isNull().alias("none"), "id", "key")
+    best = placed.groupBy("node").agg(F.min(order).alias("best"))
+    named = join_back(placed, best, "node").select("id", "key", F.struct("id", "key").eqNullSafe(F.struct("best.id", "best.key")).alias("stays"))
+    rows = named.groupBy("id", "key", "stays").agg(F.count("*").alias("times")).where("not stays or times > 1")
+    rows = saved(rows.select("id", "key.a", "key.b", "stays"), "similar")
+    key = text_key(F.coalesce(F.col(text_col), F.lit("")))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"), key["a"].alias("a"), key["b"].alias("b"))
+    kept = exclude_null_safe(keyed, rows, ["id", "a", "b"])
+    repeated = rows.where("stays").select(*[F.col(c).alias(f"r_{c}") for c in ("id", "a", "b")])
+    if not repeated.isEmpty():
+        same = F.col("id").eqNullSafe(F.col("r_id")) & (F.col("a") == F.col("r_a")) & (F.col("b") == F.col("r_b"))
+        again = keyed.join(repeated, same, "left_semi").groupBy("id", "a", "b").agg(F.first("doc").alias("doc"))
+        kept = kept.unionByName(again.select(*keyed.columns))
+    return kept.select("doc.*")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
