@@ -14,6 +14,8 @@ from claimlens.session import shared_dir
 
 #: The six ASCII white space characters.
 SPACES = " \t\n\x0b\x0c\r"
+#: Tables of so many short rows, some 100 MB in memory, are sent to all executors rather than moving texts to them.
+BROADCAST_ROWS = 1_000_000
 #: Spark removes a query's shuffle files at its end, rather than when the driver happens to collect garbage.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -55,6 +57,11 @@ def saved_at(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """A saved table of keys, marked for broadcast if it has at most BROADCAST_ROWS rows. Otherwise joins shuffle both sides."""
+    return F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
+
+
 class Scratch:
     """Tables that a long job saves on its way and removes as soon as later tables replace them."""
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import SPACES, saved, table
+from claimlens.llm.common import SPACES, broadcast_if_few, saved, table
 from claimlens.operators.joins import exclude_null_safe
 
 #: Digests with a larger share of the rows are certain to be found frequent; 1 / SUPPORT bounds their number.
@@ -64,11 +64,10 @@ def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """``docs`` with one row of every group of equal texts, all columns unchanged."""
     groups = saved(duplicate_groups(docs, id_col, text_col), "groups")
     kept = groups.where("kept").select("id", "digest", "size")
-    # Spark broadcasts the dropped rows while they are few, but knows that only of a saved table. Otherwise all texts are shuffled.
     dropped = saved(groups.where("not kept").select("id", "digest", "size").distinct(), "dropped")
     names = {"id": F.col(id_col), "digest": text_digest(F.col(text_col)), "size": F.coalesce(F.length(text_col), F.lit(0))}
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), *[v.alias(k) for k, v in names.items()])
-    whole = exclude_null_safe(keyed, dropped, ["id", "digest", "size"])
+    whole = exclude_null_safe(keyed, broadcast_if_few(dropped), ["id", "digest", "size"])
     # A row repeated with its id is among the dropped and the kept ones: one of its copies stays.
     repeated = dropped.withColumn("found", F.lit(True)).join(
         kept.select(*[F.col(c).alias(f"k_{c}") for c in kept.columns]),

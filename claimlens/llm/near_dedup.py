@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimlens.llm.common import Scratch, saved, table, text_key
+from claimlens.llm.common import Scratch, broadcast_if_few, saved, table, text_key
 from claimlens.llm.components import components
 from claimlens.llm.words import hashed_runs, hashed_words, mix
 from claimlens.operators.joins import exclude_null_safe, join_back
@@ -238,9 +238,9 @@ def _members(docs: DataFrame, id_col: str, text_col: str, size: int, percent: in
     meeting = scratch.save(_shared(meeting), "meetings")
     scratch.remove("parts-met")
     pairs = scratch.save(_close(_meetings(meeting), short, percent), "pairs")
-    # Only texts of these pairs are read again, in later turns too. Spark knows how few they are once they are saved.
+    # Only texts of these pairs are read again, in later turns too.
     wanted = scratch.save(sets.join(pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct(), "node", "left_semi").select("key", "node"), "wanted")
-    found = join_back(texts.select("key", "text"), wanted, "key")
+    found = join_back(texts.select("key", "text"), broadcast_if_few(wanted), "key")
     bodies = scratch.save(found.groupBy("node").agg(F.first("text").alias("text")), "bodies")
     links = []
     while not pairs.isEmpty():
@@ -290,7 +290,7 @@ def drop_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = saved(rows.select("id", "key.a", "key.b", "stays"), "similar")
     key = text_key(F.coalesce(F.col(text_col), F.lit("")))
     keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), F.col(id_col).alias("id"), key["a"].alias("a"), key["b"].alias("b"))
-    kept = exclude_null_safe(keyed, rows, ["id", "a", "b"])
+    kept = exclude_null_safe(keyed, broadcast_if_few(rows), ["id", "a", "b"])
     repeated = rows.where("stays").select(*[F.col(c).alias(f"r_{c}") for c in ("id", "a", "b")])
     if not repeated.isEmpty():
         same = F.col("id").eqNullSafe(F.col("r_id")) & (F.col("a") == F.col("r_a")) & (F.col("b") == F.col("r_b"))
