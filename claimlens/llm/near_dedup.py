@@ -1,11 +1,11 @@
-"""Exact Jaccard similarity join of texts by parity sketches.
+"""Exact Jaccard similarity join of texts by their smallest shingles.
 
-A text is a set of word shingles. Hashing every shingle to one bit and taking the XOR gives a sketch in which two sets differ in at most as
-many bits as they have shingles not in common. Sets as similar as asked therefore agree in whole parts of sketches
-that have more parts than they may differ in bits. Texts meet in an equi-join on parts and are then compared in full.
-As they agree in several parts, each text can skip its most common ones, which a passage in many texts brings about.
+A text is a set of word shingles in the order of their hashes. Sets as similar as asked have their smallest common shingles near the
+beginning of both, so texts meet in an equi-join on their first shingles and are then compared in full.
+As each names a few more than needed, it can skip its most common ones, which a passage in many texts brings about.
 
-Where few texts meet, each is compared with each, if a short sketch of the whole set doesn't already differ too much.
+Each text is first compared with the one it most likely copies. That links most copies, and only texts not yet linked are of interest to each other.
+Where few of them meet, each is compared with each, if sizes and a short sketch of the whole set don't already differ too much.
 Where many texts meet, each is compared with one leader only. Of two texts that are linked while one isn't linked to the
 leader, both differ from the leader in a common shingle, so the rest meets again on those differences. The rarest ones are
 used first: what only the leader has is a difference of all others and would bring them all together again.
@@ -26,45 +26,22 @@ from claimlens.llm.components import components
 from claimlens.llm.words import hashed_runs, hashed_words, mix
 from claimlens.operators.joins import exclude_null_safe, join_back
 
-#: Sizes in one band differ by this factor at most. It must exceed the inverse of any similarity used.
-BAND = 1.5
 #: So many texts that meet are compared with each other directly.
 FEW = 24
 #: Bits of the short sketch that tells most texts apart without reading them again.
 SHORT = 1 << 10
-#: Bits in a part of a sketch.
-PART = 1 << 12
-#: Pairs are compared in so many turns, as each carries a text through a shuffle.
-TURNS = 4
 
 
-def sketch_parts(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, list[int]]:
-    """Hashes of the sketch's parts, for the band of the set's size and for the next if partners may be there.
+def first_shingles(shingles: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Of a sorted set, the shingles by which it meets its partners, and how many of them it can skip if all skip by the same order.
 
-    The lowest bit tells the two bands apart. The second result has, by that bit, how many parts can be skipped: one less than partners
-    have in common, if all skip by the same order.
+    Partners have at least ``percent`` hundredths of either set in common, so the k-th common shingle comes at most k - 1 places after
+    those that may be missing from the other. With k growing with the set, what can be skipped is one less than the smallest partner's k.
     """
-    n, out, spare = len(shingles), [], [0, 0]
-    band = int(np.floor(np.log(n) / np.log(BAND) + 1e-9))
-    for b in (band, band + 1):
-        if b > band and 100 * n < percent * np.floor(BAND**b):
-            break
-        most = int(2 * np.ceil(BAND ** (b + 1)) * (100 - percent) / (100 + percent))  # bits that partners may differ in
-        parts = most + 1 + most // 4
-        bits, times = np.unique(mix(shingles + np.uint64(b)) % np.uint64(parts * PART), return_counts=True)
-        bits = bits[times % 2 == 1]
-        of = bits // np.uint64(PART)
-        filled = np.flatnonzero(np.r_[True, of[1:] != of[:-1]]) if len(of) else np.zeros(0, int)
-        sums = np.add.reduceat(mix(bits), filled) if len(filled) else np.zeros(0, np.uint64)
-        names = of[filled]
-        # Partners agree in at least parts - most of them. Empty parts can be left out if there are fewer.
-        spare[b % 2] = max(0, len(filled) - most - 1)
-        if parts - len(filled) >= parts - most:
-            empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), names)
-            names, sums = np.append(names, empty), np.append(sums, np.zeros(len(empty), np.uint64))
-        keys = mix(sums + names * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b))
-        out.append(keys & ~np.uint64(1) | np.uint64(b % 2))
-    return np.concatenate(out), spare
+    n = len(shingles)
+    more = lambda size: size * (100 - percent) // 400
+    least = -(-n * percent // 100)
+    return shingles[: n - least + 1 + more(n)], more(least)
 
 
 def short_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -85,16 +62,16 @@ def _sketch(size: int, percent: int):
                     n.append(len(s))
                     a.append(int(np.add.reduce(mix(s)).view(np.int64)) if len(s) else 0)
                     b.append(int(np.bitwise_xor.reduce(mix(s + np.uint64(1))).view(np.int64)) if len(s) else 0)
-                    parts, skipped = sketch_parts(s, percent) if len(s) else (s, [0, 0])
-                    keys.append(parts.view(np.int64))
+                    first, skipped = first_shingles(s, percent) if len(s) else (s, 0)
+                    keys.append(first.view(np.int64))
                     spare.append(skipped)
                     short.append(short_sketch(s))
                 stops = np.cumsum([0, *map(len, keys)])
                 lists = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(np.concatenate(keys)))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), part.column("key"), pa.array(n, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), lists]
-                    + [pa.array(c, pa.list_(pa.int64())) for c in (spare, short)],
-                    names=["id", "key", "n", "a", "b", "parts", "spare", "short"],
+                    + [pa.array(spare, pa.int64()), pa.array(short, pa.list_(pa.int64()))],
+                    names=["id", "key", "n", "a", "b", "first", "spare", "short"],
                 )
 
     return sketch
@@ -149,9 +126,9 @@ def _compare(size: int, percent: int):
     return compare
 
 
-def _compared(pairs: DataFrame, bodies: DataFrame, turn: int, size: int, percent: int) -> DataFrame:
+def _compared(pairs: DataFrame, bodies: DataFrame, turn: int, turns: int, size: int, percent: int) -> DataFrame:
     """The result of comparing each text with its leader, for the leaders whose turn it is."""
-    mine = F.pmod(F.xxhash64("v"), F.lit(TURNS)) == turn
+    mine = F.pmod(F.xxhash64("v"), F.lit(turns)) == turn
     leaders = bodies.select(F.col("node").alias("v"), F.col("text").alias("leader_text")).where(mine)
     both = join_back(pairs.where(mine), bodies.withColumnRenamed("node", "u"), "u")
     both = join_back(both, leaders, "v")
@@ -168,11 +145,21 @@ def _pairs(meeting: DataFrame) -> DataFrame:
     return join_back(pairs, followers, "v").select("u", "weight", "v", (F.col("followers") == 1).alias("settled"), (F.col("followers") > FEW).alias("many"))
 
 
-def _meetings(meeting: DataFrame) -> DataFrame:
-    """As _pairs for large groups; in groups of at most FEW every two texts that may be linked are a pair."""
+def _likeliest(meeting: DataFrame) -> DataFrame:
+    """Each text with the one leader that it shares most keys with."""
+    leaders = meeting.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("leader"))
+    pairs = join_back(meeting, leaders, "key").select(F.col("node").alias("u"), "weight", F.col("leader.node").alias("v")).where("u != v")
+    shared = pairs.groupBy("u", "v").agg(F.count("*").alias("shared"), F.first("weight").alias("weight"))
+    best = shared.groupBy("u").agg(F.max(F.struct("shared", "v", "weight")).alias("best"))
+    return best.select("u", "best.weight", "best.v", F.lit(True).alias("settled"), F.lit(False).alias("many"))
+
+
+def _meetings(meeting: DataFrame, percent: int) -> DataFrame:
+    """As _pairs for large groups; in groups of at most FEW every two texts that may be linked, and aren't yet, are a pair."""
     few = meeting.where(F.col("times") <= FEW)
-    other = few.select("key", F.col("node").alias("v"), F.col("open").alias("v_open"), F.col("sure").alias("v_sure"))
-    direct = few.join(other, "key").where("node > v and (open or v_open) and (sure or v_sure)").select(F.col("node").alias("u"), "weight", "v").distinct()
+    other = few.select("key", *[F.col(c).alias(f"v_{c}") for c in ("node", "open", "sure", "n", "class")])
+    wanted = f"class != v_class and (open or v_open) and (sure or v_sure) and 100 * least(n, v_n) >= {percent} * greatest(n, v_n)"
+    direct = few.join(other, "key").where(f"node > v_node and {wanted}").select(F.col("node").alias("u"), "weight", F.col("v_node").alias("v")).distinct()
     return _pairs(meeting.where(F.col("times") > FEW)).unionByName(direct.withColumns({"settled": F.lit(True), "many": F.lit(False)}))
 
 
@@ -199,66 +186,88 @@ def _rarest(tried: DataFrame) -> DataFrame:
     return few.select(*columns).unionByName(ranked.select(*columns))
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """Rows whose key has several nodes, one of them open and one of them sure."""
-    times = rows.groupBy("key").agg(F.count("*").alias("times"), F.max("open").alias("any"), F.max("sure").alias("some"))
-    return join_back(rows, times.where("times > 1 and any and some").select("key", "times"), "key")
+def _shared(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rows whose key has nodes that aren't all linked already, one of them open and one of them sure, with the nodes' sizes and classes."""
+    rows = join_back(rows, nodes, "node")
+    times = rows.groupBy("key").agg(
+        F.count("*").alias("times"), F.max("open").alias("any"), F.max("sure").alias("some"), (F.min("class") != F.max("class")).alias("apart")
+    )
+    return join_back(rows, times.where("apart and any and some").select("key", "times"), "key")
 
 
 def _uncrowded(met: DataFrame, spare: DataFrame) -> DataFrame:
-    """The parts that texts meet in, without the most common ones that each can skip."""
-    band = F.col("key").bitwiseAND(F.lit(1)).cast("int")
-    own = Window.partitionBy("node", band).orderBy(F.desc("times"), F.desc("key"))  # holds parts of one text
-    return met.withColumn("rank", F.row_number().over(own)).join(spare, "node").where(F.col("rank") > F.col("spare")[band])
+    """The shingles that texts meet in, without the most common ones that each can skip."""
+    own = Window.partitionBy("node").orderBy(F.desc("times"), F.desc("key"))  # holds first shingles of one text
+    return met.withColumn("rank", F.row_number().over(own)).join(spare, "node").where(F.col("rank") > F.col("spare"))
+
+
+def _classes(nodes: DataFrame, links: list[DataFrame]) -> DataFrame:
+    """``nodes`` with the class that the links put each in."""
+    roots = components(reduce(DataFrame.unionByName, links)).select(F.col("u").alias("node"), F.col("v").alias("root"))
+    return join_back(nodes, roots, "node", "left").withColumn("class", F.coalesce("root", "node")).drop("root")
 
 
 def _members(docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:
     """Rows with words as (id, key, n, node), where linked ones have the same node, and others with a null node. ``key`` is the text's fingerprint."""
     texts = docs.select(F.col(id_col).alias("id"), text_key(F.coalesce(F.col(text_col), F.lit(""))).alias("key"), F.col(text_col).alias("text"))
     kind = docs.schema[id_col].dataType.simpleString()
-    columns = "key struct<a:bigint,b:bigint>, n long, a long, b long, parts array<bigint>, spare array<bigint>, short array<bigint>"
+    columns = "key struct<a:bigint,b:bigint>, n long, a long, b long, first array<bigint>, spare long, short array<bigint>"
     made = texts.mapInArrow(_sketch(size, percent), f"id {kind}, {columns}")
     scratch = Scratch(docs.sparkSession)
     rows = scratch.save(made.withColumn("row", F.monotonically_increasing_id()), "sketches")  # row is fixed by saving
     # Equal sets are one node from here on.
     sets = scratch.save(rows.where("n > 0").groupBy("a", "b").agg(F.min("row").alias("node"), F.min_by("key", "row").alias("key")), "sets")
-    parts = rows.join(sets.select("node"), F.col("row") == F.col("node"), "left_semi").select(F.explode("parts").alias("key"), F.col("row").alias("node"))
-    # Most parts are of one text only. Saving the others first means that the two large shuffles never fill the disks together.
-    times = scratch.save(parts.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "parts-repeated")
-    met = scratch.save(join_back(parts, times, "key"), "parts-shared")
+    first = rows.join(sets.select("node"), F.col("row") == F.col("node"), "left_semi").select(F.explode("first").alias("key"), F.col("row").alias("node"))
+    # Most shingles are of one text only. Saving the others first means that the two large shuffles never fill the disks together.
+    times = scratch.save(first.groupBy("key").agg(F.count("*").alias("times")).where("times > 1"), "repeated")
+    met = scratch.save(join_back(first, times, "key"), "shared")
     met = _uncrowded(met, rows.select(F.col("row").alias("node"), "spare"))
-    met = scratch.save(met.select("key", "node", "times"), "parts-met")
+    met = scratch.save(met.select("key", "node", "times"), "met")
     short = rows.select(F.col("row").alias("node"), "n", "short").join(met.select("node").distinct(), "node", "left_semi")
     short = scratch.save(short, "short")
     rows = scratch.save(rows.select("id", "key", "n", "a", "b"), "sizes")
-    scratch.remove("sketches", "parts-repeated", "parts-shared")
+    scratch.remove("sketches", "repeated", "shared")
+    total = max(1, rows.count())
+
+    def bodies(pairs: DataFrame) -> DataFrame:
+        wanted = sets.join(pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct(), "node", "left_semi").select("key", "node")
+        found = join_back(texts.select("key", "text"), broadcast_if_few(scratch.save(wanted, "wanted")), "key")
+        return scratch.save(found.groupBy("node").agg(F.first("text").alias("text")), "bodies")
+
+    def compared(pairs: DataFrame, read: DataFrame) -> DataFrame:
+        # Each pair carries a text through a shuffle. So many turns keep that below the size of the corpus.
+        turns = 1 + 2 * pairs.count() // total
+        return reduce(DataFrame.unionByName, [scratch.save(_compared(pairs, read, turn, turns, size, percent), "compared") for turn in range(turns)])
+
     # Who meets most others leads. The order is fixed, so followers' groups get ever lower leaders and come to an end.
     weights = met.groupBy("node").agg(F.sum("times").alias("weight"))
     meeting = join_back(met.drop("times"), weights, "node").withColumns({"open": F.lit(True), "sure": F.lit(True)})
-    meeting = scratch.save(_shared(meeting), "meetings")
-    scratch.remove("parts-met")
-    pairs = scratch.save(_close(_meetings(meeting), short, percent), "pairs")
-    # Only texts of these pairs are read again, in later turns too.
-    wanted = scratch.save(sets.join(pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct(), "node", "left_semi").select("key", "node"), "wanted")
-    found = join_back(texts.select("key", "text"), broadcast_if_few(wanted), "key")
-    bodies = scratch.save(found.groupBy("node").agg(F.first("text").alias("text")), "bodies")
+    nodes = short.select("node", "n", F.col("node").alias("class"))
+    meeting = scratch.save(_shared(meeting, nodes), "meetings")
+    scratch.remove("met")
     links = []
+    pairs = scratch.save(_close(_likeliest(meeting), short, percent), "pairs")
+    if not pairs.isEmpty():
+        links.append(scratch.save(compared(pairs, bodies(pairs)).where("linked").select("u", "v"), "links"))
+        nodes = scratch.save(_classes(short.select("node", "n"), links), "classes")
+        meeting = scratch.save(_shared(meeting.select("key", "node", "weight", "open", "sure"), nodes), "meetings-left")
+        scratch.remove("pairs", "compared", "bodies", "wanted", "meetings")
+    pairs = scratch.save(_close(_meetings(meeting, percent), short, percent), "pairs")
+    read = bodies(pairs)  # Only texts of these pairs are read again, in later turns too.
     while not pairs.isEmpty():
-        tried = reduce(DataFrame.unionByName, [scratch.save(_compared(pairs, bodies, turn, size, percent), "compared") for turn in range(TURNS)])
-        scratch.remove("pairs", "meetings")
+        tried = compared(pairs, read)
+        scratch.remove("pairs", "meetings", "meetings-left")
         links.append(scratch.save(tried.where("linked").select("u", "v"), "links"))
-        meeting = scratch.save(_shared(_rarest(tried)).select("key", "node", "weight", "open", "sure", "times"), "meetings")
+        meeting = scratch.save(_shared(_rarest(tried), nodes), "meetings")
         scratch.remove("compared")  # the lists of differences are by far larger than the links
-        pairs = scratch.save(_close(_meetings(meeting), short, percent), "pairs")
+        pairs = scratch.save(_close(_meetings(meeting, percent), short, percent), "pairs")
     member = sets.select("a", "b", "node")
     if links:
-        roots = components(reduce(DataFrame.unionByName, links)).select(F.col("u").alias("node"), F.col("v").alias("root"))
-        member = join_back(member, roots, "node", "left")
-        member = member.select("a", "b", F.coalesce("root", "node").alias("node"))
+        member = _classes(member, links).select("a", "b", F.col("class").alias("node"))
     placed = join_back(rows.where("n > 0"), member, ["a", "b"]).select("id", "key", "n", "node")
     alone = rows.where("n = 0").select("id", "key", "n", F.lit(None).cast("long").alias("node"))
     placed = scratch.save(placed.unionByName(alone), "members")
-    scratch.remove("sets", "bodies", "short", "links", "sizes", "meetings", "pairs", "wanted")
+    scratch.remove("sets", "bodies", "short", "links", "sizes", "meetings", "meetings-left", "pairs", "wanted", "classes")
     return placed
 
 
