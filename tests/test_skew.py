@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from claimlens.operators.joins import exclude, join_back, keep
 from claimlens.operators.snapshots import flag_first, latest_snapshot
+from claimlens.plans import vocabulary
+from claimlens.session import FILE_COMPRESSION
+from tables import build, day
 
 SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -105,3 +108,19 @@ def test_latest_snapshot_splits_a_hot_key(small_partitions):
     got = latest.agg(F.count(F.when(F.col("k") == "hot", 1)).alias("hot"))
     assert got.collect()[0]["hot"] == 10000
     assert "skew=true" in _final_plan(got)
+
+
+def test_a_large_table_in_small_files_is_not_planned_as_a_broadcast(spark):
+    """Rows are made up. In a session with Spark's own factor, file sizes alone would have the member months broadcast."""
+    rows = [{"mbr_id": f"M{i // 12}", "calendar_date": day(31 * (i % 12)), "dual_ind": "N"} for i in range(6000)]
+    folder = build(spark, {"enrollment": rows}).folder
+    before = {k: spark.conf.get(k) for k in (FILE_COMPRESSION[0], "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set(FILE_COMPRESSION[0], "1.0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        joined = vocabulary.join_composite_key(spark, folder)
+        assert "BroadcastHashJoin" not in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.count() == 6000
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
