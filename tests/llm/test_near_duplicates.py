@@ -85,3 +85,34 @@ def test_all_stages_on_odd_rows(spark, tmp_path):
     ids = {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
     assert not ids & {202, 203, 204, 206} and len(ids & {0, 200, 201}) == 1
     assert len(ids & set(range(2, 120))) > 105
+
+
+def test_copies_are_compared_with_a_leader_rather_than_each_other(spark, monkeypatch):
+    let_workers_import(spark)
+    compared, own = set(), near_dedup._compared
+
+    def noted(pairs, *rest):
+        compared.update(map(tuple, pairs.select("u", "v").collect()))
+        return own(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_compared", noted)
+    words = _text(7, 150).split()
+    texts = [" ".join([*words[:i], "changed", *words[i + 1 :]]) for i in range(0, 140, 7)]
+    got = near_dedup.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["component_id"] for r in got.collect()} == {0}
+    assert len(compared) < 3 * len(texts)
+
+
+def test_partners_share_a_first_shingle_that_neither_skips():
+    rng = np.random.default_rng(5)
+    for percent in (80, 90):
+        for _ in range(500):
+            a = rng.integers(1, 1 << 60, rng.integers(1, 300)).astype(np.uint64)
+            lost = int(rng.integers(0, len(a) * (100 - percent) // 100 + 1))
+            b = np.r_[a[lost:], rng.integers(1, 1 << 60, rng.integers(0, 20)).astype(np.uint64)]
+            a, b = np.unique(a), np.unique(b)
+            if 100 * len(np.intersect1d(a, b)) < percent * len(np.union1d(a, b)):
+                continue
+            # Some order by which both skip, such as how common shingles are.
+            left = [sorted(first.tolist(), key=lambda x: x % 1009)[spare:] for first, spare in (near_dedup.first_shingles(s, percent) for s in (a, b))]
+            assert set(left[0]) & set(left[1])
