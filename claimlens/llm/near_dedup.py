@@ -6,9 +6,9 @@ As each names a few more than needed, it can skip its most common ones, which a
 
 Each text is first compared with the one it most likely copies. That links most copies, and only texts not yet linked are of interest to each other.
 Where few of them meet, each is compared with each, if sizes and a short sketch of the whole set don't already differ too much.
-Where many texts meet, each is compared with one leader only. Of two texts that are linked while one isn't linked to the
-leader, both differ from the leader in a common shingle, so the rest meets again on those differences. The rarest ones are
-used first: what only the leader has is a difference of all others and would bring them all together again.
+Where many texts meet, one task holds the sketches of up to MEETING texts, and more are split into blocks that meet two by two. Texts close to none but
+those they are linked with drop out. The others are read again and compared in the same way, nearest first, and only until they are linked, so that links
+and comparisons in full grow with the number of texts rather than of pairs.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimlens.llm.common import Scratch, broadcast_if_few, saved, table, text_key
@@ -28,6 +28,8 @@ from claimlens.operators.joins import exclude_null_safe, join_back
 
 #: So many texts that meet are compared with each other directly.
 FEW = 24
+#: Sketches, and shingles of texts, that one task holds of a larger meeting's block.
+MEETING, MEETING_SHINGLES = 1 << 14, 1 << 20
 #: Bits of the short sketch that tells most texts apart without reading them again.
 SHORT = 1 << 10
 
@@ -77,122 +79,157 @@ def _sketch(size: int, percent: int):
     return sketch
 
 
-def _needed(size: int, leader: int, differences: int, percent: int) -> tuple[int, int]:
-    """How many of a text's first differences from a leader it must name to meet its partners, and how many if they name few.
-
-    Say x isn't linked to the leader but to y, and D are the differences from the leader in an order common to all. x and y then differ
-    from each other in |Dx| + |Dy| - 2 |Dx and Dy| shingles, fewer than x and the leader up to what y is larger by. So more than
-    about half of Dy is in Dx, and one of the common ones is among the first half of Dy. The same half does for x if y isn't linked to the leader
-    either. If it is, Dy may be small, and x must name more, which need to meet only first halves. What comes before the first common one
-    is a difference of x and y, so x never has to name more than one above the differences that partners may have.
-    """
-    spare = max(0, size - leader) * (100 - percent)
-    half = max(0, differences * (100 + percent) - spare) // (2 * (100 + percent))
-    most = min(differences, size * (100 - percent) // percent + 1)
-    return min(differences - half, most), most
-
-
 def _compare(size: int, percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, leader = None, None
         for batch in batches:
-            out = {"u": [], "weight": batch.column("weight"), "v": [], "many": batch.column("many"), "linked": [], "names": [], "sure": [], "most": []}
+            linked = []
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
-                words, at = hashed_words(part.column("text"))
-                heads = part.column("leader_text")
-                for r, (u, v) in enumerate(zip(part.column("u").to_pylist(), part.column("v").to_pylist(), strict=True)):
+                own, heads = _shingle_sets(part.column("text"), size), part.column("leader_text")
+                for r, v in enumerate(part.column("v").to_pylist()):
                     if v != last:
-                        last, leader = v, np.unique(hashed_runs(hashed_words(heads.slice(r, 1))[0], size))
-                    own = np.unique(hashed_runs(words[at[r] : at[r + 1]], size))
-                    added = np.setdiff1d(own, leader, assume_unique=True)
-                    common = len(own) - len(added)
-                    lost = np.setdiff1d(leader, own, assume_unique=True)
-                    out["u"].append(u)
-                    out["v"].append(v)
-                    out["linked"].append(100 * common >= percent * (len(own) + len(lost)))
-                    if part.column("settled")[r].as_py():
-                        for column in ("names", "sure", "most"):
-                            out[column].append(None)
-                        continue
-                    names = mix(np.r_[added, lost] + mix(np.full(1, v, np.uint64))).view(np.int64)
-                    sure, most = _needed(len(own), len(leader), len(names), percent)
-                    out["names"].append(names if part.column("many")[r].as_py() else names[:most])
-                    out["sure"].append(sure)
-                    out["most"].append(sure if out["linked"][-1] else most)
-            kinds = {"linked": pa.bool_(), "names": pa.list_(pa.int64()), "sure": pa.int64(), "most": pa.int64()}
-            yield pa.RecordBatch.from_pydict(out | {k: pa.array(out[k], kind) for k, kind in kinds.items()})
+                        last, leader = v, _shingle_sets(heads.slice(r, 1), size)[0]
+                    linked.append(_linked(own[r], leader, percent))
+            yield pa.RecordBatch.from_arrays([batch.column("u"), batch.column("v"), pa.array(linked, pa.bool_())], names=["u", "v", "linked"])
 
     return compare
 
 
+def _shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    words, at = hashed_words(texts)
+    return [np.unique(hashed_runs(words[i:j], size)) for i, j in zip(at[:-1], at[1:], strict=True)]
+
+
+def _linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
 def _compared(pairs: DataFrame, bodies: DataFrame, turn: int, turns: int, size: int, percent: int) -> DataFrame:
     """The result of comparing each text with its leader, for the leaders whose turn it is."""
     mine = F.pmod(F.xxhash64("v"), F.lit(turns)) == turn
     leaders = bodies.select(F.col("node").alias("v"), F.col("text").alias("leader_text")).where(mine)
     both = join_back(pairs.where(mine), bodies.withColumnRenamed("node", "u"), "u")
     both = join_back(both, leaders, "v")
-    return both.mapInArrow(_compare(size, percent), "u long, weight long, v long, many boolean, linked boolean, names array<bigint>, sure long, most long")
+    return both.mapInArrow(_compare(size, percent), "u long, v long, linked boolean")
 
 
-def _pairs(meeting: DataFrame) -> DataFrame:
-    """Each text (u) with the leaders (v) of the keys it has: those of the highest weight, then node."""
+def _led(meeting: DataFrame) -> DataFrame:
+    """Each text (u) with the leader (v) of each key it has: the text of the highest weight, then node."""
     leaders = meeting.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("leader"))
-    pairs = join_back(meeting, leaders, "key").select(F.col("node").alias("u"), "weight", F.col("leader.node").alias("v"))
-    pairs = pairs.where("u != v").distinct()
-    followers = pairs.groupBy("v").agg(F.count("*").alias("followers"))
-    # A lone follower has nobody left to meet. Among few, any order of the differences will do.
-    return join_back(pairs, followers, "v").select("u", "weight", "v", (F.col("followers") == 1).alias("settled"), (F.col("followers") > FEW).alias("many"))
+    return join_back(meeting, leaders, "key").withColumnsRenamed({"node": "u"}).withColumn("v", F.col("leader.node"))
 
 
 def _likeliest(meeting: DataFrame) -> DataFrame:
     """Each text with the one leader that it shares most keys with."""
-    leaders = meeting.groupBy("key").agg(F.max(F.struct("weight", "node")).alias("leader"))
-    pairs = join_back(meeting, leaders, "key").select(F.col("node").alias("u"), "weight", F.col("leader.node").alias("v")).where("u != v")
-    shared = pairs.groupBy("u", "v").agg(F.count("*").alias("shared"), F.first("weight").alias("weight"))
-    best = shared.groupBy("u").agg(F.max(F.struct("shared", "v", "weight")).alias("best"))
-    return best.select("u", "best.weight", "best.v", F.lit(True).alias("settled"), F.lit(False).alias("many"))
+    shared = _led(meeting).where("u != v").groupBy("u", "v").agg(F.count("*").alias("shared"))
+    return shared.groupBy("u").agg(F.max(F.struct("shared", "v")).alias("best")).select("u", "best.v")
 
 
-def _meetings(meeting: DataFrame, percent: int) -> DataFrame:
-    """As _pairs for large groups; in groups of at most FEW every two texts that may be linked, and aren't yet, are a pair."""
+def _few(meeting: DataFrame, percent: int) -> DataFrame:
+    """Where at most FEW meet, every two texts that may be linked and aren't yet."""
     few = meeting.where(F.col("times") <= FEW)
-    other = few.select("key", *[F.col(c).alias(f"v_{c}") for c in ("node", "open", "sure", "n", "class")])
-    wanted = f"class != v_class and (open or v_open) and (sure or v_sure) and 100 * least(n, v_n) >= {percent} * greatest(n, v_n)"
-    direct = few.join(other, "key").where(f"node > v_node and {wanted}").select(F.col("node").alias("u"), "weight", F.col("v_node").alias("v")).distinct()
-    return _pairs(meeting.where(F.col("times") > FEW)).unionByName(direct.withColumns({"settled": F.lit(True), "many": F.lit(False)}))
+    other = few.select("key", *[F.col(c).alias(f"v_{c}") for c in ("node", "n", "class")])
+    wanted = f"node > v_node and class != v_class and 100 * least(n, v_n) >= {percent} * greatest(n, v_n)"
+    return few.join(other, "key").where(wanted).select(F.col("node").alias("u"), F.col("v_node").alias("v")).distinct()
 
 
 def _close(pairs: DataFrame, short: DataFrame, percent: int) -> DataFrame:
-    """Pairs without those that only ask for a link and can't be linked, as their sizes or short sketches differ too much."""
+    """Pairs without those that can't be linked, as their sizes or short sketches differ too much."""
     for side in ("u", "v"):
         pairs = join_back(pairs, short.select(F.col("node").alias(side), F.col("n").alias(f"n_{side}"), F.col("short").alias(f"short_{side}")), side)
     bits = F.aggregate(F.zip_with("short_u", "short_v", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
     apart = F.greatest(bits, F.abs(F.col("n_u") - F.col("n_v")))  # at least so many shingles aren't in common
-    may_link = apart * (100 + percent) <= (F.col("n_u") + F.col("n_v")) * (100 - percent)
-    return pairs.where(~F.col("settled") | may_link).select("u", "weight", "v", "settled", "many")
+    return pairs.where(apart * (100 + percent) <= (F.col("n_u") + F.col("n_v")) * (100 - percent)).select("u", "v")
+
+
+def _blocks(members: DataFrame, load: Column, most: int) -> GroupedData:
+    """Texts (node) of each meeting (v) in groups of two blocks, each of a load of about ``most``, so that every two texts are in a group.
+
+    ``side`` tells the blocks of a group apart. A meeting that fits into one block is one group.
+    """
+    parts = members.groupBy("v").agg((1 + F.floor(F.sum(load) / most)).alias("parts"))
+    rows = join_back(members, parts, "v").withColumn("side", F.expr("pmod(xxhash64(node), parts)"))
+    rows = rows.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)"))).drop("parts")
+    return rows.withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("other").groupBy("v", "low", "high")
+
 
+def close_texts(n: np.ndarray, short: np.ndarray, side: np.ndarray, kind: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For texts in turn, those of the other side (of their own, if it is the only one) that may be linked with them, nearest first.
 
-def _rarest(tried: DataFrame) -> DataFrame:
-    """The differences that each text must name. Where many follow a leader, the rarest come first; those of one text alone count but meet nobody."""
-    node = (F.col("u").alias("node"), "weight", (~F.col("linked")).alias("open"))
-    few = tried.where("not many").select(F.posexplode("names").alias("rank", "key"), *node, "sure", "most").where("rank < most")
-    named = tried.where("many").select(F.explode("names").alias("key"), *node, "v", "sure", "most", F.size("names").alias("all"))
-    times = named.groupBy("key").agg(F.count("*").alias("times")).where("times > 1")
-    own = Window.partitionBy("node", "v")  # holds differences of one text from one leader
-    rank = F.col("all") - F.count("*").over(own) + F.row_number().over(own.orderBy("times", "key")) - 1
-    ranked = join_back(named, times, "key").withColumn("rank", rank).where("rank < most")
-    columns = ("key", "node", "weight", "open", (F.col("rank") < F.col("sure")).alias("sure"))
-    return few.select(*columns).unionByName(ranked.select(*columns))
+    Rows are in order of side and size n; ``short`` has their sketches. Texts of the most frequent ``kind`` have no turn: they needn't meet each other, and meet the others in theirs.
+    """
+    words = np.ascontiguousarray(short.view(np.uint64).T)
+    edge = int(np.searchsorted(side, side[0], "right"))
+    for i in np.flatnonzero(kind != np.bincount(kind).argmax()):
+        start, stop = (0, edge) if i >= edge or edge == len(n) else (edge, len(n))
+        low = start + np.searchsorted(n[start:stop], -(-n[i] * percent // 100))
+        high = start + np.searchsorted(n[start:stop], n[i] * 100 // percent, "right")
+        most = (n[low:high] + n[i]) * (100 - percent) // (100 + percent)
+        # A quarter of the sketch tells most texts apart.
+        apart = np.bitwise_count(words[:4, low:high] ^ words[:4, i, None]).sum(0, np.int64)
+        found = np.flatnonzero(apart <= most)
+        apart = apart[found] + np.bitwise_count(words[4:, low + found] ^ words[4:, i, None]).sum(0, np.int64)
+        near = apart <= most[found]
+        yield int(i), low + found[near][np.argsort(apart[near], kind="stable")]
+
+
+def _ordered(group: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """The group in the order of side and n, with these, and its classes numbered from 0."""
+    group = group.sort_by([("side", "ascending"), ("n", "ascending")])
+    return group, group.column("n").to_numpy(), group.column("side").to_numpy(), np.unique(group.column("class").to_numpy(), return_inverse=True)[1]
+
+
+def _undecided(percent: int):
+    def undecided(group: pa.Table) -> pa.Table:
+        """Texts that may be linked with one of another class."""
+        group, n, side, kind = _ordered(group)
+        short = group.column("short").combine_chunks().flatten().to_numpy().reshape(len(n), -1)
+        chosen = np.zeros(len(n), bool)
+        for i, near in close_texts(n, short, side, kind, percent):
+            near = near[kind[near] != kind[i]]
+            chosen[near] = True
+            chosen[i] |= len(near) > 0
+        return group.select(["v", "node", "n", "class"]).filter(pa.array(chosen))
+
+    return undecided
+
+
+def _join_up(size: int, percent: int):
+    def join_up(group: pa.Table) -> pa.Table:
+        """As many links as it takes to bring together all texts that are linked."""
+        group, n, side, kind = _ordered(group)
+        texts = group.column("text")
+        sets = [s for i in range(0, len(n), 500) for s in _shingle_sets(texts.slice(i, 500).combine_chunks(), size)]
+        links = []
+        for i, near in close_texts(n, np.stack([short_sketch(s) for s in sets]), side, kind.copy(), percent):
+            near = near[kind[near] != kind[i]]
+            while len(near):
+                j, near = near[0], near[1:]
+                if _linked(sets[i], sets[j], percent):
+                    links.append((i, j))
+                    kind[kind == kind[j]] = kind[i]
+                    near = near[kind[near] != kind[i]]
+        at = np.array(links, np.int64).reshape(-1, 2)
+        nodes = group.column("node").to_numpy()
+        return pa.table({"u": nodes[at[:, 0]], "v": nodes[at[:, 1]]})
+
+    return join_up
+
+
+def _crowds(meeting: DataFrame, short: DataFrame, percent: int) -> DataFrame:
+    """Where more than FEW meet, the texts (node) of each meeting (v) that may be linked with others and aren't yet. Keys of one leader are one meeting."""
+    members = _led(meeting.where(F.col("times") > FEW)).select("v", F.col("u").alias("node"), "n", "class").distinct()
+    members = join_back(members, short.select("node", "short"), "node")
+    return _blocks(members, F.lit(1), MEETING).applyInArrow(_undecided(percent), "v long, node long, n long, class long").distinct()
 
 
 def _shared(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Rows whose key has nodes that aren't all linked already, one of them open and one of them sure, with the nodes' sizes and classes."""
+    """Rows whose key has nodes that aren't all linked already, with the nodes' sizes and classes."""
     rows = join_back(rows, nodes, "node")
-    times = rows.groupBy("key").agg(
-        F.count("*").alias("times"), F.max("open").alias("any"), F.max("sure").alias("some"), (F.min("class") != F.max("class")).alias("apart")
-    )
-    return join_back(rows, times.where("apart and any and some").select("key", "times"), "key")
+    times = rows.groupBy("key").agg(F.count("*").alias("times"), (F.min("class") != F.max("class")).alias("apart"))
+    return join_back(rows, times.where("apart").select("key", "times"), "key")
 
 
 def _uncrowded(met: DataFrame, spare: DataFrame) -> DataFrame:
@@ -229,45 +266,46 @@ def _members(docs: DataFrame, id_col: str, text_col: str, size: int, percent: in
     scratch.remove("sketches", "repeated", "shared")
     total = max(1, rows.count())
 
-    def bodies(pairs: DataFrame) -> DataFrame:
-        wanted = sets.join(pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct(), "node", "left_semi").select("key", "node")
+    def bodies(nodes: DataFrame) -> DataFrame:
+        wanted = sets.join(nodes.distinct(), "node", "left_semi").select("key", "node")
         found = join_back(texts.select("key", "text"), broadcast_if_few(scratch.save(wanted, "wanted")), "key")
         return scratch.save(found.groupBy("node").agg(F.first("text").alias("text")), "bodies")
 
-    def compared(pairs: DataFrame, read: DataFrame) -> DataFrame:
+    def linked(pairs: DataFrame, read: DataFrame) -> DataFrame:
         # Each pair carries a text through a shuffle. So many turns keep that below the size of the corpus.
         turns = 1 + 2 * pairs.count() // total
-        return reduce(DataFrame.unionByName, [scratch.save(_compared(pairs, read, turn, turns, size, percent), "compared") for turn in range(turns)])
+        found = [scratch.save(_compared(pairs, read, turn, turns, size, percent).where("linked"), "links") for turn in range(turns)]
+        return reduce(DataFrame.unionByName, found).select("u", "v")
 
-    # Who meets most others leads. The order is fixed, so followers' groups get ever lower leaders and come to an end.
+    both = F.explode(F.array("u", "v")).alias("node")
+    # Who meets most others leads.
     weights = met.groupBy("node").agg(F.sum("times").alias("weight"))
-    meeting = join_back(met.drop("times"), weights, "node").withColumns({"open": F.lit(True), "sure": F.lit(True)})
-    nodes = short.select("node", "n", F.col("node").alias("class"))
-    meeting = scratch.save(_shared(meeting, nodes), "meetings")
+    meeting = join_back(met.drop("times"), weights, "node")
+    meeting = scratch.save(_shared(meeting, short.select("node", "n", F.col("node").alias("class"))), "meetings")
     scratch.remove("met")
     links = []
     pairs = scratch.save(_close(_likeliest(meeting), short, percent), "pairs")
     if not pairs.isEmpty():
-        links.append(scratch.save(compared(pairs, bodies(pairs)).where("linked").select("u", "v"), "links"))
+        links.append(linked(pairs, bodies(pairs.select(both))))
         nodes = scratch.save(_classes(short.select("node", "n"), links), "classes")
-        meeting = scratch.save(_shared(meeting.select("key", "node", "weight", "open", "sure"), nodes), "meetings-left")
-        scratch.remove("pairs", "compared", "bodies", "wanted", "meetings")
-    pairs = scratch.save(_close(_meetings(meeting, percent), short, percent), "pairs")
-    read = bodies(pairs)  # Only texts of these pairs are read again, in later turns too.
-    while not pairs.isEmpty():
-        tried = compared(pairs, read)
-        scratch.remove("pairs", "meetings", "meetings-left")
-        links.append(scratch.save(tried.where("linked").select("u", "v"), "links"))
-        meeting = scratch.save(_shared(_rarest(tried), nodes), "meetings")
-        scratch.remove("compared")  # the lists of differences are by far larger than the links
-        pairs = scratch.save(_close(_meetings(meeting, percent), short, percent), "pairs")
+        meeting = scratch.save(_shared(meeting.select("key", "node", "weight"), nodes), "meetings-left")
+        scratch.remove("pairs", "bodies", "wanted", "meetings")
+    pairs = scratch.save(_close(_few(meeting, percent), short, percent), "pairs")
+    crowds = scratch.save(_crowds(meeting, short, percent), "crowds")
+    scratch.remove("meetings", "meetings-left")
+    read = bodies(pairs.select(both).unionByName(crowds.select("node")))
+    if not pairs.isEmpty():
+        links.append(linked(pairs, read))
+    if not crowds.isEmpty():
+        met_again = _blocks(join_back(crowds, read, "node"), F.col("n"), MEETING_SHINGLES)
+        links.append(scratch.save(met_again.applyInArrow(_join_up(size, percent), "u long, v long"), "links"))
     member = sets.select("a", "b", "node")
     if links:
         member = _classes(member, links).select("a", "b", F.col("class").alias("node"))
     placed = join_back(rows.where("n > 0"), member, ["a", "b"]).select("id", "key", "n", "node")
     alone = rows.where("n = 0").select("id", "key", "n", F.lit(None).cast("long").alias("node"))
     placed = scratch.save(placed.unionByName(alone), "members")
-    scratch.remove("sets", "bodies", "short", "links", "sizes", "meetings", "meetings-left", "pairs", "wanted", "classes")
+    scratch.remove("sets", "bodies", "short", "links", "sizes", "meetings", "meetings-left", "pairs", "crowds", "wanted", "classes")
     return placed
 
 

@@ -116,3 +116,30 @@ def test_partners_share_a_first_shingle_that_neither_skips():
             # Some order by which both skip, such as how common shingles are.
             left = [sorted(first.tolist(), key=lambda x: x % 1009)[spare:] for first, spare in (near_dedup.first_shingles(s, percent) for s in (a, b))]
             assert set(left[0]) & set(left[1])
+
+
+def test_loose_near_copies_are_compared_in_full_once_each(spark, monkeypatch):
+    """Most of these texts are too far from any one leader, and they fill several blocks."""
+    let_workers_import(spark)
+    monkeypatch.setattr(near_dedup, "MEETING", 30)
+    monkeypatch.setattr(near_dedup, "MEETING_SHINGLES", 30 * 150)
+    compared, own = [], near_dedup._compared
+
+    def noted(pairs, *rest):
+        compared.extend(pairs.select("u", "v").collect())
+        return own(pairs, *rest)
+
+    monkeypatch.setattr(near_dedup, "_compared", noted)
+    rng, base = random.Random(8), _text(8, 150).split()
+    texts = [" ".join(f"y{rng.randrange(3)}" if rng.random() < 0.02 else w for w in base) for _ in range(120)]
+    sets = [{tuple(w[i : i + 3]) for i in range(len(w) - 2)} for w in map(str.split, texts)]
+    component = list(range(len(texts)))
+    for i in range(len(texts)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
+                low, high = sorted((component[i], component[j]))
+                component = [low if c == high else c for c in component]
+    assert 10 < len(set(component)) < 110
+    got = near_dedup.similar_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), size=3, percent=90)
+    assert {r["id"]: r["component_id"] for r in got.collect()} == dict(enumerate(component))
+    assert len(compared) <= len(texts)
