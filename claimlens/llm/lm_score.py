@@ -39,6 +39,19 @@ def from_planes(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
 
 
+def distinct_words_and_pairs(words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes of both, which have none in common, and where each word and pair stands among them.
+
+    Each kind is sorted by itself, which takes half the memory of sorting both at once.
+    """
+    single, word = np.unique(words, return_inverse=True)
+    double, pair = np.unique(pairs, return_inverse=True)
+    asked = np.concatenate([single, double])
+    asked.sort()
+    word, pair = np.searchsorted(asked, single).astype(np.int32)[word], np.searchsorted(asked, double).astype(np.int32)[pair]
+    return asked, word, pair
+
+
 class Block:
     """The words and pairs of a block's texts, as 56-bit hashes: odd for single words, even for pairs."""
 
@@ -51,9 +64,11 @@ class Block:
         before[self.firsts] = START
         one = np.uint64(1)
         pairs = (mix(before * np.uint64(0x9E3779B97F4A7C15) + words) >> SPARED) & ~one
-        self.asked, places = np.unique(np.r_[words >> SPARED | one, before[self.firsts] >> SPARED | one, pairs], return_inverse=True)
-        n = len(words)
-        self.word, self.pair = places[:n], places[-n:]
+        n, start = len(words), before[self.firsts] >> SPARED | one
+        words = words >> SPARED | one
+        del before
+        self.asked, places, self.pair = distinct_words_and_pairs(np.r_[words, start], pairs)
+        self.word = places[:n]
         self.start = places[n : n + 1]
         self.before = np.r_[self.start, self.word[:-1]][:n]
         self.before[self.firsts] = self.start

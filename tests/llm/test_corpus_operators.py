@@ -237,3 +237,11 @@ def test_chats_keep_maximal_conversations(spark):
         assert {r.conv_id for r in found} == {3, 5, 6, 7}
         assert sum(r.n_turns for r in found) == 3 + 1 + 7 + 1
     assert chat_format.render_chats(turns.limit(0)).count() == 0
+
+
+def test_words_and_pairs_are_numbered_in_one_sorted_list():
+    rng = np.random.default_rng(3)
+    words, pairs = (rng.integers(0, 400, size).astype(np.uint64) * np.uint64(2) + np.uint64(odd) for size, odd in ((900, 1), (700, 0)))
+    asked, word, pair = lm_score.distinct_words_and_pairs(words, pairs)
+    assert (asked == np.unique(np.r_[words, pairs])).all()
+    assert (asked[word] == words).all() and (asked[pair] == pairs).all()
