@@ -245,3 +245,19 @@ def test_words_and_pairs_are_numbered_in_one_sorted_list():
     asked, word, pair = lm_score.distinct_words_and_pairs(words, pairs)
     assert (asked == np.unique(np.r_[words, pairs])).all()
     assert (asked[word] == words).all() and (asked[pair] == pairs).all()
+
+
+def test_texts_reach_the_tokenizer_in_small_batches(spark, tmp_path, monkeypatch):
+    seen, own = [], token_files.saved
+
+    def noted(df, name):
+        seen.append((name, int(spark.conf.get(token_files.BATCH_ROWS))))
+        return own(df, name)
+
+    monkeypatch.setattr(token_files, "saved", noted)
+    common.let_workers_import(spark)
+    before = int(spark.conf.get(token_files.BATCH_ROWS))
+    docs = spark.createDataFrame([(2, "two words"), (1, None)], "doc_id long, text string")
+    files = token_files.write_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    assert [r["doc_id"] for r in token_files.read_index(files).orderBy("start").collect()] == [1, 2]
+    assert dict(seen)["token-files"] <= token_files.SPLIT_AT_ONCE < before == int(spark.conf.get(token_files.BATCH_ROWS))
