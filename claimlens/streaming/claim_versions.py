@@ -12,7 +12,9 @@ The current claims are the rows flagged 'Y'.
 A version already in the table stays in the month it is stored under, even if
 a re-sent copy carries another service date: the batch's keys are looked up in
 the table's key column (the only column that lookup reads), so an upsert always
-replaces the stored row and a rewritten month never loses its rows.
+replaces the stored row and a rewritten month never loses its rows. Only rows
+whose key comes more than once, in the batch or in it and the table, are
+brought together by key. Other stored rows are copied without a shuffle.
 
 Each batch first writes its merged months to a staging folder of its own and
 then replaces those months in the table. A batch that is replayed after a
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
+from claimlens.operators.joins import join_back, split_by_keys
 from claimlens.schemas import CLAIM_LINE
 from claimlens.sources.sinks import table_path
 
@@ -113,23 +116,24 @@ class ClaimVersionTable:
             return self.spark.createDataFrame([], CLAIM_LINE)
         return self.spark.read.schema(CLAIM_LINE).parquet(f"{self.quarantine}/*/*")
 
-    def _placed(self, batch: DataFrame) -> DataFrame:
-        """The batch's newest version per key, each under the month its key is stored in.
-
-        New keys go under their own service month. The lookup reads only the
-        key column and the month of the stored versions; Spark broadcasts the
-        batch's keys when they are small and shuffles both sides otherwise.
-        """
-        newest = newest_versions(batch.select(*CLAIM_LINE.fieldNames()))
-        stored = self.versions().select(F.col(KEY).alias("__key"), F.col(PART).alias("__stored"))
-        held = stored.join(newest.select(KEY), stored["__key"] == newest[KEY], "left_semi")
-        placed = newest.join(held, newest[KEY] == held["__key"], "left")
-        return placed.select(
-            *CLAIM_LINE.fieldNames(),
-            F.when(F.col("__key").isNotNull(), F.col("__stored"))
-            .otherwise(service_month())
-            .alias(PART),
+    def _repeated(self, batch: DataFrame) -> DataFrame:
+        """The batch's keys that have several rows, in the batch or the table: (key, held, stored month)."""
+        stored = self.versions().select(KEY, F.lit(0).alias("new"), F.lit(1).alias("old"), PART)
+        new = batch.select(KEY, F.lit(1).alias("new"), F.lit(0).alias("old"), F.lit(None).cast("date").alias(PART))
+        keys = stored.unionByName(new).groupBy(KEY).agg(
+            F.sum("new").alias("new"), F.sum("old").alias("old"), F.max(PART).alias("__stored")
         )
+        return keys.where((F.col("new") > 0) & (F.col("new") + F.col("old") > 1)).select(
+            KEY, (F.col("old") > 0).alias("__held"), "__stored"
+        )
+
+    def _in_months(self, months: DataFrame) -> DataFrame:
+        """The stored versions of the service months in ``months``."""
+        # One date per service month touched (a few hundred at most) reaches the driver.
+        found = [r[0] for r in months.distinct().collect()]
+        dated = [m for m in found if m is not None]
+        chosen = F.col(PART).isin(dated) if dated else F.lit(False)
+        return self.versions().where(chosen | F.col(PART).isNull() if len(dated) < len(found) else chosen)
 
     # Writing --------------------------------------------------------------------------
 
@@ -144,31 +148,35 @@ class ClaimVersionTable:
         # The content is part of the name: a replay finds its own output, another batch of the same number doesn't.
         columns = CLAIM_LINE.fieldNames()
         # Hashes are added, so that a row that comes twice counts twice.
-        rows, mark = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first()
-        content = f"content={rows}_{mark or 0}"
+        n_rows, mark = batch.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first()
+        content = f"content={n_rows}_{mark or 0}"
         staged = table_path(self.staging, f"stream={stream}", f"batch={batch_id}", content)
         loose = batch.where(F.col(KEY).isNull()).select(*columns)
         if not loose.isEmpty():
             loose.write.mode("overwrite").parquet(table_path(self.quarantine, f"stream={stream}", f"batch={batch_id}-{content}"))
         if not self._exists(table_path(staged, "_SUCCESS")):
-            placed = self._placed(batch).persist()
-            # One date per service month touched (a few hundred at most) reaches the driver.
-            months = [r[PART] for r in placed.select(PART).distinct().collect()]
-            if not months:
-                placed.unpersist()
+            rows = batch.where(F.col(KEY).isNotNull()).select(*columns)
+            if rows.isEmpty():
                 return
-            dated = [m for m in months if m is not None]
-            in_months = F.col(PART).isin(dated) if dated else F.lit(False)
-            if len(dated) < len(months):
-                in_months = in_months | F.col(PART).isNull()
-            existing = self.versions().where(in_months)
+            repeated = self._repeated(rows).persist()
+            several, single = split_by_keys(rows, repeated, KEY)
+            single = single.withColumn(PART, service_month())
+            held, _ = split_by_keys(self._in_months(repeated.where("__held").select("__stored")), repeated, KEY)
+            newest = merge_versions(held.select(*columns), several)
+            # New keys go under their own service month, others stay where they are.
+            several = join_back(newest, repeated, KEY).select(
+                *columns, F.when(F.col("__held"), F.col("__stored")).otherwise(service_month()).alias(PART)
+            ).persist()
+            changed = several.unionByName(single)
+            _, others = split_by_keys(self._in_months(changed.select(PART)), repeated, KEY)
             # Rebalancing on the month gives each month few files: adaptive execution
             # packs small months together and splits a large month into pieces of
             # the advisory size, instead of one file per task and month.
-            merged = merge_versions(existing, placed).hint("rebalance", PART)
+            merged = others.unionByName(changed.hint("rebalance", PART))
             merged.write.mode("overwrite").partitionBy(PART).parquet(staged)
             self._written_here.add(staged)
-            placed.unpersist()
+            several.unpersist()
+            repeated.unpersist()
         (
             self.spark.read.parquet(staged)
             .write.mode("overwrite")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from support import data_dir
 
 from claimlens import jobs
+from claimlens.operators import joins
 from claimlens.operators.joins import exclude, keep
 from claimlens.operators.pairs import event_pairs, far_from_others
 from claimlens.operators.snapshots import latest_row, latest_snapshot
@@ -160,3 +161,13 @@ def test_keep_and_exclude_equal_brute_force_with_nulls_and_repeats(spark, seed):
         # The same through the plain join meant for one row per key.
         assert sorted(r["id"] for r in keep(ldf, rdf, keys, unique=True).collect()) == want_keep
         assert sorted(r["id"] for r in exclude(ldf, rdf, keys, unique=True).collect()) == want_out
+
+
+@pytest.mark.parametrize("few", [0, 100])
+def test_rows_are_split_by_keys_that_few_have(spark, monkeypatch, few):
+    monkeypatch.setattr(joins, "FEW_KEYS", few)  # broadcasts a bitmap of the keys, or the keys
+    rows = spark.createDataFrame([(i % 50 or None, str(i)) for i in range(400)], "k int, v string")
+    others = spark.createDataFrame([(3,), (3,), (7,), (None,), (99,)], "k int")
+    found, rest = joins.split_by_keys(rows, others, "k")
+    assert sorted(int(r.v) for r in found.collect()) == [i for i in range(400) if i % 50 in (3, 7)]
+    assert sorted(int(r.v) for r in rest.collect()) == [i for i in range(400) if i % 50 not in (3, 7)]
