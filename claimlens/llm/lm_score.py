@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,7 +192,7 @@ def score_texts(docs: DataFrame, use: Column, id_col: str = "doc_id", text_col:
 
     ``use`` says what each text is for (see the constants). Tokens are words between ASCII white space with A-Z lower-cased, and an end for each text.
     Scores are log10 probabilities of whole texts: base_score by single-word estimates alone. Null texts are empty.
-    Other columns are ignored; repeated rows are counted and scored each. Without training texts all words are equally unknown.
+    Other columns are ignored; repeated rows are counted and scored each. ``docs`` is read four times; save it if it is costly. Without training texts all words are equally unknown.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -202,28 +201,25 @@ def score_texts(docs: DataFrame, use: Column, id_col: str = "doc_id", text_col:
         F.pmod(F.xxhash64(id_col, text), F.lit(blocks)).alias("block"), F.col(id_col).alias("id"), use.cast("int").alias("use"), text.alias("text")
     )
     kind = docs.schema[id_col].dataType.simpleString()
-    # Three passes read the blocks, which stay where they were dealt.
-    dealt = rows.repartition(blocks, "block").persist(StorageLevel.DISK_ONLY)
-    try:
-        asked = dealt.groupBy("block").applyInArrow(_ask(ranges), "block long, range long, hashes binary, counted binary, left_out binary")
-        sums = ("n_counted", "v_counted", "n_all", "v_all")
-        answers = asked.groupBy("range").applyInArrow(
-            _answer, "block long, range long, counted binary, every binary, " + ", ".join(f"{s} long" for s in sums)
-        )
-        answers = saved(answers, "counts")
-        n_counted, v_counted, n_all, v_all = (x or 0 for x in answers.agg(*[F.sum(s) for s in sums]).first())
-        both = dealt.groupBy("block").cogroup(answers.select("block", "range", "counted").groupBy("block"))
-        seen = both.applyInArrow(_ratios(n_counted, v_counted), "bucket long, step long, times long")
-        # At most a few thousand steps for each bucket.
-        seen = seen.groupBy("bucket", "step").agg(F.sum("times").alias("times")).toPandas()
-        weights = learn_weights(*(seen[c].to_numpy() for c in ("bucket", "step", "times")))
-        both = dealt.groupBy("block").cogroup(answers.select("block", "range", "every").groupBy("block"))
-        scored = both.applyInArrow(
-            _score(n_all, v_all, weights), f"id {kind}, use int, n_tokens long, n_known long, base_score double, score double"
-        )
-        return saved(scored.withColumn("train_tokens", F.lit(n_all).cast("long")), "scores")
-    finally:
-        dealt.unpersist()
+    # Three passes deal the texts anew. Each removes its shuffle files, so there is never more than one copy of the texts.
+    dealt = rows.repartition(blocks, "block")
+    asked = dealt.groupBy("block").applyInArrow(_ask(ranges), "block long, range long, hashes binary, counted binary, left_out binary")
+    sums = ("n_counted", "v_counted", "n_all", "v_all")
+    answers = asked.groupBy("range").applyInArrow(
+        _answer, "block long, range long, counted binary, every binary, " + ", ".join(f"{s} long" for s in sums)
+    )
+    answers = saved(answers, "counts")
+    n_counted, v_counted, n_all, v_all = (x or 0 for x in answers.agg(*[F.sum(s) for s in sums]).first())
+    both = dealt.groupBy("block").cogroup(answers.select("block", "range", "counted").groupBy("block"))
+    seen = both.applyInArrow(_ratios(n_counted, v_counted), "bucket long, step long, times long")
+    # At most a few thousand steps for each bucket.
+    seen = saved(seen.groupBy("bucket", "step").agg(F.sum("times").alias("times")), "ratios").toPandas()
+    weights = learn_weights(*(seen[c].to_numpy() for c in ("bucket", "step", "times")))
+    both = dealt.groupBy("block").cogroup(answers.select("block", "range", "every").groupBy("block"))
+    scored = both.applyInArrow(
+        _score(n_all, v_all, weights), f"id {kind}, use int, n_tokens long, n_known long, base_score double, score double"
+    )
+    return saved(scored.withColumn("train_tokens", F.lit(n_all).cast("long")), "scores")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from claimlens.llm import (
     chat_format,
@@ -261,3 +262,13 @@ def test_texts_reach_the_tokenizer_in_small_batches(spark, tmp_path, monkeypatch
     files = token_files.write_tokens(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     assert [r["doc_id"] for r in token_files.read_index(files).orderBy("start").collect()] == [1, 2]
     assert dict(seen)["token-files"] <= token_files.SPLIT_AT_ONCE < before == int(spark.conf.get(token_files.BATCH_ROWS))
+
+
+def test_language_model_keeps_no_second_copy_of_the_texts(spark, monkeypatch):
+    kept = []
+    held = lambda: set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    before, save = held(), lm_score.saved
+    monkeypatch.setattr(lm_score, "saved", lambda df, name: (kept.append(held() - before), save(df, name))[1])
+    texts = spark.createDataFrame([(1, "one two"), (2, "two three"), (3, None)], "doc_id long, text string")
+    found = lm_score.score_texts(texts, F.lit(lm_score.COUNTED))
+    assert found.count() == 3 and kept and not any(kept)
