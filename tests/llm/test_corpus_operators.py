@@ -272,3 +272,14 @@ def test_language_model_keeps_no_second_copy_of_the_texts(spark, monkeypatch):
     texts = spark.createDataFrame([(1, "one two"), (2, "two three"), (3, None)], "doc_id long, text string")
     found = lm_score.score_texts(texts, F.lit(lm_score.COUNTED))
     assert found.count() == 3 and kept and not any(kept)
+
+
+def test_tasks_of_a_worker_share_one_tokenizer(tmp_path):
+    from tokenizers import Tokenizer, models
+
+    path = tmp_path / "tokenizer.json"
+    Tokenizer(models.WordLevel({"a": 0}, "a")).save(str(path))
+    first = token_files.load_tokenizer(str(path))
+    assert token_files.load_tokenizer(str(path)) is first
+    Tokenizer(models.WordLevel({"a": 7}, "a")).save(str(path))
+    assert token_files.load_tokenizer(str(path)).encode("a").ids == [7]
