@@ -283,3 +283,35 @@ def test_tasks_of_a_worker_share_one_tokenizer(tmp_path):
     assert token_files.load_tokenizer(str(path)) is first
     Tokenizer(models.WordLevel({"a": 7}, "a")).save(str(path))
     assert token_files.load_tokenizer(str(path)).encode("a").ids == [7]
+
+
+def test_words_are_tokenized_together():
+    from tokenizers import AddedToken, Tokenizer
+
+    class Counted:
+        """A tokenizer that notes how many pieces it gets."""
+
+        def __init__(self, own):
+            self.own, self.pieces = own, 0
+
+        def __getattr__(self, name):
+            return getattr(self.own, name)
+
+        def encode_batch_fast(self, pieces, **options):
+            self.pieces += len(pieces)
+            return self.own.encode_batch_fast(pieces, **options)
+
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    # Made-up words, some with white space at their ends.
+    text = " ".join(["one", "\ntwo", "three\n", "it's", "\u00a0four", "", "five", *(f"w{i}" for i in range(500)), "<m>"])
+
+    def check():
+        counted = Counted(tokenizer)
+        ids = np.concatenate([x for x, _ in token_files.encode(counted, pa.array([text]))])
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, token_files.END]
+        return counted.pieces
+
+    assert check() < 10
+    # A token that takes the blank before it hides where its word begins.
+    tokenizer.add_tokens([AddedToken("<m>", lstrip=True)])
+    assert check() > 500
