enrollment_duplicate_months: shuffle only rows of repeated months whole

Symptom: enrollment_duplicate_months wrote and read 276 MB of shuffle for 1.9 million enrollment rows, although only 11,319 member-months are repeated.
Evidence: The distinct count of full rows sent all 19 columns of every row through the shuffle (257 of the 276 MB), also for months with a single row.
Fix: Repeated months are found from the two key columns. A broadcast bitmap of them, never over 32 MB, picks their rows in the scan, and only these and a few others go on to the unchanged comparison.
Effect: at 1 GB of input CPU 267 -> 242 s, shuffle 3.13 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.09 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 805 -> 201 MB; at 6 GB of input CPU 1064 -> 571 s, shuffle 18.83 -> 1.91 GB, spill 11.18 -> 0.00 GB, read 0.48 -> 0.56 GB, longest task 56 -> 16 s, peak JVM execution memory of a task 2953 -> 738 MB; with hot keys, at 1 GB of input CPU 222 -> 212 s, shuffle 3.09 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.12 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 805 -> 185 MB.

@@ -150,13 +150,14 @@ def keep(
 FEW_KEYS, BITS_PER_KEY, BITMAP_BITS = 100_000, 32, 1 << 28
 
 
-def _may_be_in(df: DataFrame, others: DataFrame, n: int, keys: Sequence[str], name: str) -> DataFrame:
+def _may_be_in(df: DataFrame, others: DataFrame, n: Column, keys: Sequence[str], name: str) -> DataFrame:
     """Add ``name``, which is false only where the row's key is surely not one of the ``n`` in ``others``.
 
     Keys are hashed to the bits of a bitmap of bounded size, which is broadcast instead of the keys.
     """
-    bits = min(BITMAP_BITS, BITS_PER_KEY * n)
-    place = F.pmod(F.xxhash64(*keys), F.lit(bits))
+    bits = F.least(F.lit(BITMAP_BITS), BITS_PER_KEY * n.cast("long"))
+    # It is never null. Told so, Spark adds no test for nulls to ``others``, and can reuse a shuffle of theirs that ``n`` was counted from.
+    place = F.coalesce(F.pmod(F.xxhash64(*keys), bits), F.lit(0))
     marks = others.select(F.bitmap_bucket_number(place).alias("__bucket"), F.bitmap_bit_position(place).alias("__bit"))
     # Moving the bits first spares every task a bitmap of its own.
     bitmaps = marks.repartition("__bucket").groupBy("__bucket").agg(F.bitmap_construct_agg("__bit").alias("__bitmap"))
@@ -177,12 +178,24 @@ def split_by_keys(df: DataFrame, others: DataFrame, keys: str | Sequence[str]) -
     if n <= FEW_KEYS:
         found = F.broadcast(others.select(*keys))
         return df.join(found, keys, "left_semi"), df.join(found, keys, "left_anti")
-    marked = _may_be_in(df, others, n, keys, "__may")
+    marked = _may_be_in(df, others, F.lit(n), keys, "__may")
     likely = marked.where("__may").drop("__may")
     rest = marked.where(~F.col("__may")).drop("__may")
     return keep(likely, others, keys), rest.unionByName(exclude(likely, others, keys))
 
 
+def likely_in(df: DataFrame, others: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose key is in ``others``, and a few more, picked out where they are by a bitmap of bounded size.
+
+    It goes before a step that would shuffle all rows to keep only these. ``others`` has one row per key, and a NULL key
+    is found like any other.
+    """
+    keys = _keys(keys)
+    # The count only sizes the bitmap. As it reads a key column, it can share the shuffle that ``others`` comes from.
+    n = F.greatest(others.select(F.count(keys[-1])).scalar(), F.lit(1))
+    return _may_be_in(df, others, n, keys, "__may").where("__may").drop("__may")
+
+
 def not_in_flag(
     df: DataFrame, other: DataFrame, keys: str | Sequence[str], name: str
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimlens.operators.aggregates import repeated_keys
-from claimlens.operators.joins import join_back
+from claimlens.operators.joins import join_back, likely_in
 from claimlens.schemas import CLAIM_LINE
 from claimlens.sources.sinks import replace_table, table_path
 
@@ -24,10 +24,13 @@ log = logging.getLogger("claimlens")
 
 
 def enrollment_duplicate_months(enrollment: DataFrame) -> DataFrame:
-    """Member-months held by more than one row: ``n`` rows, ``n_variants`` distinct rows."""
-    return repeated_keys(enrollment, ["mbr_id", "calendar_date"]).select(
-        "mbr_id", "calendar_date", "n", "n_variants"
-    )
+    """Member-months held by more than one row: ``n`` rows, ``n_variants`` distinct rows.
+
+    Repeated months are found from the key columns alone, so few other rows are shuffled whole to be compared.
+    """
+    month = ["mbr_id", "calendar_date"]
+    repeated = enrollment.groupBy(*month).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    return repeated_keys(likely_in(enrollment, repeated, month), month).select(*month, "n", "n_variants")
 
 
 def lookup_key_conflicts(lookups: dict[str, tuple[DataFrame, list[str]]]) -> DataFrame:

@@ -82,3 +82,21 @@ def assert_same_rows(spark_df, columns, rows, ordered_by=None):
             values, reverse=descending
         ), f"not ordered by {ordered_by}"
     return len(got)
+
+
+def shuffled_bytes(df) -> int:
+    """Runs the query and sums the sizes of its shuffles before compression; a reused shuffle counts once."""
+    df.collect()
+
+    def total(plan) -> int:
+        name, below = plan.nodeName(), plan.children()
+        if name == "ReusedExchange":
+            return 0
+        if name == "AdaptiveSparkPlan":
+            return total(plan.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(plan.plan())
+        own = plan.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        return own + sum(total(below.apply(i)) for i in range(below.size()))
+
+    return total(df._jdf.queryExecution().executedPlan())

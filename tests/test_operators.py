@@ -171,3 +171,12 @@ def test_rows_are_split_by_keys_that_few_have(spark, monkeypatch, few):
     found, rest = joins.split_by_keys(rows, others, "k")
     assert sorted(int(r.v) for r in found.collect()) == [i for i in range(400) if i % 50 in (3, 7)]
     assert sorted(int(r.v) for r in rest.collect()) == [i for i in range(400) if i % 50 not in (3, 7)]
+
+
+def test_rows_likely_in_a_key_set_are_all_that_are_and_few_others(spark):
+    rows = spark.createDataFrame([(i % 1000 or None, i) for i in range(4000)], "k int, v int")
+    others = spark.createDataFrame([(3,), (7,), (None,), (-1,)], "k int")
+    found = [r.v for r in joins.likely_in(rows, others, "k").collect()]
+    assert len(found) == len(set(found)) < 1000
+    assert {i for i in range(4000) if i % 1000 in (0, 3, 7)} <= set(found)
+    assert joins.likely_in(rows, others.where("k > 9"), "k").count() == 0
