enrollment_last_month: drop most earlier months before the shuffle

Symptom: enrollment_last_month wrote and read 72 MB of shuffle to return 72,900 of 593,395 enrollment rows of the year.
Evidence: The join with each member's last month shuffled all rows of the year with their 19 columns (70 of the 72 MB) and dropped seven in eight of them afterwards.
Fix: A broadcast bitmap of members with their last month, never over 32 MB, drops most earlier months in the scan. The join stays and decides; the last months are computed once for both.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 151 -> 178 s, shuffle 0.77 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 254 -> 71 MB; at 6 GB of input CPU 371 -> 304 s, shuffle 4.60 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 187 -> 226 MB; with hot keys, at 1 GB of input CPU 165 -> 171 s, shuffle 0.76 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 254 -> 71 MB.

@@ -9,12 +9,14 @@ partition of the join that follows. A window over that key could not be split.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from claimlens.operators.joins import join_back
+from claimlens.operators.joins import join_back, likely_in
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -30,19 +32,27 @@ def _key_match(left: DataFrame, right: DataFrame, pairs, null_safe: bool) -> Col
 
 
 def latest_snapshot(
-    df: DataFrame, keys: str | Sequence[str], time: str, null_safe: bool = False
+    df: DataFrame, keys: str | Sequence[str], time: str, null_safe: bool = False, wide: bool = False
 ) -> DataFrame:
     """Rows at each key's greatest ``time``; ties are all kept.
 
     Filter ``df`` to the period before calling: rows outside it must not set the
     latest time. With ``null_safe`` a NULL key is a key of its own, otherwise
-    rows with a NULL key are dropped, as an equality join drops them.
+    rows with a NULL key are dropped, as an equality join drops them. Set ``wide``
+    for rows of many columns: most earlier rows are then dropped before the
+    join's shuffle, at the cost of testing every row (``joins.likely_in``).
     """
     keys = _keys(keys)
     renamed = [f"__key{i}" for i in range(len(keys))]
+    if wide and not null_safe:
+        # Dropped here, NULL keys don't make the join compute the latest times again without them.
+        df = df.where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
     last = df.groupBy(*[F.col(k).alias(r) for k, r in zip(keys, renamed)]).agg(
         F.max(time).alias("__last")
     )
+    if wide:
+        latest = last.select(*[F.col(r).alias(k) for k, r in zip(keys, renamed)], F.col("__last").alias(time))
+        df = likely_in(df, latest, [*keys, time])
     cond = _key_match(df, last, zip(keys, renamed), null_safe) & (df[time] == last["__last"])
     return df.join(last, cond, "inner").drop(*renamed, "__last")
 

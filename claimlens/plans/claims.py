@@ -78,7 +78,7 @@ def enrollment_in_period(enrollment: DataFrame, period: Period) -> DataFrame:
 
 def enrollment_last_month(enrollment: DataFrame, period: Period) -> DataFrame:
     """Every enrollment row at each member's last in-period month; repeated months stay."""
-    return latest_snapshot(enrollment_in_period(enrollment, period), "mbr_id", "calendar_date")
+    return latest_snapshot(enrollment_in_period(enrollment, period), "mbr_id", "calendar_date", wide=True)
 
 
 def member_period_summary(enrollment: DataFrame, period: Period) -> DataFrame:

@@ -8,13 +8,16 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from support import data_dir
+from support import data_dir, shuffled_bytes
+from tables import build, day
 
 from claimlens import jobs
+from claimlens.config import Period
 from claimlens.operators import joins
 from claimlens.operators.joins import exclude, keep
 from claimlens.operators.pairs import event_pairs, far_from_others
 from claimlens.operators.snapshots import latest_row, latest_snapshot
+from claimlens.plans.claims import enrollment_in_period, enrollment_last_month
 
 SCHEMA = "id long, k string, t timestamp_ntz, npi string"
 
@@ -180,3 +183,27 @@ def test_rows_likely_in_a_key_set_are_all_that_are_and_few_others(spark):
     assert len(found) == len(set(found)) < 1000
     assert {i for i in range(4000) if i % 1000 in (0, 3, 7)} <= set(found)
     assert joins.likely_in(rows, others.where("k > 9"), "k").count() == 0
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+@pytest.mark.parametrize("n", [0, 300])
+def test_latest_snapshot_of_wide_rows_keeps_the_same_rows(spark, n, null_safe):
+    rows = [*_events(n, 8), *_events(n, 8)[:50], *[(i, None, None, None) for i in range(n // 100)], *[(i, "", None, None) for i in range(n // 100)]]
+    df = spark.createDataFrame(rows, SCHEMA)
+    found = [sorted(latest_snapshot(df, "k", "t", null_safe, wide).collect(), key=str) for wide in (False, True)]
+    assert found[0] == found[1] and bool(n) == bool(found[0])
+    assert any(r.k is None for r in found[1]) == (null_safe and n > 0)
+
+
+def test_months_before_the_last_are_not_shuffled_whole(spark, request):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more members than can be broadcast
+    rows = [{"mbr_id": f"M{i % 500}", "calendar_date": day(28 * (i // 500)).date(), "plan_name_std": f"Plan {i}"} for i in range(5000)]
+    rows += [{"mbr_id": "M1", "calendar_date": day(252).date()}, {"mbr_id": "M2", "calendar_date": day(400).date()}]
+    enrollment, year = build(spark, {"enrollment": rows}).enrollment, Period.year(2021)
+    last = enrollment_last_month(enrollment, year)
+    assert sorted(r.mbr_id for r in last.where(f"calendar_date = '{day(252).date()}'").collect()) == sorted([*(f"M{i}" for i in range(500)), "M1"])
+    assert last.count() == 501
+    whole = latest_snapshot(enrollment_in_period(enrollment, year), "mbr_id", "calendar_date")
+    assert 2 * shuffled_bytes(last) < shuffled_bytes(whole)
